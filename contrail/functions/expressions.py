@@ -52,8 +52,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_edges(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` strips only spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing blanks."""
+    return F.trim(_col(c))
 
 
 def normalize_code(c: str | Column) -> Column:

@@ -156,35 +156,37 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``, over rows where both are non-NULL.
 
-    One aggregate pass computes the co-moment sums of every unordered pair; NULL when
-    fewer than two rows or either side is constant there (no division error is raised).
+    Each row emits one (pair, x, y) entry per unordered pair with both values present; a
+    grouped aggregate of co-moments per (group, pair) follows. The aggregate is partial,
+    so each task ships one small buffer per pair and group whatever the group's size. The
+    result is NULL when fewer than two rows or either side is constant there.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            pairs.append((a, b))
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            k = len(pairs) - 1
-            aggs += [
-                F.regr_count(y, x).alias(f"n{k}"),
-                F.regr_sxy(y, x).alias(f"sxy{k}"),
-                F.regr_sxx(y, x).alias(f"sxx{k}"),
-                F.regr_syy(y, x).alias(f"syy{k}"),
-            ]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        corr = F.when((F.col(f"n{k}") >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0),
-                      F.try_divide(F.col(f"sxy{k}"), denom))
-        corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                             F.col(f"n{k}").cast("long").alias("pair_rows"), corr.alias("correlation")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                 F.col(f"n{k}").cast("long").alias("pair_rows"), corr.alias("correlation")))
-    return wide.select(*by, F.explode(F.array(*rows)).alias("__r")).select(*by, "__r.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+        for k, (a, b) in enumerate(pairs)])
+    long = df.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("__e")).select(*by, "__e.*")
+    stats = long.groupBy(*by, "k").agg(
+        F.count("*").alias("pair_rows"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    corr = F.when((F.col("pair_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                  F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
+    diagonal = F.array(*[F.lit(a == b) for a, b in pairs])
+    corr = F.when(F.element_at(diagonal, F.col("k") + 1) & corr.isNotNull(), F.lit(1.0)).otherwise(corr)
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    present = stats.select(*by, F.element_at(names, F.col("k") + 1).alias("__p"), "pair_rows", corr.alias("correlation"))
+    mirrored = present.select(*by, F.explode(F.array_distinct(F.array(
+        F.struct(F.col("__p.a").alias("column_a"), F.col("__p.b").alias("column_b")),
+        F.struct(F.col("__p.b").alias("column_a"), F.col("__p.a").alias("column_b"))))).alias("__o"),
+        "pair_rows", "correlation").select(*by, "__o.*", "pair_rows", "correlation")
+    groups = df.select(*by).distinct()
+    grid = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a in columns for b in columns])
+    spine = groups.select(*by, F.inline(grid))
+    out = spine.join(mirrored, [*by, "column_a", "column_b"], "left")
+    return out.select(*by, "column_a", "column_b", F.coalesce(F.col("pair_rows"), F.lit(0)).cast("long").alias("pair_rows"),
+                      "correlation")
 
 
 def box_stats(long_df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -147,25 +147,38 @@ def consecutive_gaps(df: DataFrame, ts: str, by: Sequence[str]) -> DataFrame:
 
 
 def order_violations(df: DataFrame, keys: Sequence[Column], order: str, by: Sequence[str],
-                     null_fails: bool) -> DataFrame:
+                     null_fails: bool, bucket_width: int = 1 << 20) -> DataFrame:
     """Per series: whether rows taken in ``order`` are non-decreasing by ``keys``.
 
-    Keys compare as a struct with NULLs last. ``null_fails`` makes any NULL key fail the
-    whole series, as a time-only order check does.
+    Keys compare as a struct with NULLs last; ``out_of_order_rows`` counts rows whose key is
+    below the previous row's. ``null_fails`` makes any NULL key fail the whole series, as a
+    time-only order check does.
+
+    The series is cut into ranges of ``order`` (``bucket_width`` wide): each range is checked
+    by a window of its own, and the pairs that straddle two ranges are checked on a small
+    per-range table of first and last keys. A hot series therefore spreads over many tasks
+    while the result stays exact.
     """
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    w = Window.partitionBy(*by).orderBy(order)
     nulls_last = F.struct(*[F.struct(k.isNull().alias("n"), k.alias("v")).alias(f"k{i}") for i, k in enumerate(keys)])
-    stepped = df.select(*by, nulls_last.alias("__k"), key.alias("__raw")).withColumn("__prev", F.lag("__k").over(w))
-    has_null = F.exists(F.array(*[F.col("__raw")[f"k{i}"].isNull() for i in range(len(keys))]), lambda x: x)
-    agg = stepped.groupBy(*by).agg(
-        F.count_if(F.col("__prev").isNotNull() & (F.col("__k") < F.col("__prev"))).alias("out_of_order_rows"),
-        F.max(has_null.cast("int")).alias("__any_null"),
-    )
-    in_order = F.col("out_of_order_rows") == 0
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | k.isNull()
+    rows = df.select(*by, F.col(order).alias("__o"), nulls_last.alias("__k"), any_null.alias("__null"))
+    rows = rows.withColumn("__b", F.floor(F.col("__o") / F.lit(bucket_width)))
+    within = rows.withColumn("__prev", F.lag("__k").over(Window.partitionBy(*by, "__b").orderBy("__o")))
+    inside = within.groupBy(*by).agg(
+        F.count_if(F.col("__prev").isNotNull() & (F.col("__k") < F.col("__prev"))).alias("__inner"),
+        F.max(F.col("__null").cast("int")).alias("__any_null"))
+    edges = rows.groupBy(*by, "__b").agg(F.min_by("__k", "__o").alias("__first"), F.max_by("__k", "__o").alias("__last"))
+    crossing = (edges.withColumn("__prev_last", F.lag("__last").over(Window.partitionBy(*by).orderBy("__b")))
+                .groupBy(*by).agg(F.count_if(F.col("__prev_last").isNotNull()
+                                             & (F.col("__first") < F.col("__prev_last"))).alias("__edge")))
+    agg = inside.join(crossing, list(by), "left")
+    bad = (F.col("__inner") + F.coalesce(F.col("__edge"), F.lit(0))).cast("long")
+    in_order = bad == 0
     if null_fails:
         in_order = in_order & (F.col("__any_null") == 0)
-    return agg.select(*by, in_order.alias("in_order"), "out_of_order_rows")
+    return agg.select(*by, in_order.alias("in_order"), bad.alias("out_of_order_rows"))
 
 
 def with_day(ts: str) -> Column:

@@ -385,3 +385,43 @@ def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) ->
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("approx_distinct"))
                      for c in DISTINCT_COLUMNS])
     return agg.select(*BY, F.inline(rows))
+
+
+def weather_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, quartiles and extremes of the cleaned weather measures."""
+    from contrail.schemas import WEATHER_MEASURES
+    long = A.melt(Sources.read(spark, root).cleaned_weather(), BY, WEATHER_MEASURES, "measure", "value")
+    return A.describe_numeric(long, [*BY, "measure"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+
+
+def column_profile_of(view: DataFrame, skip=("source_seq", *BY)) -> DataFrame:
+    """Type, non-NULL, missing and exact distinct counts per column and group.
+
+    Values are melted to text (doubles through ``+ 0.0`` so that -0.0 and 0.0 count as one
+    value) and counted per (group, column, value) with partial aggregation, then per
+    (group, column): two grouped passes, no per-column distinct aggregates.
+    """
+    columns = [c for c in view.columns if c not in skip]
+    types = {f.name: f.dataType.simpleString() for f in view.schema.fields}
+
+    def as_text(c):
+        col = F.col(f"`{c}`")
+        if types[c] in ("double", "float"):
+            col = col + F.lit(0.0)
+        return col.cast("string")
+
+    long = view.select(*BY, *[as_text(c).alias(c) for c in columns]).unpivot(list(BY), columns, "column_name", "value")
+    values = long.groupBy(*BY, "column_name", "value").agg(F.count("*").alias("__n"))
+    per_col = values.groupBy(*BY, "column_name").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("__n")).otherwise(F.lit(0))).cast("long").alias("non_null"),
+        F.sum(F.when(F.col("value").isNull(), F.col("__n")).otherwise(F.lit(0))).cast("long").alias("missing"),
+        F.count("value").cast("long").alias("distinct_values"))
+    type_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
+    return per_col.select(
+        *BY, "column_name", F.element_at(type_map, F.col("column_name")).alias("data_type"), "non_null", "missing",
+        (100.0 * F.col("missing") / (F.col("non_null") + F.col("missing"))).alias("missing_percent"), "distinct_values")
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the analysis view: type, non-NULL, missing, percent and distinct values."""
+    return column_profile_of(_view(spark, root))
