@@ -117,27 +117,36 @@ def disruption_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_disruptions(_src(spark, root).extract())
 
 
+# Range rules as (column, comparison, bound); NULL values pass these rules.
 FLIGHT_RULES = {
-    "DepDelayMinutes < 0": F.col("DepDelayMinutes") < 0,
-    "TaxiOut < 0": F.col("TaxiOut") < 0,
-    "CRSElapsedTime <= 0": F.col("CRSElapsedTime") <= 0,
-    "Distance <= 0": F.col("Distance") <= 0,
+    "DepDelayMinutes < 0": ("DepDelayMinutes", "<", 0),
+    "TaxiOut < 0": ("TaxiOut", "<", 0),
+    "CRSElapsedTime <= 0": ("CRSElapsedTime", "<=", 0),
+    "Distance <= 0": ("Distance", "<=", 0),
 }
+# Label rules: the value must be 0 or 1, and NULL fails.
 LABEL_RULES = {"DepDel15 not 0/1": "DepDel15", "ArrDel15 not 0/1": "ArrDel15"}
 HOUR_RULES = {
-    "Scheduled_Departures < 0": F.col("Scheduled_Departures") < 0,
-    "Scheduled_Arrivals < 0": F.col("Scheduled_Arrivals") < 0,
-    "Average_Taxi_Out_Time < 0": F.col("Average_Taxi_Out_Time") < 0,
+    "Scheduled_Departures < 0": ("Scheduled_Departures", "<", 0),
+    "Scheduled_Arrivals < 0": ("Scheduled_Arrivals", "<", 0),
+    "Average_Taxi_Out_Time < 0": ("Average_Taxi_Out_Time", "<", 0),
 }
 
 
+def _breaks(rule: tuple[str, str, float]):
+    column, op, bound = rule
+    col = F.col(column)
+    return (col < bound) if op == "<" else (col <= bound)
+
+
 def range_check(spark: SparkSession, root: str) -> DataFrame:
     """Values outside their plausible range, one row per airport-year and rule."""
     src = _src(spark, root)
-    flight_measures = {r: {"violations": F.count_if(F.coalesce(c, F.lit(False)))} for r, c in FLIGHT_RULES.items()}
+    flight_measures = {r: {"violations": F.count_if(F.coalesce(_breaks(c), F.lit(False)))}
+                       for r, c in FLIGHT_RULES.items()}
     for rule, col in LABEL_RULES.items():
         flight_measures[rule] = {"violations": F.count_if(~F.coalesce(F.col(col).isin(0, 1), F.lit(False)))}
-    hour_measures = {r: {"violations": F.count_if(F.coalesce(c, F.lit(False)))} for r, c in HOUR_RULES.items()}
+    hour_measures = {r: {"violations": F.count_if(F.coalesce(_breaks(c), F.lit(False)))} for r, c in HOUR_RULES.items()}
     flights = Q.long_counts(src.processed_flights(), flight_measures, "rule")
     hours = Q.long_counts(src.processed_hours(), hour_measures, "rule")
     study = study_airport_years(src.study_runs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution for runtime re-planning (join strategy,
 # partition coalescing, skew splitting), the web UI off, naive timestamps by default.
@@ -45,3 +45,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a frame that a query scans several times.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``), the frame is
+    written there once and later scans read the written rows, which also cuts the lineage
+    a lost executor would have to replay. Without one, the frame is returned as it is and
+    each scan recomputes it.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
