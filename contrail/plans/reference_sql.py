@@ -526,3 +526,303 @@ def statement(final: str) -> str:
 def all_queries() -> dict[str, str]:
     """Name to full DuckDB statement."""
     return {name: statement(final) for name, final in FINAL.items()}
+
+
+_BINNED = """
+WITH edges AS (
+    SELECT airport, dataset_year, list_sort(list_distinct(e)) AS edges FROM (
+        SELECT airport, dataset_year,
+               [round(quantile_cont(ASPM_Total_Scheduled_Traffic, 0.0), 9),
+                round(quantile_cont(ASPM_Total_Scheduled_Traffic, 0.2), 9),
+                round(quantile_cont(ASPM_Total_Scheduled_Traffic, 0.4), 9),
+                round(quantile_cont(ASPM_Total_Scheduled_Traffic, 0.6), 9),
+                round(quantile_cont(ASPM_Total_Scheduled_Traffic, 0.8), 9),
+                round(quantile_cont(ASPM_Total_Scheduled_Traffic, 1.0), 9)] AS e
+        FROM analysis_view WHERE ASPM_Total_Scheduled_Traffic IS NOT NULL GROUP BY ALL)),
+binned AS (
+    SELECT v.*, CASE WHEN len(e.edges) = 1 THEN 1
+                     ELSE 1 + len(list_filter(e.edges[2:len(e.edges) - 1],
+                                              lambda x: x < v.ASPM_Total_Scheduled_Traffic)) END AS bin, e.edges
+    FROM analysis_view v JOIN edges e USING (airport, dataset_year)
+    WHERE v.ASPM_Total_Scheduled_Traffic IS NOT NULL)
+"""
+
+
+def _weather_condition_rates() -> str:
+    parts = []
+    for f in FLAGS:
+        parts.append(f"""
+        SELECT airport, dataset_year, '{f}' AS condition, count(*) FILTER (WHERE {f} = 1) AS flights,
+               100.0 * count(*) FILTER (WHERE {f} = 1) / count(*) AS share_pct,
+               100 * avg(DepDel15) FILTER (WHERE {f} = 1) AS dep_delay_pct,
+               100 * avg(ArrDel15) FILTER (WHERE {f} = 1) AS arr_delay_pct
+        FROM analysis_view GROUP BY ALL""")
+    return " UNION ALL ".join(parts)
+
+
+def _missing_profile(source: str, columns: list[str], label: str | None) -> str:
+    parts = []
+    tag = f"'{label}' AS source, " if label else ""
+    for c in columns:
+        parts.append(f"""
+        SELECT airport, dataset_year, {tag}'{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS missing_count,
+               100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*) AS missing_percent
+        FROM {source} GROUP BY ALL""")
+    return " UNION ALL ".join(parts)
+
+
+def _numeric_text_check() -> str:
+    parts = []
+    for c in ("HourlyDewPointTemperature", "HourlyDryBulbTemperature", "HourlyPrecipitation", "HourlyRelativeHumidity",
+              "HourlyVisibility", "HourlyWindDirection", "HourlyWindSpeed"):
+        present = f"({c} IS NOT NULL AND {c} != '')"
+        parts.append(f"""
+        SELECT airport, dataset_year, '{c}' AS column_name, count(*) FILTER (WHERE {present}) AS non_null,
+               count(*) FILTER (WHERE {present}
+                                AND NOT regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS failed,
+               count(*) FILTER (WHERE {present} AND regexp_full_match(lower(trim({c})), '[+-]?(inf|infinity)')) AS infinite
+        FROM processed_weather GROUP BY ALL""")
+    return " UNION ALL ".join(parts)
+
+
+_HOUR_COLUMNS = ["report_date", "Hour", "DATE", "Scheduled_Departures", "Scheduled_Arrivals", "Average_Taxi_Out_Time",
+                 "Average_Taxi_Out_Delay", "Average_Airborne_Delay", "Average_Taxi_In_Delay"]
+_WEATHER_COLUMNS = _CLEAN_WEATHER_COLS.split(", ")
+_FLIGHT_COLUMNS = PROCESSED_FLIGHT_COLUMNS.split(", ")
+
+FINAL.update({
+    "weather_condition_rates": _weather_condition_rates(),
+    "delay_rate_by_traffic_group": _BINNED + f"""
+        SELECT airport, dataset_year, CAST(bin AS INTEGER) AS bin,
+               CASE WHEN len(edges) = 1 THEN edges[1] ELSE edges[bin] END AS lower,
+               CASE WHEN len(edges) = 1 THEN edges[1] ELSE edges[bin + 1] END AS upper,
+               count(*) AS flights, {_PCTS}
+        FROM binned GROUP BY airport, dataset_year, bin, edges""",
+    "weather_traffic_pivot": _BINNED + """
+        SELECT airport, dataset_year,
+               CASE AdverseWeather WHEN 1 THEN 'Adverse weather' WHEN 0 THEN 'No adverse weather' END AS weather,
+               CAST(bin AS INTEGER) AS bin, 100 * avg(DepDel15) AS dep_delay_pct
+        FROM binned WHERE AdverseWeather IN (0, 1) GROUP BY ALL""",
+    "airport_year_pivot": """
+        SELECT airport, 100 * avg(DepDel15) FILTER (WHERE dataset_year = 2023) AS year_2023,
+               100 * avg(DepDel15) FILTER (WHERE dataset_year = 2024) AS year_2024
+        FROM analysis_view GROUP BY airport""",
+    "missing_value_profile": _missing_profile("processed_flights", _FLIGHT_COLUMNS, None),
+    "source_missing_profile": (_missing_profile("clean_hours", _HOUR_COLUMNS, "airport_hours") + " UNION ALL "
+                               + _missing_profile("clean_weather", _WEATHER_COLUMNS, "weather")),
+    "numeric_text_check": _numeric_text_check(),
+    "code_check": """
+        SELECT s.airport, s.dataset_year, coalesce(f.bad_airport_codes, 0) AS bad_airport_codes,
+               coalesce(f.unnormalised_airlines, 0) AS unnormalised_airlines, coalesce(f.not_touching, 0) AS not_touching,
+               coalesce(h.hour_codes_missing, 0) AS hour_codes_missing, coalesce(h.hour_codes_distinct, 0) AS hour_codes_distinct,
+               coalesce(h.hour_codes_unnormalised, 0) AS hour_codes_unnormalised,
+               coalesce(h.hour_codes_foreign, 0) AS hour_codes_foreign
+        FROM (SELECT airport, dataset_year FROM processed_flights UNION SELECT airport, dataset_year FROM processed_hours) s
+        LEFT JOIN (SELECT airport, dataset_year,
+                          count(*) FILTER (WHERE (regexp_full_match(Origin, '[A-Z]{3}') AND regexp_full_match(Dest, '[A-Z]{3}'))
+                                           IS NOT TRUE) AS bad_airport_codes,
+                          count(*) FILTER (WHERE Reporting_Airline != upper(trim(Reporting_Airline))) AS unnormalised_airlines,
+                          count(*) FILTER (WHERE (Origin = airport OR Dest = airport) IS NOT TRUE) AS not_touching
+                   FROM processed_flights GROUP BY ALL) f USING (airport, dataset_year)
+        LEFT JOIN (SELECT airport, dataset_year, count(*) FILTER (WHERE stored_airport IS NULL) AS hour_codes_missing,
+                          count(DISTINCT stored_airport) AS hour_codes_distinct,
+                          count(*) FILTER (WHERE stored_airport != upper(trim(stored_airport))) AS hour_codes_unnormalised,
+                          count(*) FILTER (WHERE upper(trim(stored_airport)) != airport) AS hour_codes_foreign
+                   FROM processed_hours GROUP BY ALL) h USING (airport, dataset_year)""",
+    "range_check": """
+        SELECT s.airport, s.dataset_year, r.rule, coalesce(c.violations, 0) AS violations
+        FROM (SELECT airport, dataset_year FROM processed_flights UNION SELECT airport, dataset_year FROM processed_hours) s
+        CROSS JOIN (SELECT unnest(['DepDelayMinutes < 0', 'TaxiOut < 0', 'CRSElapsedTime <= 0', 'Distance <= 0',
+                                   'DepDel15 not 0/1', 'ArrDel15 not 0/1', 'Scheduled_Departures < 0',
+                                   'Scheduled_Arrivals < 0', 'Average_Taxi_Out_Time < 0']) AS rule) r
+        LEFT JOIN (
+            SELECT airport, dataset_year, u.rule, count(*) FILTER (WHERE u.bad) AS violations
+            FROM processed_flights, LATERAL (SELECT
+                unnest(['DepDelayMinutes < 0', 'TaxiOut < 0', 'CRSElapsedTime <= 0', 'Distance <= 0',
+                        'DepDel15 not 0/1', 'ArrDel15 not 0/1']) AS rule,
+                unnest([coalesce(DepDelayMinutes < 0, false), coalesce(TaxiOut < 0, false),
+                        coalesce(CRSElapsedTime <= 0, false), coalesce(Distance <= 0, false),
+                        NOT coalesce(DepDel15 IN (0, 1), false), NOT coalesce(ArrDel15 IN (0, 1), false)]) AS bad) u
+            GROUP BY ALL
+            UNION ALL
+            SELECT airport, dataset_year, u.rule, count(*) FILTER (WHERE u.bad) AS violations
+            FROM processed_hours, LATERAL (SELECT
+                unnest(['Scheduled_Departures < 0', 'Scheduled_Arrivals < 0', 'Average_Taxi_Out_Time < 0']) AS rule,
+                unnest([coalesce(Scheduled_Departures < 0, false), coalesce(Scheduled_Arrivals < 0, false),
+                        coalesce(Average_Taxi_Out_Time < 0, false)]) AS bad) u
+            GROUP BY ALL) c ON c.airport = s.airport AND c.dataset_year = s.dataset_year AND c.rule = r.rule""",
+    "merge_key_check": """
+        SELECT s.airport, s.dataset_year,
+               coalesce(f.n, 0) AS null_flight_dates, coalesce(h.n, 0) AS null_hour_dates,
+               coalesce(w.n, 0) AS null_weather_dates, coalesce(hk.n, 0) AS repeated_hour_keys,
+               coalesce(wk.n, 0) AS repeated_weather_times,
+               coalesce(f.n, 0) + coalesce(h.n, 0) + coalesce(w.n, 0) + coalesce(hk.n, 0) = 0 AS passes
+        FROM study s
+        LEFT JOIN (SELECT airport, dataset_year, count(*) FILTER (WHERE DATE IS NULL) AS n FROM clean_flights GROUP BY ALL) f
+          USING (airport, dataset_year)
+        LEFT JOIN (SELECT airport, dataset_year, count(*) FILTER (WHERE DATE IS NULL) AS n FROM clean_hours GROUP BY ALL) h
+          USING (airport, dataset_year)
+        LEFT JOIN (SELECT airport, dataset_year, count(*) FILTER (WHERE DATE IS NULL) AS n FROM clean_weather GROUP BY ALL) w
+          USING (airport, dataset_year)
+        LEFT JOIN (SELECT airport, dataset_year, CAST(sum(c) AS BIGINT) AS n FROM (
+                       SELECT airport, dataset_year, count(*) AS c FROM clean_hours
+                       GROUP BY airport, dataset_year, stored_airport, DATE HAVING count(*) > 1) GROUP BY ALL) hk
+          USING (airport, dataset_year)
+        LEFT JOIN (SELECT airport, dataset_year, CAST(sum(c) AS BIGINT) AS n FROM (
+                       SELECT airport, dataset_year, count(*) AS c FROM clean_weather
+                       GROUP BY airport, dataset_year, DATE HAVING count(*) > 1) GROUP BY ALL) wk
+          USING (airport, dataset_year)""",
+    "reporting_intervals": """
+        SELECT airport, dataset_year, gap_minutes, occurrences FROM (
+            SELECT airport, dataset_year, gap_minutes, count(*) AS occurrences,
+                   row_number() OVER (PARTITION BY airport, dataset_year ORDER BY count(*) DESC, gap_minutes) AS r
+            FROM (SELECT airport, dataset_year,
+                         date_diff('microsecond', DATE, lead(DATE) OVER (PARTITION BY airport, dataset_year ORDER BY DATE))
+                         / 60000000.0 AS gap_minutes
+                  FROM (SELECT DISTINCT airport, dataset_year, DATE FROM clean_weather WHERE DATE IS NOT NULL))
+            WHERE gap_minutes IS NOT NULL GROUP BY airport, dataset_year, gap_minutes)
+        WHERE r <= 10""",
+    "row_order_check": """
+        SELECT source, airport, dataset_year,
+               count(*) FILTER (WHERE bad) = 0 AND (NOT null_fails OR count(*) FILTER (WHERE k_null) = 0) AS in_order,
+               count(*) FILTER (WHERE bad) AS out_of_order_rows
+        FROM (
+            SELECT 'flights' AS source, airport, dataset_year, true AS null_fails, DATE IS NULL AS k_null,
+                   (lag(DATE) OVER w IS NOT NULL AND DATE < lag(DATE) OVER w) AS bad
+            FROM clean_flights WINDOW w AS (PARTITION BY airport, dataset_year ORDER BY source_seq)
+            UNION ALL
+            SELECT 'airport_hours', airport, dataset_year, false, false,
+                   (lag(stored_airport) OVER w IS NOT NULL
+                    AND (stored_airport < lag(stored_airport) OVER w
+                         OR (stored_airport = lag(stored_airport) OVER w AND DATE < lag(DATE) OVER w)))
+            FROM clean_hours WINDOW w AS (PARTITION BY airport, dataset_year ORDER BY source_seq)
+            UNION ALL
+            SELECT 'weather', airport, dataset_year, true, DATE IS NULL,
+                   (lag(DATE) OVER w IS NOT NULL AND DATE < lag(DATE) OVER w)
+            FROM clean_weather WINDOW w AS (PARTITION BY airport, dataset_year ORDER BY source_seq))
+        GROUP BY source, airport, dataset_year, null_fails""",
+    "source_duplicate_check": """
+        SELECT airport, dataset_year, 'airport_hours' AS source, a.rows, a.surplus_rows, b.key_shared_rows
+        FROM (SELECT airport, dataset_year, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS surplus_rows FROM (
+                SELECT airport, dataset_year, count(*) AS n FROM processed_hours
+                GROUP BY airport, dataset_year, stored_airport, report_date, Hour, Scheduled_Departures, Scheduled_Arrivals,
+                         Average_Taxi_Out_Time, Average_Taxi_Out_Delay, Average_Airborne_Delay, Average_Taxi_In_Delay)
+              GROUP BY ALL) a
+        JOIN (SELECT airport, dataset_year, CAST(sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS BIGINT) AS key_shared_rows FROM (
+                SELECT airport, dataset_year, count(*) AS n FROM processed_hours
+                GROUP BY airport, dataset_year, stored_airport, report_date, Hour) GROUP BY ALL) b USING (airport, dataset_year)
+        UNION ALL
+        SELECT airport, dataset_year, 'weather', a.rows, a.surplus_rows, b.key_shared_rows
+        FROM (SELECT airport, dataset_year, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS surplus_rows FROM (
+                SELECT airport, dataset_year, count(*) AS n FROM processed_weather
+                GROUP BY airport, dataset_year, DATE, HourlyDewPointTemperature, HourlyDryBulbTemperature,
+                         HourlyPrecipitation, HourlyPresentWeatherType, HourlyRelativeHumidity, HourlyVisibility,
+                         HourlyWindDirection, HourlyWindSpeed) GROUP BY ALL) a
+        JOIN (SELECT airport, dataset_year, CAST(sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS BIGINT) AS key_shared_rows FROM (
+                SELECT airport, dataset_year, count(*) AS n FROM processed_weather GROUP BY airport, dataset_year, DATE)
+              GROUP BY ALL) b USING (airport, dataset_year)""",
+    "stream_flight_extracts": "SELECT source_seq, airport, dataset_year, source_file, Origin, Dest, FlightDate FROM extract",
+})
+
+
+_CORR_COLUMNS = ("DepDel15", "ArrDel15", "ASPM_Total_Scheduled_Traffic", "ASPM_Average_Taxi_Out_Time",
+                 "ASPM_Average_Taxi_Out_Delay", "ASPM_Average_Airborne_Delay", "HourlyDryBulbTemperature",
+                 "HourlyDewPointTemperature", "HourlyRelativeHumidity", "HourlyVisibility", "HourlyPrecipitation",
+                 "HourlyWindSpeed", "WindX", "WindY", "ASPM_AGE_MINUTES", "NOAA_AGE_MINUTES")
+
+
+def _correlations() -> str:
+    parts = []
+    for a in _CORR_COLUMNS:
+        for b in _CORR_COLUMNS:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            value = ("CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+                     "AND var_pop({b}) FILTER (WHERE {both}) > 0 THEN {corr} END")
+            corr = "1.0" if a == b else f"greatest(-1.0, least(1.0, corr({a}, {b}) FILTER (WHERE {both})))"
+            parts.append(f"SELECT airport, dataset_year, '{a}' AS column_a, '{b}' AS column_b, "
+                         f"count(*) FILTER (WHERE {both}) AS pair_rows, "
+                         + value.format(both=both, a=a, b=b, corr=corr)
+                         + " AS correlation FROM analysis_view GROUP BY ALL")
+    return " UNION ALL ".join(parts)
+
+
+def _box(measure: str) -> str:
+    return f"""
+        SELECT v.airport, v.dataset_year, '{measure}' AS measure, v.DepDel15_Label, v.{measure} AS value
+        FROM analysis_view v JOIN (SELECT airport, dataset_year, quantile_cont({measure}, 0.99) AS u FROM analysis_view
+                                   WHERE {measure} IS NOT NULL GROUP BY ALL) b USING (airport, dataset_year)
+        WHERE v.{measure} IS NOT NULL AND v.{measure} <= b.u AND v.DepDel15_Label IS NOT NULL"""
+
+
+def _histograms(source: str, bins: int, keys: str, count_name: str) -> str:
+    return f"""
+        ranges AS (
+            SELECT {keys}, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                   CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+            FROM {source} GROUP BY ALL),
+        counts AS (
+            SELECT {keys}, least(CAST(floor((k.x - r.lo) / ((r.hi - r.lo) / {bins})) AS INTEGER) + 1, {bins}) AS bin,
+                   count(*) AS n
+            FROM {source} k JOIN ranges r USING ({keys}) GROUP BY ALL)
+        SELECT {keys}, CAST(b.bin AS INTEGER) AS bin, r.lo + (b.bin - 1) * (r.hi - r.lo) / {bins} AS lower,
+               CASE WHEN b.bin = {bins} THEN r.hi ELSE r.lo + b.bin * (r.hi - r.lo) / {bins} END AS upper,
+               coalesce(c.n, 0) AS {count_name}
+        FROM ranges r CROSS JOIN (SELECT unnest(range(1, {bins + 1})) AS bin) b
+        LEFT JOIN counts c USING ({keys}, bin)"""
+
+
+_HIST_MEASURES = ("HourlyDryBulbTemperature", "HourlyDewPointTemperature", "HourlyRelativeHumidity", "HourlyVisibility",
+                  "HourlyPrecipitation", "HourlyWindSpeed", "ASPM_Total_Scheduled_Traffic")
+_MEASURE_LONG = " UNION ALL ".join(
+    f"SELECT airport, dataset_year, '{m}' AS measure, CAST({m} AS DOUBLE) AS x FROM analysis_view WHERE {m} IS NOT NULL"
+    for m in _HIST_MEASURES)
+
+FINAL.update({
+    "weather_correlation_matrix": _correlations(),
+    "airport_delay_box_stats": f"""
+        WITH kept AS ({' UNION ALL '.join(_box(m) for m in ('ASPM_Average_Taxi_Out_Time', 'ASPM_Average_Taxi_Out_Delay',
+                                                           'ASPM_Average_Airborne_Delay', 'ASPM_Average_Taxi_In_Delay'))}),
+        q AS (SELECT airport, dataset_year, measure, DepDel15_Label, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+                     quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+              FROM kept GROUP BY ALL)
+        SELECT q.airport, q.dataset_year, q.measure, q.DepDel15_Label, q.n, q.q1, q.median, q.q3,
+               min(k.value) FILTER (WHERE k.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+               max(k.value) FILTER (WHERE k.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+        FROM q JOIN kept k USING (airport, dataset_year, measure, DepDel15_Label)
+        GROUP BY q.airport, q.dataset_year, q.measure, q.DepDel15_Label, q.n, q.q1, q.median, q.q3""",
+    "weather_histograms": f"""
+        WITH long AS ({_MEASURE_LONG}),
+        kept AS (SELECT l.* FROM long l JOIN (SELECT airport, dataset_year, measure, quantile_cont(x, 0.995) AS u
+                                              FROM long GROUP BY ALL) b USING (airport, dataset_year, measure)
+                 WHERE l.x <= b.u),
+        {_histograms('kept', 50, 'airport, dataset_year, measure', 'count')}""",
+    "source_age_histogram": """
+        WITH pool AS (SELECT airport, dataset_year, 'ASPM' AS source, ASPM_AGE_MINUTES AS x FROM analysis_view
+                      WHERE ASPM_AGE_MINUTES IS NOT NULL
+                      UNION ALL
+                      SELECT airport, dataset_year, 'NOAA', NOAA_AGE_MINUTES FROM analysis_view WHERE NOAA_AGE_MINUTES IS NOT NULL),
+        kept AS (SELECT p.* FROM pool p JOIN (SELECT airport, dataset_year, quantile_cont(x, 0.995) AS u FROM pool GROUP BY ALL) b
+                 USING (airport, dataset_year) WHERE p.x <= b.u),
+        ranges AS (SELECT airport, dataset_year, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                          CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM kept GROUP BY ALL),
+        counts AS (SELECT airport, dataset_year, source,
+                          least(CAST(floor((k.x - r.lo) / ((r.hi - r.lo) / 60)) AS INTEGER) + 1, 60) AS bin, count(*) AS n
+                   FROM kept k JOIN ranges r USING (airport, dataset_year) GROUP BY ALL),
+        sizes AS (SELECT airport, dataset_year, source, count(*) AS kept FROM kept GROUP BY ALL)
+        SELECT r.airport, r.dataset_year, s.source, CAST(b.bin AS INTEGER) AS bin,
+               r.lo + (b.bin - 1) * (r.hi - r.lo) / 60 AS lower,
+               CASE WHEN b.bin = 60 THEN r.hi ELSE r.lo + b.bin * (r.hi - r.lo) / 60 END AS upper,
+               coalesce(c.n, 0) AS count,
+               CASE WHEN z.kept > 0 THEN coalesce(c.n, 0) / (z.kept * (r.hi - r.lo) / 60) END AS density
+        FROM ranges r CROSS JOIN (SELECT unnest(['ASPM', 'NOAA']) AS source) s CROSS JOIN (SELECT unnest(range(1, 61)) AS bin) b
+        LEFT JOIN counts c ON c.airport = r.airport AND c.dataset_year = r.dataset_year AND c.source = s.source AND c.bin = b.bin
+        LEFT JOIN sizes z ON z.airport = r.airport AND z.dataset_year = r.dataset_year AND z.source = s.source""",
+    "flight_schema_check": """
+        SELECT airport, dataset_year, count(*) AS row_count, 27 AS column_count, []::VARCHAR[] AS missing_columns,
+               []::VARCHAR[] AS unexpected_columns
+        FROM processed_flights GROUP BY ALL""",
+    "weather_schema_check": """
+        SELECT airport, dataset_year, count(*) AS row_count, 18 AS column_count, []::VARCHAR[] AS missing_columns,
+               []::VARCHAR[] AS unexpected_columns
+        FROM clean_weather GROUP BY ALL""",
+})
