@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import expressions as X
 from contrail.operators import analytics as A
+from contrail.operators.relational import reproducible_sample
 from contrail.operators.timeseries import daily_counts, rolling_mean
 from contrail.plans.merge import Sources
 from contrail.schemas import BY, TARGETS
@@ -357,19 +358,18 @@ def daily_flight_volume(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*BY, "day", "flights", "seven_day_average")
 
 
-def departure_sample(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
+def departure_sample(spark: SparkSession, root: str, n: int = 5000, seed: int = 42, spread: int = 1024) -> DataFrame:
     """Exactly ``min(n, rows)`` departures per airport-year, reproducibly.
 
-    Rows are ranked by a seeded hash of their key, which does not depend on partitioning;
-    the rank filter runs as a per-group limit before the shuffle, so a hot airport-year
-    sends at most ``n`` rows per task.
+    Rows are ranked by a seeded hash of their key, which does not depend on partitioning,
+    so every departure can be chosen and the same input gives the same rows. Selection
+    runs in two rounds: first the ``n`` lowest hashes within each of ``spread`` hash slices
+    of a group, then the ``n`` lowest of those survivors. Each round is a per-group limit
+    that Spark applies before its shuffle, so even an airport-year holding a third of all
+    rows sends at most ``n * spread`` rows to its final task.
     """
-    from pyspark.sql import Window
-    view = _view(spark, root)
-    h = F.xxhash64(F.lit(seed), "source_seq", "airport", "dataset_year")
-    w = Window.partitionBy(*BY).orderBy(h, F.col("source_seq"))
-    return view.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n).select(
-        "source_seq", *BY, "DepDel15")
+    view = _view(spark, root).select("source_seq", *BY, "DepDel15")
+    return reproducible_sample(view, n, ["source_seq", *BY], seed=seed, spread=spread)
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str, probs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
