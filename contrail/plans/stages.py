@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import audits
 from contrail.plans.merge import Sources, analysis_view, merge_departures
-from contrail.plans.preparation import (clean_airport_hours, clean_flights as clean_flight_rows, clean_weather as
+from contrail.plans.preparation import (clean_airport_hours as clean_hour_rows, clean_flights as clean_flight_rows, clean_weather as
                                         clean_weather_rows, disruption_counts, empty_observation_count,
                                         extract_study_flights as extract_rows, process_airport_hours as
                                         process_hour_rows, process_flights as process_flight_rows,
@@ -94,7 +94,7 @@ def build_stages(spark: SparkSession, root: str, out: str, format: str = "parque
         path = f"{base}/{name}"
         write_stage(df, path, format=format, by=by)
         paths[name] = path
-        return spark.read.parquet(path) if format == "parquet" else df
+        return spark.read.schema(df.schema).parquet(path) if format == "parquet" else df
 
     extract = sink("flights_extract", extract_rows(src.flight_records, src.study_runs))
     sink("reports/extract_rows", extract_row_counts(extract))
@@ -107,7 +107,7 @@ def build_stages(spark: SparkSession, root: str, out: str, format: str = "parque
     sink("flights_quarantine", flights.quarantine)
     hours_processed = process_hour_rows(src.airport_hours, src.study_runs)
     sink("airport_hours_processed", hours_processed)
-    hours = clean_airport_hours(hours_processed)
+    hours = clean_hour_rows(hours_processed)
     hour_rows = sink("airport_hours_cleaned", hours.rows)
     sink("airport_hours_quarantine", hours.quarantine)
     weather_processed = process_weather_rows(src.weather_obs, src.stations, src.study_runs)

@@ -43,15 +43,17 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, columns: Sequ
 
 
 def csv_headers(spark: SparkSession, root: str) -> DataFrame:
-    """The header line of every CSV in the subdirectories of ``root``, one row per file.
+    """The header line of every CSV one folder below ``root``, one row per file.
 
-    Top-level files are not part of a monthly drop and are ignored. A byte-order mark is
-    stripped. Used to reject a drop whose files disagree before any row is read.
+    Top-level files are not part of a monthly drop and are ignored. Only the first split of
+    each file is read, and within it the line with the lowest position is the header; a
+    byte-order mark is stripped. Used to reject a drop whose files disagree.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-             .text(f"{root.rstrip('/')}/*/")
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    first = lines.groupBy("file_path").agg(F.first("value").alias("header"))
+    lines = (spark.read.text(f"{root.rstrip('/')}/*/*.csv")
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"),
+                     F.monotonically_increasing_id().alias("__line")))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "__line").alias("header"))
     return first.select("file_path", F.regexp_replace("header", "^﻿", "").alias("header"))
 
 
@@ -72,8 +74,7 @@ def scan_monthly_csv(spark: SparkSession, root: str, required: Sequence[str] = (
     missing = [c for c in required if c not in names]
     if missing:
         raise KeyError(f"monthly files lack required columns: {missing}")
-    raw = (spark.read.option("header", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-           .csv(f"{root.rstrip('/')}/*/"))
+    raw = spark.read.option("header", True).csv(f"{root.rstrip('/')}/*/*.csv")
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     return raw.select(*[na_to_null(c).alias(c) for c in raw.columns],
                       F.col("_metadata.file_path").alias("source_file"))
