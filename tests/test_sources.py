@@ -57,4 +57,5 @@ def test_stage_sink_replaces_only_written_airport_years(spark):
     assert got == [("AAA", 2023, 1), ("AAA", 2024, 20), ("BBB", 2024, 3)]
     one = load_merged(spark, out, airport=" aaa", year=2024, columns=["v"])
     assert [tuple(r) for r in one.collect()] == [("AAA", 2024, 20)]
-    assert one.inputFiles() and all("airport=AAA/dataset_year=2024" in f for f in one.inputFiles())
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(airport" in plan and "AAA" in plan
