@@ -37,14 +37,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     On a cluster the setting must name storage every executor can reach. Only when it is
     unset (local runs, tests) is ``fallback`` installed as the checkpoint folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
@@ -58,7 +58,7 @@ def reuse(df: DataFrame) -> DataFrame:
     each scan recomputes it.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         return df
     if spark.sparkContext.getCheckpointDir() is None:
