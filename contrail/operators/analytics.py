@@ -156,34 +156,47 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``, over rows where both are non-NULL.
 
-    Each row emits one (pair, x, y) entry per unordered pair with both values present; a
-    grouped aggregate of co-moments per (group, pair) follows. The aggregate is partial,
-    so each task ships one small buffer per pair and group whatever the group's size. The
-    result is NULL when fewer than two rows or either side is constant there.
+    Values are first centred on their group mean (one small aggregate, joined back by
+    group), which keeps the sums below free of cancellation. Each row then emits one
+    (pair, x, y) entry per unordered pair with both values present, and plain sums of
+    x, y, x², y² and xy are aggregated per (group, pair). The aggregate is partial, so each
+    task ships one small buffer per pair and group whatever the group's size. The result is
+    NULL when fewer than two rows or either side is constant there.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = F.array(*[
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-               F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
-        for k, (a, b) in enumerate(pairs)])
-    long = df.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("__e")).select(*by, "__e.*")
+    means = df.groupBy(*by).agg(*[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(columns)])
+    centred = df.select(*by, *[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(columns)]).join(
+        means, list(by), "inner").select(*by, *[(F.col(f"__c{i}") - F.col(f"__m{i}")).alias(f"__v{i}")
+                                              for i in range(len(columns))])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    # One SQL expression for all pair entries keeps plan construction to a single call.
+    entries = ", ".join(
+        f"IF(__v{i} IS NOT NULL AND __v{j} IS NOT NULL, named_struct('k', {k}, 'x', __v{i}, 'y', __v{j}), NULL)"
+        for k, (i, j) in enumerate(pairs))
+    long = centred.select(*by, F.inline(F.expr(f"filter(array({entries}), e -> e IS NOT NULL)")))
     stats = long.groupBy(*by, "k").agg(
-        F.count("*").alias("pair_rows"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    corr = F.when((F.col("pair_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+        F.count("*").alias("pair_rows"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+    n = F.col("pair_rows")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
+    scale_x = F.col("sxx") * 1e-12
+    scale_y = F.col("syy") * 1e-12
+    corr = F.when((n >= 2) & (var_x > scale_x) & (var_y > scale_y) & (var_x > 0) & (var_y > 0),
+                  F.try_divide(cov, F.sqrt(var_x * var_y)))
     corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-    diagonal = F.array(*[F.lit(a == b) for a, b in pairs])
+    diagonal = F.expr("array(" + ", ".join("true" if i == j else "false" for i, j in pairs) + ")")
     corr = F.when(F.element_at(diagonal, F.col("k") + 1) & corr.isNotNull(), F.lit(1.0)).otherwise(corr)
-    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    names = F.expr("array(" + ", ".join(f"named_struct('a', '{columns[i]}', 'b', '{columns[j]}')" for i, j in pairs) + ")")
     present = stats.select(*by, F.element_at(names, F.col("k") + 1).alias("__p"), "pair_rows", corr.alias("correlation"))
     mirrored = present.select(*by, F.explode(F.array_distinct(F.array(
         F.struct(F.col("__p.a").alias("column_a"), F.col("__p.b").alias("column_b")),
         F.struct(F.col("__p.b").alias("column_a"), F.col("__p.a").alias("column_b"))))).alias("__o"),
         "pair_rows", "correlation").select(*by, "__o.*", "pair_rows", "correlation")
-    groups = df.select(*by).distinct()
-    grid = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a in columns for b in columns])
-    spine = groups.select(*by, F.inline(grid))
+    grid = F.expr("array(" + ", ".join(f"named_struct('column_a', '{a}', 'column_b', '{b}')"
+                                       for a in columns for b in columns) + ")")
+    spine = means.select(*by, F.inline(grid))
     out = spine.join(mirrored, [*by, "column_a", "column_b"], "left")
     return out.select(*by, "column_a", "column_b", F.coalesce(F.col("pair_rows"), F.lit(0)).cast("long").alias("pair_rows"),
                       "correlation")

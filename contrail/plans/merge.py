@@ -8,7 +8,7 @@ design requires, so the first hour of a year finds no airport report.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,43 @@ from contrail.sources.tables import read_table
 NOAA_TOLERANCE_MINUTES = 90.0
 
 
-@dataclass
 class Sources:
-    """The raw tables of one data folder."""
+    """The raw tables of one data folder, each read on first use (so a report that needs
+    two tables lists and opens only those two)."""
 
-    flight_records: DataFrame
-    airport_hours: DataFrame
-    weather_obs: DataFrame
-    stations: DataFrame
-    study_runs: DataFrame
-    report_pages: DataFrame
+    TABLES = ("flight_records", "airport_hours", "weather_obs", "stations", "study_runs", "report_pages")
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root
 
     @classmethod
     def read(cls, spark, root: str) -> "Sources":
-        return cls(**{name: read_table(spark, root, name) for name in (
-            "flight_records", "airport_hours", "weather_obs", "stations", "study_runs", "report_pages")})
+        return cls(spark, root)
+
+    @cached_property
+    def flight_records(self) -> DataFrame:
+        return read_table(self.spark, self.root, "flight_records")
+
+    @cached_property
+    def airport_hours(self) -> DataFrame:
+        return read_table(self.spark, self.root, "airport_hours")
+
+    @cached_property
+    def weather_obs(self) -> DataFrame:
+        return read_table(self.spark, self.root, "weather_obs")
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return read_table(self.spark, self.root, "stations")
+
+    @cached_property
+    def study_runs(self) -> DataFrame:
+        return read_table(self.spark, self.root, "study_runs")
+
+    @cached_property
+    def report_pages(self) -> DataFrame:
+        return read_table(self.spark, self.root, "report_pages")
 
     def extract(self) -> DataFrame:
         return extract_study_flights(self.flight_records, self.study_runs)

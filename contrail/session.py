@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,14 +54,15 @@ def reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that a query scans several times.
 
     With a shared checkpoint folder configured (``spark.checkpoint.dir``), the frame is
-    written there once and later scans read the written rows, which also cuts the lineage
-    a lost executor would have to replay. Without one, the frame is returned as it is and
-    each scan recomputes it.
+    written there once as Parquet and the query reads the written table, which also cuts
+    the lineage a lost executor would have to replay. (An RDD checkpoint would compute the
+    frame twice, once to count and once to save it.) Without a shared folder the frame is
+    returned as it is and each scan recomputes it.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
