@@ -523,9 +523,7 @@ def statement(final: str) -> str:
     return PIPELINE + body
 
 
-def all_queries() -> dict[str, str]:
-    """Name to full DuckDB statement."""
-    return {name: statement(final) for name, final in FINAL.items()}
+
 
 
 _BINNED = """
@@ -826,3 +824,83 @@ FINAL.update({
                []::VARCHAR[] AS unexpected_columns
         FROM clean_weather GROUP BY ALL""",
 })
+
+
+_HEADINGS = ("Hour", "Scheduled Departures", "Scheduled Arrivals", "Departures For Metric Computation",
+             "Arrivals For Metric Computation", "% On-Time Gate Departures", "% On-Time Airport Departures",
+             "% On-Time Gate Arrivals", "Average Gate Departure Delay", "Average Taxi Out Time", "Average Taxi Out Delay",
+             "Average Airport Departure Delay", "Average Airborne Delay", "Average Taxi In Delay", "Average Block Delay",
+             "Average Gate Arrival Delay")
+_INT_HEADINGS = _HEADINGS[:5]
+_HEADING_LIST = "[" + ", ".join(f"'{h}'" for h in _HEADINGS) + "]"
+_CELL = ("lambda c: trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(c, '(?i)<br\\s*/?>', ' ', 'g'), "
+         "'<[^>]*>', '', 'g'), '&nbsp;', ' ', 'g'), '\\s+', ' ', 'g'))")
+
+PAGES = f"""
+WITH parsed AS (
+    SELECT page_id, upper(trim(airport)) AS airport, report_date, http_status, html,
+           list_transform(regexp_extract_all(coalesce(html, ''), '(?is)<table\\b.*?</table>'),
+               lambda t: list_transform(regexp_extract_all(t, '(?is)<tr\\b.*?</tr>'),
+                   lambda r: list_transform(regexp_extract_all(r, '(?is)<t[dh]\\b[^>]*>(.*?)</t[dh]>', 1), {_CELL})))
+               AS tables
+    FROM report_pages
+),
+headed AS (
+    SELECT *, list_transform(tables, lambda t: coalesce(list_position(
+                  list_transform(t, lambda r: list_has_all(r, {_HEADING_LIST})), true), 0)) AS heading_rows
+    FROM parsed
+),
+classified AS (
+    SELECT *, CASE
+        WHEN http_status != 200 THEN 'http status ' || CAST(http_status AS VARCHAR)
+        WHEN html IS NULL OR trim(html) = '' THEN 'empty page'
+        WHEN contains(regexp_replace(lower(html), '\\s+', ' ', 'g'), 'session expired') THEN 'session expired'
+        WHEN contains(regexp_replace(lower(html), '\\s+', ' ', 'g'), 'invalid query') THEN 'invalid query'
+        WHEN contains(regexp_replace(lower(html), '\\s+', ' ', 'g'), 'no records found') THEN 'no records found'
+        WHEN NOT coalesce(list_bool_or(list_transform(heading_rows, lambda h: h > 0)), false) THEN 'no report table'
+        END AS error
+    FROM headed
+),
+chosen AS (
+    SELECT page_id, airport, report_date, tables[t] AS rows, heading_rows[t] AS h
+    FROM (SELECT *, list_position(list_transform(heading_rows, lambda h: h > 0), true) AS t
+          FROM classified WHERE error IS NULL)
+),
+body AS (
+    SELECT page_id, airport, report_date, rows[h] AS header, unnest(rows[h + 1:]) AS cells FROM chosen
+)
+"""
+
+
+def _report_value(heading: str) -> str:
+    text = f"replace(cells[list_position(header, '{heading}')], ',', '')"
+    name = heading.replace("% On-Time", "Pct_OnTime").replace(" ", "_")
+    if heading in _INT_HEADINGS:
+        return f"TRY_CAST({text} AS INTEGER) AS {name}"
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN CAST({text} AS DOUBLE) END AS {name}")
+
+
+PAGE_FINAL = {
+    "report_page_failures": "SELECT page_id, airport, report_date, error FROM classified WHERE error IS NOT NULL",
+    "extract_report_pages": "SELECT page_id, airport, report_date, " + ", ".join(_report_value(h) for h in _HEADINGS) + """
+        FROM body WHERE len(cells) > 0 AND coalesce(trim(cells[list_position(header, 'Hour')]) != 'Total :', true)""",
+    "stream_report_pages": "SELECT page_id, airport, report_date, " + ", ".join(
+        _report_value(h) for h in ("Hour", "Scheduled Departures", "Average Taxi Out Time")) + """
+        FROM body WHERE len(cells) > 0 AND coalesce(trim(cells[list_position(header, 'Hour')]) != 'Total :', true)""",
+    "report_page_coverage": """
+        SELECT c.airport, c.report_date, CASE WHEN d.usable IS NOT NULL THEN 'failed' ELSE 'missing' END AS status
+        FROM (SELECT airport, CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS DATE)
+                     AS report_date
+              FROM (SELECT DISTINCT airport, CAST(year(report_date) AS INTEGER) AS y FROM classified)) c
+        LEFT JOIN (SELECT airport, report_date, bool_or(error IS NULL) AS usable FROM classified GROUP BY ALL) d
+          USING (airport, report_date)
+        WHERE NOT coalesce(d.usable, false)""",
+}
+
+
+def all_queries() -> dict[str, str]:
+    """Name to full DuckDB statement."""
+    out = {name: statement(final) for name, final in FINAL.items()}
+    out.update({name: PAGES + final for name, final in PAGE_FINAL.items()})
+    return out

@@ -15,7 +15,10 @@ def library_query(name):
     return None
 
 
-@pytest.mark.parametrize("name", sorted(n for n in reference_sql.FINAL if library_query(n) is not None))
+STATEMENTS = reference_sql.all_queries()
+
+
+@pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if library_query(n) is not None))
 def test_query_matches_reference_sql(spark, sf001, name):
-    ok, message = compare(library_query(name)(spark, sf001), sf001, reference_sql.statement(reference_sql.FINAL[name]))
+    ok, message = compare(library_query(name)(spark, sf001), sf001, STATEMENTS[name])
     assert ok, message
