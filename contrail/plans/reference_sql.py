@@ -899,6 +899,40 @@ PAGE_FINAL = {
 }
 
 
+# Columns of the analysis view, in order.
+_VIEW_COLUMNS = (["source_seq", "airport", "dataset_year"] + _FLIGHT_COLUMNS
+                 + ["DATE", "ASPM_LOOKUP_DATE", "ASPM_Airport", "ASPM_ReportDate", "ASPM_Hour",
+                    "ASPM_Scheduled_Departures", "ASPM_Scheduled_Arrivals", "ASPM_Average_Taxi_Out_Time",
+                    "ASPM_Average_Taxi_Out_Delay", "ASPM_Average_Airborne_Delay", "ASPM_Average_Taxi_In_Delay",
+                    "ASPM_DATE", "ASPM_AGE_MINUTES", "NOAA_DATE"] + _WEATHER_COLUMNS[1:]
+                 + ["NOAA_AGE_MINUTES", "ScheduledDepartureHour", "ScheduledDepartureMonth", "MonthName", "DayName",
+                    "TimeOfDay", "ASPM_Total_Scheduled_Traffic", "WeatherConditionCount", "AdverseWeather",
+                    "VisibilityCategory", "DepDel15_Label", "ArrDel15_Label"])
+_NULL_CELLS = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in _VIEW_COLUMNS)
+_ROW_COLUMNS = ", ".join(f'"{c}"' for c in _VIEW_COLUMNS if c != "source_seq")
+
+FINAL.update({
+    "merge_departures": "SELECT * FROM merged",
+    "analysis_view": "SELECT * FROM analysis_view",
+    "airport_year_summary": f"""
+        SELECT airport, dataset_year, count(*) AS flights, min(DATE) AS first_date, max(DATE) AS last_date,
+               100 * avg(DepDel15) AS dep_delay_pct, 100 * avg(ArrDel15) AS arr_delay_pct,
+               count(DISTINCT Reporting_Airline) AS airlines, count(DISTINCT Dest) AS destinations,
+               100.0 * ({_NULL_CELLS}) / (count(*) * {len(_VIEW_COLUMNS)}) AS missing_cells_pct,
+               any_value(d.duplicate_rows) AS duplicate_rows,
+               100 * avg(AdverseWeather) AS adverse_weather_pct,
+               quantile_cont(ASPM_Total_Scheduled_Traffic, 0.5) AS median_traffic,
+               quantile_cont(HourlyVisibility, 0.5) AS median_visibility,
+               quantile_cont(ASPM_AGE_MINUTES, 0.5) AS median_aspm_age,
+               quantile_cont(NOAA_AGE_MINUTES, 0.5) AS median_noaa_age
+        FROM analysis_view
+        JOIN (SELECT airport, dataset_year, CAST(sum(n - 1) AS BIGINT) AS duplicate_rows
+              FROM (SELECT airport, dataset_year, count(*) AS n FROM analysis_view GROUP BY {_ROW_COLUMNS})
+              GROUP BY ALL) d USING (airport, dataset_year)
+        GROUP BY airport, dataset_year""",
+})
+
+
 def all_queries() -> dict[str, str]:
     """Name to full DuckDB statement."""
     out = {name: statement(final) for name, final in FINAL.items()}

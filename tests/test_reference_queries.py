@@ -8,10 +8,16 @@ from frames import compare
 MODULES = (delays, audits, stages, reports)
 
 
+RENAMED = {"merge_departures": stages.merge_departures_query, "analysis_view": stages.analysis_view_query}
+
+
 def library_query(name):
+    if name in RENAMED:
+        return RENAMED[name]
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", "") == module.__name__:
+            return fn
     return None
 
 
