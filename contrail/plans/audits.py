@@ -356,13 +356,16 @@ def merge_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Merge-input validation: NULL times and repeated airport-hour keys fail the merge;
     repeated weather times are only reported."""
     src = _src(spark, root)
-    study = study_airport_years(src.study_runs)
-    flights = src.cleaned_flights().groupBy(*BY).agg(F.count_if(F.col("DATE").isNull()).alias("null_flight_dates"))
-    hours = src.cleaned_hours()
+    return merge_key_report(src.cleaned_flights(), src.cleaned_hours(), src.cleaned_weather(), src.study_runs)
+
+
+def merge_key_report(cleaned_flights: DataFrame, hours: DataFrame, weather: DataFrame, study_runs: DataFrame) -> DataFrame:
+    """The merge-key validation over given cleaned stages (for example, stages read back from storage)."""
+    study = study_airport_years(study_runs)
+    flights = cleaned_flights.groupBy(*BY).agg(F.count_if(F.col("DATE").isNull()).alias("null_flight_dates"))
     hour_nulls = hours.groupBy(*BY).agg(F.count_if(F.col("DATE").isNull()).alias("null_hour_dates"))
     hour_keys = (hours.groupBy(*BY, "stored_airport", "DATE").agg(F.count("*").alias("__n"))
                  .groupBy(*BY).agg(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(F.lit(0))).alias("repeated_hour_keys")))
-    weather = src.cleaned_weather()
     weather_nulls = weather.groupBy(*BY).agg(F.count_if(F.col("DATE").isNull()).alias("null_weather_dates"))
     weather_keys = (weather.groupBy(*BY, "DATE").agg(F.count("*").alias("__n"))
                     .groupBy(*BY).agg(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(F.lit(0))).alias("repeated_weather_times")))
@@ -379,9 +382,13 @@ def merge_key_check(spark: SparkSession, root: str) -> DataFrame:
 def merge_audit(spark: SparkSession, root: str, tolerance_minutes: float = 90.0) -> DataFrame:
     """Post-conditions of the departure merge per airport-year."""
     src = _src(spark, root)
-    departures = src.cleaned_flights().where(F.col("Origin") == F.col("airport")).groupBy(*BY).agg(
+    return merge_audit_report(src.cleaned_flights(), src.merged(), tolerance_minutes)
+
+
+def merge_audit_report(cleaned_flights: DataFrame, merged: DataFrame, tolerance_minutes: float = 90.0) -> DataFrame:
+    """The merge post-conditions over given cleaned flights and merged departures."""
+    departures = cleaned_flights.where(F.col("Origin") == F.col("airport")).groupBy(*BY).agg(
         F.count("*").alias("departures_in"))
-    merged = src.merged()
     audit = merged.groupBy(*BY).agg(
         F.count("*").alias("merged_out"),
         F.count_if(F.col("ASPM_DATE").isNull()).alias("aspm_missing"),

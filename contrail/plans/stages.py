@@ -81,8 +81,9 @@ def build_stages(spark: SparkSession, root: str, out: str, format: str = "parque
     Stages: extract, processed and cleaned flights, airport hours and weather, the
     quarantines, merged departures and the analysis view, plus the step reports (extract
     row counts, disruption totals, columns with no value, empty observations, merge keys
-    and merge audit). The merge key check runs first and stops the job when it fails.
-    Returns the folder of each output.
+    and merge audit). Later steps read the written stages back, so nothing upstream is
+    recomputed; the merge key check runs on the written cleaned stages and stops the job
+    before the merge when it fails. Returns the folder of each output.
     """
     src = Sources.read(spark, root)
     base = out.rstrip("/")
@@ -114,12 +115,11 @@ def build_stages(spark: SparkSession, root: str, out: str, format: str = "parque
     sink("weather_processed", weather_processed)
     sink("reports/empty_observations", empty_observation_count(src.weather_obs, src.stations, src.study_runs))
     weather = sink("weather_cleaned", clean_weather_rows(weather_processed))
-    keys = audits.merge_key_check(spark, root)
-    sink("reports/merge_keys", keys)
+    keys = sink("reports/merge_keys", audits.merge_key_report(flight_rows, hour_rows, weather, src.study_runs))
     failing = keys.where(~F.col("passes")).limit(1).count()
     if failing:
         raise ValueError("merge inputs fail validation; see reports/merge_keys")
     merged = sink("merged_departures", merge_departures(flight_rows, hour_rows, weather))
     sink("analysis_view", analysis_view(merged))
-    sink("reports/merge_audit", audits.merge_audit(spark, root))
+    sink("reports/merge_audit", audits.merge_audit_report(flight_rows, merged))
     return paths
