@@ -1,6 +1,7 @@
 """Physical-plan checks over every report: no Python UDF, no cartesian product or nested-loop
 join, no window without a partition key, and filters pushed to the flight scan."""
 
+import inspect
 import re
 
 import pytest
@@ -8,10 +9,19 @@ import pytest
 from contrail.plans import audits, delays, reports, stages
 
 MODULES = (delays, audits, stages, reports)
-NAMES = sorted({n for m in MODULES for n in dir(m)
-                if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
-                and n not in ("build_stages", "write_report_rows", "extract_row_counts", "airport_year_summary_of",
-                              "column_profile_of")})
+
+
+def is_report(fn, module):
+    """A report is a function of this module taking exactly (spark, root)."""
+    if not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
+        return False
+    params = list(inspect.signature(fn).parameters)
+    return params[:2] == ["spark", "root"] and all(
+        p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:])
+
+
+NAMES = sorted({n for m in MODULES for n in dir(m) if not n.startswith("_") and is_report(getattr(m, n), m)
+                and n not in ("build_stages", "write_report_rows")})
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
