@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import expressions as X
-from contrail.operators.timeseries import interpolate_linear
+from contrail.operators.timeseries import forward_fill, interpolate_linear
 from contrail.schemas import (AIRPORT_HOUR_MEASURES, BY, CLEAN_WEATHER_COLUMNS, CLOCK_COLUMNS,
                               PROCESSED_AIRPORT_HOUR_COLUMNS, PROCESSED_FLIGHT_COLUMNS,
                               REQUIRED_FLIGHT_COLUMNS, WEATHER_FIELDS, WEATHER_FLAGS)
@@ -196,7 +196,6 @@ def clean_weather(processed: DataFrame, order: str = "source_seq", fill: str = "
     if fill == "linear":
         filled = interpolate_linear(decoded, INTERPOLATED, [order], BY)
     else:
-        from contrail.operators.timeseries import forward_fill
         filled = forward_fill(decoded, INTERPOLATED, [order], BY)
     length = F.hypot(F.col("__dir_x"), F.col("__dir_y"))
     unit_ok = length >= F.lit(1e-12)
