@@ -15,41 +15,72 @@ from pyspark.sql import functions as F
 from contrail.functions.expressions import age_minutes, midnight
 
 
-def interpolate_linear(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str]) -> DataFrame:
+def interpolate_linear(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str],
+                       bucket_width: int = 1 << 20) -> DataFrame:
     """Fill NULLs of ``columns`` linearly by row position within each ``by`` series.
 
     Position, not elapsed time, weights the neighbours. Leading and trailing gaps take the
     nearest known value, there is no gap limit, and an all-NULL series stays NULL. Known
     values are left exactly as they are.
 
-    Two running frames carry the nearest known (position, value) pair from above and from
-    below; both end at the current row so each is computed in one pass over the sorted
-    partition (a frame ending at ``unboundedFollowing`` would be re-evaluated per row).
+    ``order`` is one numeric column (the source position). The series is cut into ranges
+    of it, ``bucket_width`` wide, so that no window holds a whole series: within a range,
+    two running frames (ascending and descending, each ending at the current row) carry the
+    nearest known (position, value) pair from either side; a small per-range table holds
+    each range's row count and its first and last known pairs, and running frames over
+    that table carry known pairs across ranges and turn in-range row numbers into series
+    positions. A hot series therefore spreads over many tasks and the result is exact.
     """
-    pos = "__pos"
-    keyed = df.withColumn(pos, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    up = Window.partitionBy(*by).orderBy(F.col(pos).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = Window.partitionBy(*by).orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = {}
-    for c in columns:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).cast("double").alias("v")))
-        carried[f"__prev_{c}"] = F.last(known, ignorenulls=True).over(up)
-    keyed = keyed.withColumns(carried)
-    carried = {}
-    for c in columns:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).cast("double").alias("v")))
-        carried[f"__next_{c}"] = F.last(known, ignorenulls=True).over(down)
-    keyed = keyed.withColumns(carried)
+    (order_col,) = order
+    rn, bucket = "__rn", "__bucket"
+    keyed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    keyed = keyed.withColumn(rn, F.row_number().over(Window.partitionBy(*by, bucket).orderBy(order_col)))
+
+    def known(c):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col(rn).alias("p"), F.col(c).cast("double").alias("v")))
+
+    summary = keyed.groupBy(*by, bucket).agg(
+        F.count("*").alias("__n"),
+        *[F.min(known(c)).alias(f"__first_{c}") for c in columns],
+        *[F.max(known(c)).alias(f"__last_{c}") for c in columns])
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*by).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+
+    def shifted(c, which):
+        return F.when(F.col(f"__{which}_{c}").isNotNull(), F.struct(
+            (F.col(f"__{which}_{c}.p") + F.col("__offset")).alias("p"), F.col(f"__{which}_{c}.v").alias("v")))
+
+    summary = summary.withColumns({
+        **{f"__gfirst_{c}": shifted(c, "first") for c in columns},
+        **{f"__glast_{c}": shifted(c, "last") for c in columns}})
+    summary = summary.select(
+        *by, bucket, "__offset",
+        *[F.last(f"__glast_{c}", ignorenulls=True).over(before).alias(f"__carry_prev_{c}") for c in columns],
+        *[F.last(f"__gfirst_{c}", ignorenulls=True).over(after).alias(f"__carry_next_{c}") for c in columns])
+
+    up = Window.partitionBy(*by, bucket).orderBy(F.col(rn).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(*by, bucket).orderBy(F.col(rn).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = keyed.withColumns({f"__prev_{c}": F.last(known(c), ignorenulls=True).over(up) for c in columns})
+    keyed = keyed.withColumns({f"__next_{c}": F.last(known(c), ignorenulls=True).over(down) for c in columns})
+    joined = keyed.join(summary, [*by, bucket], "inner")
+    pos = F.col(rn) + F.col("__offset")
+
+    def local(c, which):
+        return F.when(F.col(f"__{which}_{c}").isNotNull(), F.struct(
+            (F.col(f"__{which}_{c}.p") + F.col("__offset")).alias("p"), F.col(f"__{which}_{c}.v").alias("v")))
+
     filled = {}
     for c in columns:
-        prev, nxt = F.col(f"__prev_{c}"), F.col(f"__next_{c}")
-        between = prev["v"] + (nxt["v"] - prev["v"]) * (F.col(pos) - prev["p"]) / (nxt["p"] - prev["p"])
+        prev = F.coalesce(local(c, "prev"), F.col(f"__carry_prev_{c}"))
+        nxt = F.coalesce(local(c, "next"), F.col(f"__carry_next_{c}"))
+        between = prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
         filled[c] = F.coalesce(
             F.col(c).cast("double"),
             F.when(prev.isNull(), nxt["v"]).when(nxt.isNull(), prev["v"]).otherwise(between),
         )
-    helpers = [pos] + [f"__prev_{c}" for c in columns] + [f"__next_{c}" for c in columns]
-    return keyed.withColumns(filled).drop(*helpers)
+    helpers = [rn, bucket, "__offset"] + [f"__{w}_{c}" for c in columns for w in ("prev", "next", "carry_prev", "carry_next")]
+    return joined.withColumns(filled).drop(*helpers)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -80,3 +80,43 @@ def test_order_check_is_exact_across_buckets(spark):
     nulls = spark.createDataFrame([("A", 2024, 0, 1), ("A", 2024, 1, None)], "airport string, dataset_year int, seq long, k int")
     assert order_violations(nulls, [F.col("k")], "seq", ["airport", "dataset_year"], null_fails=True).first()["in_order"] is False
     assert order_violations(nulls, [F.col("k")], "seq", ["airport", "dataset_year"], null_fails=False).first()["in_order"] is True
+
+
+def test_interpolation_is_the_same_for_every_range_width(spark):
+    rng = random.Random(11)
+    rows = []
+    for airport in "AB":
+        for i in range(120):
+            rows.append((airport, 2024, i * 3 + (airport == "B"), rng.choice([None, None, float(rng.randrange(50))]),
+                         None if airport == "B" else rng.choice([None, 1.0, 2.0])))
+    rows.append(("C", 2024, 999, None, None))
+    df = spark.createDataFrame(rows, "airport string, dataset_year int, seq long, v double, w double")
+
+    def filled(width):
+        out = interpolate_linear(df, ["v", "w"], ["seq"], ["airport", "dataset_year"], bucket_width=width)
+        return sorted((r["airport"], r["seq"], r["v"], r["w"]) for r in out.collect())
+
+    reference = filled(1 << 30)
+    for width in (1, 2, 7, 50):
+        got = filled(width)
+        assert [(a, s) for a, s, _, _ in got] == [(a, s) for a, s, _, _ in reference]
+        for (_, _, v1, w1), (_, _, v2, w2) in zip(got, reference):
+            assert (v1 is None and v2 is None) or abs(v1 - v2) < 1e-9
+            assert (w1 is None and w2 is None) or abs(w1 - w2) < 1e-9
+    by_key = {(a, s): (v, w) for a, s, v, w in reference}
+    series = [r for r in rows if r[0] == "A"]
+    known = [(i, r[3]) for i, r in enumerate(series) if r[3] is not None]
+    for i, r in enumerate(series):
+        prev = [k for k in known if k[0] <= i]
+        nxt = [k for k in known if k[0] >= i]
+        if r[3] is not None:
+            expected = r[3]
+        elif not prev:
+            expected = nxt[0][1]
+        elif not nxt:
+            expected = prev[-1][1]
+        else:
+            (p, pv), (n, nv) = prev[-1], nxt[0]
+            expected = pv + (nv - pv) * (i - p) / (n - p)
+        assert abs(by_key[("A", r[2])][0] - expected) < 1e-9
+    assert by_key[("B", 1)][1] is None and by_key[("C", 999)] == (None, None)
