@@ -170,11 +170,21 @@ def rolling_mean(df: DataFrame, column: str, rows: int, order: Sequence[str], by
 
 
 def consecutive_gaps(df: DataFrame, ts: str, by: Sequence[str]) -> DataFrame:
-    """Minutes between consecutive distinct timestamps of each series."""
-    distinct = df.where(F.col(ts).isNotNull()).select(*by, F.col(ts)).distinct()
-    w = Window.partitionBy(*by).orderBy(ts)
-    return (distinct.withColumn("__next", F.lead(ts).over(w)).where(F.col("__next").isNotNull())
-            .select(*by, age_minutes(F.col("__next"), F.col(ts)).alias("gap_minutes")))
+    """Minutes between consecutive distinct timestamps of each series.
+
+    Gaps inside a calendar day come from a window per (series, day); the gap that crosses
+    into a day comes from a small per-day table of first and last timestamps, so no window
+    holds a whole series.
+    """
+    distinct = df.where(F.col(ts).isNotNull()).select(*by, F.col(ts)).distinct().withColumn("__day", F.to_date(ts))
+    w = Window.partitionBy(*by, "__day").orderBy(ts)
+    inside = (distinct.withColumn("__next", F.lead(ts).over(w)).where(F.col("__next").isNotNull())
+              .select(*by, age_minutes(F.col("__next"), F.col(ts)).alias("gap_minutes")))
+    days = distinct.groupBy(*by, "__day").agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"))
+    crossing = (days.withColumn("__prev_last", F.lag("__last").over(Window.partitionBy(*by).orderBy("__day")))
+                .where(F.col("__prev_last").isNotNull())
+                .select(*by, age_minutes(F.col("__first"), F.col("__prev_last")).alias("gap_minutes")))
+    return inside.unionByName(crossing)
 
 
 def order_violations(df: DataFrame, keys: Sequence[Column], order: str, by: Sequence[str],

@@ -120,3 +120,13 @@ def test_interpolation_is_the_same_for_every_range_width(spark):
             expected = pv + (nv - pv) * (i - p) / (n - p)
         assert abs(by_key[("A", r[2])][0] - expected) < 1e-9
     assert by_key[("B", 1)][1] is None and by_key[("C", 999)] == (None, None)
+
+
+def test_gaps_cross_midnight_exactly_once(spark):
+    from contrail.operators.timeseries import consecutive_gaps
+
+    stamps = [dt.datetime(2024, 1, 1, 22, 0), dt.datetime(2024, 1, 1, 23, 30), dt.datetime(2024, 1, 1, 23, 30),
+              dt.datetime(2024, 1, 2, 0, 15), dt.datetime(2024, 1, 4, 1, 0), None]
+    df = spark.createDataFrame([("A", 2024, t) for t in stamps], "airport string, dataset_year int, DATE timestamp_ntz")
+    gaps = sorted(r["gap_minutes"] for r in consecutive_gaps(df, "DATE", ["airport", "dataset_year"]).collect())
+    assert gaps == [45.0, 90.0, 2925.0]
