@@ -83,10 +83,27 @@ def interpolate_linear(df: DataFrame, columns: Sequence[str], order: Sequence[st
     return joined.withColumns(filled).drop(*helpers)
 
 
-def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Carry the last known value forward; uses no later observation (leak-free alternative)."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
+def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str],
+                 bucket_width: int = 1 << 20) -> DataFrame:
+    """Carry the last known value forward; uses no later observation (leak-free alternative).
+
+    Like ``interpolate_linear`` the series is cut into ranges of the single ``order``
+    column: a running frame per range, and the last known value of earlier ranges from a
+    small per-range table.
+    """
+    (order_col,) = order
+    bucket = "__bucket"
+    keyed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    last_in = keyed.groupBy(*by, bucket).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col)))
+                                              .alias(f"__last_{c}") for c in columns])
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_in.select(*by, bucket, *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}")
+                                            for c in columns])
+    w = Window.partitionBy(*by, bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = keyed.withColumns({f"__own_{c}": F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
+    filled = filled.join(carried, [*by, bucket], "inner")
+    filled = filled.withColumns({c: F.coalesce(F.col(f"__own_{c}"), F.col(f"__carry_{c}")) for c in columns})
+    return filled.drop(bucket, *[f"__own_{c}" for c in columns], *[f"__carry_{c}" for c in columns])
 
 
 def join_previous_hour(flights: DataFrame, hours: DataFrame, flight_ts: str, lookup_col: str,

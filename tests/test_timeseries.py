@@ -130,3 +130,14 @@ def test_gaps_cross_midnight_exactly_once(spark):
     df = spark.createDataFrame([("A", 2024, t) for t in stamps], "airport string, dataset_year int, DATE timestamp_ntz")
     gaps = sorted(r["gap_minutes"] for r in consecutive_gaps(df, "DATE", ["airport", "dataset_year"]).collect())
     assert gaps == [45.0, 90.0, 2925.0]
+
+
+def test_forward_fill_is_the_same_for_every_range_width(spark):
+    from contrail.operators.timeseries import forward_fill
+
+    values = [None, 3.0, None, None, 5.0, None, None, None, 1.0, None]
+    df = spark.createDataFrame([("A", 2024, i * 2, v) for i, v in enumerate(values)],
+                               "airport string, dataset_year int, seq long, v double")
+    for width in (1, 3, 1000):
+        out = forward_fill(df, ["v"], ["seq"], ["airport", "dataset_year"], bucket_width=width).orderBy("seq").collect()
+        assert [r["v"] for r in out] == [None, 3.0, 3.0, 3.0, 5.0, 5.0, 5.0, 5.0, 1.0, 1.0]
