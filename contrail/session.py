@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Application id -> temporary folder of a local session that names no shared one.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "contrail",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -32,37 +35,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    On a cluster the setting must name storage every executor can reach. Only when it is
-    unset (local runs, tests) is ``fallback`` installed as the checkpoint folder.
+    A local session without that setting gets a fresh temporary folder, the same one for
+    its whole life. On a cluster the setting is required.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _LOCAL_FOLDERS.setdefault(spark.sparkContext.applicationId, tempfile.mkdtemp(prefix="run-"))
 
 
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that a query scans several times.
 
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``), the frame is
-    written there once as Parquet and the query reads the written table, which also cuts
-    the lineage a lost executor would have to replay. (An RDD checkpoint would compute the
-    frame twice, once to count and once to save it.) Without a shared folder the frame is
-    returned as it is and each scan recomputes it.
+    The frame is written once as Parquet into the shared folder and the query reads the
+    written table, which also cuts the lineage a lost executor would have to replay. (An
+    RDD checkpoint would compute the frame twice, once to count and once to save it.) The
+    copy is deleted when the application ends.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/reuse-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)
