@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -11,11 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from contrail.llm.batches import pieces
 
-TABLE_WORDS = 400_000
+TABLE_WORDS = 800_000
 GROUP = 200
 VOCABULARY = "word_bpe_49k.json"
 
@@ -72,6 +74,24 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids, pa.int32()))
 
 
+@cache
+def _word_table(definition: str) -> WordTable:
+    """One table for all tasks that a Python worker runs."""
+    return WordTable(_load(definition))
+
+
+@cache
+def _piece_table(definition: str) -> pa.Array:
+    tokenizer = _load(definition)
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def _join_by_id(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as one string: the table's strings for them with a blank between."""
+    bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.take(ids.flatten())), " ")
+
+
 def encode(text: Column, definition: str) -> Column:
     """The ids of each text as an array; none for a null or empty text.
 
@@ -80,34 +100,45 @@ def encode(text: Column, definition: str) -> Column:
     distinct word once and takes the ids back by position. ``definition`` is the content
     of a ``tokenizers`` file.
     """
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable(_load(definition))
-        for batch in batches:
-            parts = [table.encode(part) for part in pieces(batch)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def ids(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(_word_table(definition).encode, pieces(texts))])
 
     return ids(text)
 
 
-def _join_pieces(table: pa.Array, ids: pa.ListArray) -> pa.Array:
-    bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.take(ids.flatten())), " ")
-
-
 def decode(ids: Column, definition: str) -> Column:
     """The text that the ids stand for: their pieces, looked up by id, with a blank between."""
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _load(definition)
-        table = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
-        for batch in batches:
-            parts = [_join_pieces(table, batch.slice(i, GROUP)) for i in range(0, len(batch), GROUP)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    @F.arrow_udf(T.StringType())
+    def texts(batch: pa.Array) -> pa.Array:
+        table = _piece_table(definition)
+        return pa.concat_arrays([pa.array([], pa.string()), *(_join_by_id(table, batch.slice(i, GROUP)) for i in range(0, len(batch), GROUP))])
 
     return texts(ids)
 
 
+def digests(text: Column, definition: str) -> Column:
+    """n_tokens, and SHA-256 of the ids and of the decoded text, for each text.
+
+    The same as ``encode`` and ``decode``, without handing the ids to Spark in between.
+    """
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    @F.arrow_udf(T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
+                               T.StructField("decoded_sha256", T.StringType())]))
+    def digested(texts: pa.Array) -> pa.Array:
+        table = _piece_table(definition)
+        numbers = pa.array(map(str, range(len(table))), pa.string())
+        out = [pa.array([], kind)]
+        for part in pieces(texts):
+            ids = _word_table(definition).encode(part)
+            hashes = [pa.array([sha256(s.as_buffer()).hexdigest() for s in _join_by_id(t, ids)], pa.string()) for t in (numbers, table)]
+            out.append(pa.StructArray.from_arrays([pc.list_value_length(ids).cast(pa.int64()), *hashes], fields=list(kind)))
+        return pa.concat_arrays(out)
+
+    return digested(text)
+
+
 def read_definition(path: str | None = None) -> str:
     """A tokenizer file; without a path the 49k word vocabulary in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -125,8 +156,5 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the decoded text."""
-    encoded = encode_documents(spark.read.parquet(f"{root}/documents.parquet"), read_definition())
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return docs.select("doc_id", digests(F.col("text"), read_definition()).alias("found")).select("doc_id", "found.*")
