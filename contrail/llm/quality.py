@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text import GAP, words_of
+from contrail.llm.text import GAP, bound, words_of
 from contrail.session import reuse
 
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -37,14 +37,13 @@ def repeated_window_words(words: Column) -> Column:
             lambda acc, at: F.struct(at.alias("last"), (acc["total"] + F.least(F.lit(WINDOW), at - acc["last"])).alias("total")),
             lambda acc: acc["total"])
 
-    # A one-element array binds the sorted windows to a name, so that they are sorted once.
-    return F.get(F.transform(F.array(F.sort_array(windows)), covered), F.lit(0))
+    return bound(F.sort_array(windows), covered)
 
 
 def duplicate_lines(text: Column) -> Column:
     """How many lines with a word equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, GAP, "")) > 0)
-    return F.get(F.transform(F.array(lines), lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")), F.lit(0))
+    return bound(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
 # What the rules measure: name -> expression over the text and its words.
@@ -76,8 +75,8 @@ RULES = (
 )
 
 
-def _measured(text: str, words: str) -> Callable[[str], Column]:
-    return lambda name: MEASURES[name](F.coalesce(F.col(text), F.lit("")), F.col(words))
+def _measured(text: Column, words: Column) -> Callable[[str], Column]:
+    return lambda name: MEASURES[name](text, words)
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
@@ -90,9 +89,9 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str
     total = docs.count()
     if not total:
         return list(rules)
-    text = F.col(text_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
     sample = reuse(docs.sample(min(1.0, sample_rows / total), seed=7).select(text.alias("text"), words_of(text).alias("words")))
-    measure = _measured("text", "words")
+    measure = _measured(F.col("text"), F.col("words"))
 
     def worth(rule: Rule) -> float:
         job = sample.agg(F.count_if(rule.rejects(measure)).alias("n"))
@@ -121,12 +120,8 @@ def filter_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: s
     so their names don't matter.
     """
     ordered = order_rules(docs, rules, text_col)
-    names = docs.columns
-    hidden = "words"
-    while hidden in names:
-        hidden += "_"
-    judged = docs.withColumn(hidden, words_of(F.col(text_col)))
-    return judged.where(rejection(ordered, _measured(text_col, hidden)).isNull()).select(*names)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.where(bound(words_of(text), lambda words: rejection(ordered, _measured(text, words))).isNull())
 
 
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
