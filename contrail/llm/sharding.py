@@ -12,7 +12,7 @@ from pyspark.sql import Window as W
 from contrail.session import reuse
 
 SHARDS = 8
-ROUNDS = 6
+ROUNDS = 12
 # A group moves in pieces, so that one larger than a shard can fill several.
 PIECES = 32
 BUCKETS = 1024
@@ -38,28 +38,29 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS
 
     A round lets as many rows into a shard as it has room for under ``capacity``; the moves
     are admitted by bucket, so only a small table of sums is decided on in one place. It
-    ends when nothing moves any more.
+    closes a shard that no wanted piece fits into, and ends when nothing wants to move.
     """
     spark = cells.sparkSession
-    cells = reuse(cells)
+    cells, closed = reuse(cells), set()
     for _ in range(rounds):
         load = {r["shard"]: r["load"] for r in cells.groupBy("shard").agg(F.sum("rows").alias("load")).collect()}
         room = {k: capacity - load.get(k, 0) for k in range(shards)}
         weight = F.struct(F.sum("rows").alias("rows"), _order("group", "shard").alias("tie"))
         held = cells.groupBy("group", "shard").agg(weight.alias("weight"))
-        open_shards = [k for k in room if room[k] > 0]
+        open_shards = [k for k in room if room[k] > 0 and k not in closed]
         best = held.where(F.col("shard").isin(open_shards)).groupBy("group").agg(F.max(F.struct("weight", "shard")).alias("best"))
         wishes = (cells.join(held, ["group", "shard"]).join(best, "group").where(F.col("best.weight") > F.col("weight"))
                   .select("group", "piece", "rows", F.col("best.shard").alias("to"),
                           F.pmod(_order("group", "piece"), F.lit(BUCKETS)).alias("bucket")))
         wishes = reuse(wishes)
-        admitted = []
-        for r in sorted(wishes.groupBy("to", "bucket").agg(F.sum("rows").alias("rows")).collect()):
+        wanted, admitted = sorted(wishes.groupBy("to", "bucket").agg(F.sum("rows").alias("rows")).collect()), []
+        for r in wanted:
             if r["rows"] <= room[r["to"]]:
                 room[r["to"]] -= r["rows"]
                 admitted.append((r["to"], r["bucket"]))
-        if not admitted:
+        if not wanted:
             break
+        closed |= {r["to"] for r in wanted} - {to for to, _ in admitted}
         moves = wishes.join(spark.createDataFrame(admitted, "to int, bucket long"), ["to", "bucket"]).select("group", "piece", "to")
         cells = reuse(cells.join(moves, ["group", "piece"], "left")
                       .select("group", "piece", "rows", F.coalesce("to", "shard").alias("shard")))
