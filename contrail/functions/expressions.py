@@ -52,8 +52,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_edges(c: str | Column) -> Column:
-    """Remove leading and trailing blanks."""
-    return F.trim(_col(c))
+    """Remove white space of any kind from both ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
 
 
 def normalize_code(c: str | Column) -> Column:

@@ -88,7 +88,13 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, by: Sequence
         F.when(F.col("__a") == F.col("__b"), F.col("__b") + 0.5).otherwise(F.col("__b")).alias("__hi"),
     )
     width = (F.col("__hi") - F.col("__lo")) / bins
-    idx = F.least(F.floor((F.col(value) - F.col("__lo")) / width).cast("int") + 1, F.lit(bins))
+    near = F.greatest(F.least(F.floor((F.col(value) - F.col("__lo")) / width).cast("int") + 1, F.lit(bins)), F.lit(1))
+
+    def edge(k: Column) -> Column:
+        return F.col("__lo") + k * (F.col("__hi") - F.col("__lo")) / bins
+
+    # The quotient can round past an edge, so the value is compared with the edges that are returned.
+    idx = (near + F.when((near < bins) & (F.col(value) >= edge(near)), 1).when((near > 1) & (F.col(value) < edge(near - 1)), -1).otherwise(0))
     counts = (clean.join(ranges, range_keys, "inner").withColumn("bin", idx)
               .groupBy(*by, "bin").agg(F.count("*").alias("count")))
     groups = clean.select(*by).distinct().join(ranges, range_keys, "inner")
@@ -111,6 +117,14 @@ def quantile_edges(df: DataFrame, column: str, q: int = 5, by: Sequence[str] = B
         *by, F.array_distinct(F.transform("__e", lambda e: F.round(e, decimals))).alias("edges"))
 
 
+def quantile_bins(edges: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Every bin between the edges with its lower and upper one; a single edge is a bin of its own."""
+    last = F.greatest(F.size("edges") - 1, F.lit(1))
+    return edges.select(*by, "edges", F.explode(F.sequence(F.lit(1), last)).alias("bin")).select(
+        *by, "bin", F.element_at("edges", F.col("bin")).alias("lower"),
+        F.element_at("edges", F.least(F.col("bin") + 1, F.size("edges"))).alias("upper"))
+
+
 def assign_quantile_bins(df: DataFrame, column: str, edges: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Bin number, lower and upper edge of each non-NULL value.
 

@@ -25,9 +25,10 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
     return Sources.read(spark, root).analysis()
 
 
-def _view_for_passes(spark: SparkSession, root: str) -> DataFrame:
-    """The analysis view for a query that scans it several times (see ``reuse``)."""
-    return reuse(_view(spark, root))
+def _view_for_passes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The named columns of the analysis view (all if none is named) for a query that scans them several times."""
+    view = _view(spark, root)
+    return reuse(view.select(*BY, *columns) if columns else view)
 
 
 def _rates(df: DataFrame, *group: str) -> DataFrame:
@@ -54,7 +55,7 @@ def delay_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Percent delayed for each weekday Mon..Sun (all seven, NULL rates when empty)."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, "DayName", *TARGETS)
     rates = _rates(view, "DayName")
     out = A.complete_categories(rates, view, "DayName", X.DAY_NAMES, "day_order")
     return out.select(*BY, "DayName", "day_order", "dep_delay_pct", "arr_delay_pct")
@@ -68,7 +69,7 @@ def delay_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_rate_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Percent delayed for the five time-of-day bands, always five rows per airport-year."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, "TimeOfDay", *TARGETS)
     rates = _rates(view.where(F.col("TimeOfDay").isNotNull()), "TimeOfDay")
     labels = [b[0] for b in X.TIME_OF_DAY_BANDS]
     out = A.complete_categories(rates, view, "TimeOfDay", labels, "band_order")
@@ -82,7 +83,7 @@ def delay_rate_by_distance_group(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_rate_by_visibility(spark: SparkSession, root: str) -> DataFrame:
     """Flights and percent delayed for the four visibility bands, empty bands as 0 flights."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, "VisibilityCategory", *TARGETS)
     rates = A.delay_rate_by(view, ["VisibilityCategory"], with_count=True)
     labels = [b[0] for b in X.VISIBILITY_BANDS]
     out = A.complete_categories(rates, view, "VisibilityCategory", labels, "band_order")
@@ -91,30 +92,39 @@ def delay_rate_by_visibility(spark: SparkSession, root: str) -> DataFrame:
                       "dep_delay_pct", "arr_delay_pct")
 
 
+TRAFFIC = "ASPM_Total_Scheduled_Traffic"
+
+
 def _traffic_binned(view: DataFrame) -> DataFrame:
-    edges = A.quantile_edges(view, "ASPM_Total_Scheduled_Traffic", q=5)
-    return A.assign_quantile_bins(view, "ASPM_Total_Scheduled_Traffic", edges)
+    edges = A.quantile_edges(view, TRAFFIC, q=5)
+    return A.assign_quantile_bins(view, TRAFFIC, edges)
 
 
 def traffic_quantile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Five quantile bins of scheduled traffic at departure with their edges and sizes."""
-    binned = _traffic_binned(_view_for_passes(spark, root))
-    return binned.groupBy(*BY, "bin", "lower", "upper").agg(F.count("*").alias("flights"))
+    view = _view_for_passes(spark, root, TRAFFIC)
+    edges = A.quantile_edges(view, TRAFFIC, q=5)
+    counts = A.assign_quantile_bins(view, TRAFFIC, edges).groupBy(*BY, "bin").agg(F.count("*").alias("flights"))
+    return A.quantile_bins(edges).join(counts, [*BY, "bin"], "left").select(
+        *BY, "bin", "lower", "upper", F.coalesce("flights", F.lit(0)).cast("long").alias("flights"))
 
 
 def delay_rate_by_traffic_group(spark: SparkSession, root: str) -> DataFrame:
     """Flights and percent delayed per scheduled-traffic quantile bin."""
-    binned = _traffic_binned(_view_for_passes(spark, root))
+    binned = _traffic_binned(_view_for_passes(spark, root, TRAFFIC, *TARGETS))
     return binned.groupBy(*BY, "bin", "lower", "upper").agg(F.count("*").alias("flights"), *A.delay_pcts())
 
 
 def weather_traffic_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """Departure delay percent by adverse weather and traffic bin (long form of the pivot)."""
-    binned = _traffic_binned(_view_for_passes(spark, root))
+    """Departure delay percent by adverse weather and traffic bin (long form of the pivot);
+    a cell without departures is null."""
+    binned = _traffic_binned(_view_for_passes(spark, root, TRAFFIC, "AdverseWeather", "DepDel15"))
     weather = F.when(F.col("AdverseWeather") == 1, F.lit("Adverse weather")).when(
         F.col("AdverseWeather") == 0, F.lit("No adverse weather"))
-    return (binned.withColumn("weather", weather).where(F.col("weather").isNotNull())
-            .groupBy(*BY, "weather", "bin").agg((F.avg(F.col("DepDel15").cast("double")) * 100).alias("dep_delay_pct")))
+    cells = reuse(binned.groupBy(*BY, weather.alias("weather"), "bin").agg((F.avg(F.col("DepDel15").cast("double")) * 100).alias("dep_delay_pct")))
+    grid = (cells.where(F.col("weather").isNotNull()).select(*BY, "weather").distinct()
+            .join(cells.select(*BY, "bin").distinct(), list(BY)))
+    return grid.join(cells, [*BY, "weather", "bin"], "left").select(*BY, "weather", "bin", "dep_delay_pct")
 
 
 def _busiest(spark: SparkSession, root: str, column: str, k: int = 15) -> DataFrame:
@@ -138,14 +148,14 @@ def busiest_destination_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def top_airline_departures(spark: SparkSession, root: str) -> DataFrame:
     """Departures of the 15 busiest reporting airlines of their airport-year (a semi-join)."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, "source_seq", "Reporting_Airline")
     top = A.top_k_by_count(view, "Reporting_Airline", 15).select(*BY, "Reporting_Airline")
     return view.join(top, [*BY, "Reporting_Airline"], "left_semi").select("source_seq", *BY, "Reporting_Airline")
 
 
 def target_balance(spark: SparkSession, root: str) -> DataFrame:
     """Count and percent of all rows per target and status (on time, delayed, missing)."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, *TARGETS)
     long = view.select(*BY, F.col("DepDel15").cast("double").alias("DepDel15"),
                        F.col("ArrDel15").cast("double").alias("ArrDel15")).unpivot(list(BY), list(TARGETS), "target", "v")
     status = (F.when(F.col("v").isNull(), F.lit("Missing")).when(F.col("v") == 0, F.lit("On time"))
@@ -184,7 +194,7 @@ def weather_condition_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def outcome_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Departure by arrival outcome as percent of rows with both labels, all four cells."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, "DepDel15_Label", "ArrDel15_Label")
     both = view.where(F.col("DepDel15_Label").isNotNull() & F.col("ArrDel15_Label").isNotNull())
     cells = both.groupBy(*BY, "DepDel15_Label", "ArrDel15_Label").agg(F.count("*").alias("__n"))
     totals = both.groupBy(*BY).agg(F.count("*").alias("__total"))
@@ -255,11 +265,9 @@ def airport_year_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_year_pivot(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
-    """Airport by year matrix of departure delay percent; fails if an airport-year repeats."""
-    summary = airport_year_summary_of(_view_for_passes(spark, root)).select(*BY, "dep_delay_pct")
-    guarded = summary.groupBy(*BY).agg(F.count("*").alias("__n"), F.first("dep_delay_pct").alias("dep_delay_pct")).where(
-        F.when(F.col("__n") > 1, F.raise_error(F.lit("airport-year repeats in the summary"))).otherwise(F.lit(True)))
-    pivot = guarded.groupBy("airport").pivot("dataset_year", list(years)).agg(F.first("dep_delay_pct"))
+    """Airport by year matrix of departure delay percent."""
+    rates = _rates(_view(spark, root))
+    pivot = rates.groupBy("airport").pivot("dataset_year", list(years)).agg(F.first("dep_delay_pct"))
     return pivot.select("airport", *[F.col(str(y)).cast("double").alias(f"year_{y}") for y in years])
 
 
@@ -268,7 +276,7 @@ AGE_COLUMNS = ("ASPM_AGE_MINUTES", "NOAA_AGE_MINUTES")
 
 def source_age_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of airport-report and weather-report ages, with negative-age counts."""
-    long = A.melt(_view_for_passes(spark, root), BY, AGE_COLUMNS, "age_column", "age")
+    long = A.melt(_view_for_passes(spark, root, *AGE_COLUMNS), BY, AGE_COLUMNS, "age_column", "age")
     stats = A.describe_numeric(long, [*BY, "age_column"], "age", [0.01, 0.05, 0.5, 0.95, 0.99],
                                ["p1", "p5", "p50", "p95", "p99"])
     neg = long.groupBy(*BY, "age_column").agg(F.count_if(F.col("age") < 0).alias("negative_rows"))
@@ -277,20 +285,20 @@ def source_age_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def trimmed_delay_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Departures with 0 <= delay minutes <= the airport-year's 0.99 quantile (tail dropped)."""
-    kept = A.trim_upper_tail(_view_for_passes(spark, root), "DepDelayMinutes", 0.99, lower=0.0)
+    kept = A.trim_upper_tail(_view_for_passes(spark, root, "source_seq", "DepDelayMinutes"), "DepDelayMinutes", 0.99, lower=0.0)
     return kept.select("source_seq", *BY, "DepDelayMinutes", "upper_bound")
 
 
 def delay_minutes_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Sixty equal-width bins of delay minutes between 0 and the 0.99 quantile."""
-    kept = A.trim_upper_tail(_view_for_passes(spark, root), "DepDelayMinutes", 0.99, lower=0.0).select(*BY, "DepDelayMinutes")
+    kept = A.trim_upper_tail(_view_for_passes(spark, root, "DepDelayMinutes"), "DepDelayMinutes", 0.99, lower=0.0).select(*BY, "DepDelayMinutes")
     hist = A.equal_width_histogram(kept, "DepDelayMinutes", 60, list(BY))
     return hist.withColumnRenamed("count", "flights")
 
 
 def source_age_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Shared 60-bin histogram of both ages (pool trimmed at 0.995), density per source."""
-    view = _view_for_passes(spark, root)
+    view = _view_for_passes(spark, root, *AGE_COLUMNS)
     pool = view.select(*BY, F.lit("ASPM").alias("source"), F.col("ASPM_AGE_MINUTES").alias("age")).unionByName(
         view.select(*BY, F.lit("NOAA").alias("source"), F.col("NOAA_AGE_MINUTES").alias("age"))).where(
         F.col("age").isNotNull())
@@ -320,7 +328,7 @@ WEATHER_HISTOGRAM_MEASURES = ("HourlyDryBulbTemperature", "HourlyDewPointTempera
 
 def weather_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Fifty-bin histograms of six weather measures and traffic, each trimmed at its 0.995 quantile."""
-    long = A.melt(_view_for_passes(spark, root), BY, WEATHER_HISTOGRAM_MEASURES, "measure", "value").where(F.col("value").isNotNull())
+    long = A.melt(_view_for_passes(spark, root, *WEATHER_HISTOGRAM_MEASURES), BY, WEATHER_HISTOGRAM_MEASURES, "measure", "value").where(F.col("value").isNotNull())
     kept = A.trim_upper_tail(long, "value", 0.995, by=[*BY, "measure"])
     return A.equal_width_histogram(kept, "value", 50, [*BY, "measure"])
 
@@ -331,7 +339,7 @@ BOX_MEASURES = ("ASPM_Average_Taxi_Out_Time", "ASPM_Average_Taxi_Out_Delay", "AS
 
 def airport_delay_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles and whiskers of the four previous-hour airport delay measures by departure outcome."""
-    long = A.melt(_view_for_passes(spark, root), [*BY, "DepDel15_Label"], BOX_MEASURES, "measure", "value").where(
+    long = A.melt(_view_for_passes(spark, root, "DepDel15_Label", *BOX_MEASURES), [*BY, "DepDel15_Label"], BOX_MEASURES, "measure", "value").where(
         F.col("value").isNotNull())
     kept = A.trim_upper_tail(long, "value", 0.99, by=[*BY, "measure"]).where(F.col("DepDel15_Label").isNotNull())
     stats = A.box_stats(kept, [*BY, "measure", "DepDel15_Label"], "value")
@@ -347,13 +355,13 @@ CORRELATION_COLUMNS = ("DepDel15", "ArrDel15", "ASPM_Total_Scheduled_Traffic", "
 
 def weather_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson correlations among 16 columns, all 256 ordered pairs."""
-    return A.pairwise_correlation(_view_for_passes(spark, root), CORRELATION_COLUMNS)
+    return A.pairwise_correlation(_view_for_passes(spark, root, *CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def daily_flight_volume(spark: SparkSession, root: str) -> DataFrame:
     """Departures per day from the first to the last day, empty days as 0, with a trailing
     seven-day mean."""
-    daily = daily_counts(_view_for_passes(spark, root), "DATE", BY)
+    daily = daily_counts(_view_for_passes(spark, root, "DATE"), "DATE", BY)
     out = rolling_mean(daily, "flights", 7, ["day"], BY, "seven_day_average")
     return out.select(*BY, "day", "flights", "seven_day_average")
 

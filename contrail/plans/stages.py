@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.expressions import normalize_code
 from contrail.plans import audits
 from contrail.plans.merge import Sources, analysis_view, merge_departures
 from contrail.plans.preparation import (clean_airport_hours as clean_hour_rows, clean_flights as clean_flight_rows, clean_weather as
@@ -88,14 +89,18 @@ def build_stages(spark: SparkSession, root: str, out: str, format: str = "parque
     src = Sources.read(spark, root)
     base = out.rstrip("/")
     paths: dict[str, str] = {}
+    scope = src.study_runs.select(normalize_code("airport").alias("airport"), "dataset_year").distinct()
 
     def sink(name: str, df: DataFrame, by=BY) -> DataFrame:
-        """Write one output; Parquet outputs are read back so later stages start from the
-        written table instead of recomputing the lineage."""
+        """Write one output; the airport-years of this run are read back from Parquet outputs,
+        so later stages neither recompute the lineage nor touch what earlier runs wrote."""
         path = f"{base}/{name}"
         write_stage(df, path, format=format, by=by)
         paths[name] = path
-        return spark.read.schema(df.schema).parquet(path) if format == "parquet" else df
+        if format != "parquet":
+            return df
+        written = spark.read.schema(df.schema).parquet(path)
+        return written.join(scope, list(BY), "left_semi") if by else written
 
     extract = sink("flights_extract", extract_rows(src.flight_records, src.study_runs))
     sink("reports/extract_rows", extract_row_counts(extract))

@@ -7,37 +7,20 @@ row, JVM-side, and the work grows linearly with the number of pages without a sh
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.expressions import normalize_code
+from contrail.functions.expressions import normalize_code, strip_edges
 from contrail.schemas import REPORT_HEADINGS, REPORT_INT_COLUMNS
 
 TABLE_PATTERN = r"(?is)<table\b.*?</table>"
 ROW_PATTERN = r"(?is)<tr\b.*?</tr>"
 CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
-THEAD_PATTERN = r"(?is)<thead\b.*?</thead>"
 
 # Phrases that mark an error page, checked in this order on lower-cased text with runs of
 # white space collapsed to one space.
 ERROR_PHRASES = ("session expired", "invalid query", "no records found")
 
-# Keyword weights used to rank candidate tables, and the bonuses for size.
-TABLE_KEYWORD_WEIGHTS = {
-    "hour": 8,
-    "hr_local": 8,
-    "scheduled departures": 6,
-    "scheduled arrivals": 6,
-    "taxi out": 5,
-    "taxi in": 5,
-    "gate departure": 5,
-    "airport departure": 5,
-    "gate arrival": 5,
-    "delay": 3,
-    "on-time": 3,
-}
-MIN_ROWS_BONUS, MIN_COLUMNS_BONUS, SIZE_BONUS, EMPTY_PENALTY = 10, 4, 4, -100
-
 
 def report_column_name(heading: str) -> str:
     """Output column of a report heading: spaces to underscores, '% On-Time' to 'Pct_OnTime'."""
@@ -60,7 +43,7 @@ def _rows_of(table: Column) -> Column:
 def parse_tables(pages: DataFrame) -> DataFrame:
     """Add ``tables``: per table, its rows as arrays of cell texts (``array<array<array<string>>>``)."""
     tables = F.regexp_extract_all(F.coalesce(F.col("html"), F.lit("")), F.lit(TABLE_PATTERN), 0)
-    return pages.withColumn("tables", F.transform(tables, _rows_of)).withColumn("table_html", tables)
+    return pages.withColumn("tables", F.transform(tables, _rows_of))
 
 
 def _heading_row_index(rows: Column) -> Column:
@@ -79,7 +62,7 @@ def page_error(pages: DataFrame) -> Column:
     text = page_text(F.col("html"))
     has_table = F.exists("tables", lambda t: _heading_row_index(t) > 0)
     expr = F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-    expr = expr.when(F.col("html").isNull() | (F.trim(F.col("html")) == ""), F.lit("empty page"))
+    expr = expr.when(F.col("html").isNull() | (strip_edges("html") == ""), F.lit("empty page"))
     for phrase in ERROR_PHRASES:
         expr = expr.when(text.contains(phrase), F.lit(phrase))
     return expr.when(~has_table, F.lit("no report table"))
@@ -131,41 +114,24 @@ def failure_ledger(classified: DataFrame) -> DataFrame:
 
 
 def table_scores(pages: DataFrame) -> DataFrame:
-    """Every table of every page scored as a report candidate, with the extractor's ranking.
+    """Every table of every page with the number of report headings that its best row holds.
 
-    The score adds keyword weights found in the header and first five body rows, a bonus
-    for at least ten rows and one for at least four columns, and a large penalty for an
-    empty table. The best score per page wins, the first table on a tie; a page whose best
-    score is below 5 has no report table by this rule.
+    All rows are looked at. The table with most headings ranks first, the earlier one on a
+    tie, and is selected if it has all of them, so the selected table is the one that
+    ``report_rows`` reads.
     """
-    parsed = parse_tables(pages).select("page_id", normalize_code("airport").alias("airport"), "report_date",
-                                        F.posexplode(F.arrays_zip("tables", "table_html")).alias("__i", "__t"))
-    thead = F.regexp_extract(F.col("__t.table_html"), THEAD_PATTERN, 0)
-    staged = parsed.select("page_id", "airport", "report_date", (F.col("__i") + 1).alias("table_index"),
-                           _rows_of(thead).alias("__head"), F.col("__t.tables").alias("__all"))
-    header = F.when(F.size("__head") > 0, F.element_at("__head", -1))
-    body = F.slice("__all", F.size("__head") + 1, F.greatest(F.size("__all") - F.size("__head"), F.lit(0)))
-    scored = staged.select(
-        "page_id", "airport", "report_date", "table_index",
-        F.coalesce(header, F.array().cast("array<string>")).alias("__header"), body.alias("__body"))
-    widest = F.aggregate("__body", F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
-    scored = scored.withColumns({
-        "body_rows": F.size("__body"),
-        "columns": F.when(F.size("__header") > 0, F.size("__header")).otherwise(widest),
-    })
-    text = F.lower(F.concat_ws(" ", F.array_join("__header", " "),
-                               F.array_join(F.transform(F.slice("__body", 1, 5), lambda r: F.array_join(r, " ")), " ")))
-    score = F.lit(0)
-    for term, weight in TABLE_KEYWORD_WEIGHTS.items():
-        score = score + F.when(text.contains(term), F.lit(weight)).otherwise(F.lit(0))
-    score = (score + F.when(F.col("body_rows") >= MIN_ROWS_BONUS, F.lit(SIZE_BONUS)).otherwise(F.lit(0))
-             + F.when(F.col("columns") >= MIN_COLUMNS_BONUS, F.lit(SIZE_BONUS)).otherwise(F.lit(0)))
-    score = F.when(F.col("body_rows") == 0, F.lit(EMPTY_PENALTY)).otherwise(score)
-    from pyspark.sql import Window
-    w = Window.partitionBy("page_id").orderBy(F.col("score").desc(), F.col("table_index").asc())
-    ranked = scored.withColumn("score", score.cast("int")).withColumn("rank", F.row_number().over(w))
-    return ranked.select("page_id", "airport", "report_date", "table_index", "body_rows", "columns", "score", "rank",
-                         ((F.col("rank") == 1) & (F.col("score") >= 5)).alias("selected"))
+    headings = F.array(*map(F.lit, REPORT_HEADINGS))
+    tables = parse_tables(pages).select("page_id", normalize_code("airport").alias("airport"), "report_date",
+                                        F.posexplode("tables").alias("__i", "__rows"))
+    held = F.transform("__rows", lambda r: F.size(F.array_intersect(headings, r)))
+    scored = tables.withColumn("__held", held).withColumn("score", F.coalesce(F.array_max("__held"), F.lit(0)))
+    best_first = Window.partitionBy("page_id").orderBy(F.col("score").desc(), "__i")
+    heading_row = F.when(F.col("score") > 0, F.array_position("__held", F.col("score"))).otherwise(0)
+    return scored.withColumn("rank", F.row_number().over(best_first)).select(
+        "page_id", "airport", "report_date", (F.col("__i") + 1).alias("table_index"),
+        (F.size("__rows") - heading_row).cast("int").alias("body_rows"),
+        F.coalesce(F.array_max(F.transform("__rows", F.size)), F.lit(0)).alias("columns"), "score", "rank",
+        ((F.col("rank") == 1) & (F.col("score") == len(REPORT_HEADINGS))).alias("selected"))
 
 
 def report_calendar(airport_years: DataFrame) -> DataFrame:

@@ -36,7 +36,11 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, columns: Sequ
     out = []
     for f in fields:
         if f.name in present:
-            out.append(na_to_null(f.name).try_cast(f.dataType).alias(f.name))
+            text = na_to_null(f.name)
+            if isinstance(f.dataType, T.IntegralType):  # files write whole numbers as 1435.0 too
+                number = text.try_cast("double")
+                text = F.coalesce(text.try_cast(f.dataType), F.when(number == F.floor(number), number).try_cast(f.dataType))
+            out.append(text.try_cast(f.dataType).alias(f.name))
         else:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*out)

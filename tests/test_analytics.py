@@ -115,3 +115,19 @@ def test_relational_helpers(spark):
     assert len(rate) == 1 and rate[0]["Flights"] == 15
     pivot = Rel.interaction_pivot(flights, "c", "t", [0.0, 1.0], "t").orderBy("c").collect()
     assert pivot[0]["0.0"] == 0.0 and pivot[0]["1.0"] == 100.0
+
+
+def test_values_on_an_edge_open_the_next_bin(spark):
+    df = spark.createDataFrame([("A", 2023, float(v)) for v in range(15)], "airport string, dataset_year int, v double")
+    rows = A.equal_width_histogram(df, "v", 50, ["airport", "dataset_year"]).collect()
+    for r in rows:
+        inside = [v for v in range(15) if r["lower"] <= v < r["upper"] or v == 14 and r["bin"] == 50]
+        assert r["count"] == len(inside)
+
+
+def test_bins_without_values_are_listed(spark):
+    df = spark.createDataFrame([("A", 2023, v) for v in (0.0, 0.0, 10.0, 10.0)] + [("B", 2023, 5.0)], "airport string, dataset_year int, v double")
+    bins = {(r["airport"], r["bin"]): (r["lower"], r["upper"]) for r in A.quantile_bins(A.quantile_edges(df, "v")).collect()}
+    edges = {r["airport"]: r["edges"] for r in A.quantile_edges(df, "v").collect()}
+    assert {k: v for k, v in bins.items() if k[0] == "A"} == {("A", i + 1): e for i, e in enumerate(zip(edges["A"], edges["A"][1:]))}
+    assert bins["B", 1] == (5.0, 5.0)

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from contrail.schemas import REPORT_HEADINGS
 from contrail.sources import report_pages as R
@@ -56,8 +57,17 @@ def test_table_scores_rank_the_report_table_first(spark):
     rows = [hour_row(h) for h in range(12)]
     df = pages(spark, [("A", 200, report_page(rows, nav=True))])
     scores = {r["table_index"]: r for r in R.table_scores(df).collect()}
-    assert scores[2]["selected"] and scores[2]["rank"] == 1 and scores[2]["score"] == 59
-    assert not scores[1]["selected"] and scores[1]["score"] < 5
+    assert scores[2]["selected"] and scores[2]["rank"] == 1 and scores[2]["score"] == 16
+    assert not scores[1]["selected"] and scores[1]["score"] < 16
+
+
+def test_headings_below_other_rows_are_found(spark):
+    notes = "".join(f"<tr><td>note {i}</td></tr>" for i in range(9))
+    html = report_page([hour_row(h) for h in range(3)]).replace("<table", "<TABLE", 1)
+    html = re.sub(r"(<TABLE[^>]*>)", lambda m: m[1] + notes, html, count=1)
+    df = pages(spark, [("A", 200, html)])
+    assert [r["selected"] for r in R.table_scores(df).collect()].count(True) == 1
+    assert R.report_rows(R.classify_pages(df)).count() == 3
 
 
 def test_calendar_covers_each_day_of_the_year(spark):
