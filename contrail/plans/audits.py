@@ -158,6 +158,20 @@ def range_check(spark: SparkSession, root: str) -> DataFrame:
         *BY, "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
 
 
+def weather_range_violations(weather: DataFrame) -> DataFrame:
+    """Cleaned weather values outside their plausible range per airport-year and rule, zero counts
+    included; a missing humidity counts as outside, other missing values don't."""
+    negative = {f"{c} < 0": F.col(c) < 0 for c in ("HourlyPrecipitation", "HourlyVisibility", "HourlyWindSpeed")}
+    humid = ~F.coalesce(F.col("HourlyRelativeHumidity").between(0, 100), F.lit(False))
+    rules = {**negative, "HourlyRelativeHumidity not 0-100": humid}
+    return Q.long_counts(weather, {rule: {"violations": F.count_if(broken)} for rule, broken in rules.items()}, "rule")
+
+
+def weather_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-range values of the cleaned weather of every airport-year."""
+    return weather_range_violations(_src(spark, root).cleaned_weather())
+
+
 def code_check(spark: SparkSession, root: str) -> DataFrame:
     """Airport and airline codes of processed flights and the codes of processed airport hours."""
     src = _src(spark, root)

@@ -89,3 +89,14 @@ def test_previous_hour_match_and_no_fallback_to_earlier_hours(spark):
     assert out[2]["NOAA_DATE"] == at(3) and out[2]["NOAA_AGE_MINUTES"] == 10.0
     assert out[2]["HourlyDryBulbTemperature"] == 43.0
     assert out[0]["NOAA_DATE"] is None
+
+
+def test_weather_range_violations_count_missing_humidity(spark):
+    from contrail.plans.audits import weather_range_violations
+
+    rows = [("A", 2023, -0.1, 10.0, None, 100.0), ("A", 2023, None, -1.0, 3.0, 101.0), ("A", 2023, 0.0, None, 0.0, None), ("B", 2023, 0.0, 1.0, 2.0, 0.0)]
+    weather = spark.createDataFrame(rows, "airport string, dataset_year int, HourlyPrecipitation double, HourlyVisibility double, "
+                                          "HourlyWindSpeed double, HourlyRelativeHumidity double")
+    found = {(r["airport"], r["rule"]): r["violations"] for r in weather_range_violations(weather).collect()}
+    rules = ["HourlyPrecipitation < 0", "HourlyVisibility < 0", "HourlyWindSpeed < 0", "HourlyRelativeHumidity not 0-100"]
+    assert found == {**dict(zip([("A", r) for r in rules], (1, 1, 0, 2))), **{("B", r): 0 for r in rules}}
