@@ -5,7 +5,8 @@ All are partial-then-final aggregates keyed by ``by``. Exact quantiles use Spark
 ``percentile`` aggregate, which interpolates linearly at ``h = (n - 1) * p`` and keeps one
 count per distinct value (its partial buffers merge across tasks, so a hot group is
 combined map-side rather than gathered). Scalars derived per group (edges, bounds) are
-joined back on the group key.
+written first, so the planner knows their size: joined back on the group key, they are
+sent to the rows, and the rows of a hot group stay where they are.
 """
 
 from __future__ import annotations
@@ -16,11 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.schemas import BY, TARGETS
-
-
-def pct_of_mean(c: str) -> Column:
-    """100 times the mean over non-NULL values; NULL when none."""
-    return (F.avg(F.col(c).cast("double")) * 100).alias(f"{c}_pct")
+from contrail.session import reuse
 
 
 def delay_pcts(targets: Sequence[str] = TARGETS) -> list[Column]:
@@ -64,7 +61,7 @@ def trim_upper_tail(df: DataFrame, column: str, q: float, lower: float | None =
                     bound_name: str = "upper_bound") -> DataFrame:
     """Rows whose value lies at or below the group's exact ``q`` quantile (and at or above
     ``lower``); NULLs and the upper tail are dropped, not capped."""
-    bound = exact_quantiles(df, column, [q], by).withColumnRenamed("q0", bound_name)
+    bound = reuse(exact_quantiles(df, column, [q], by).withColumnRenamed("q0", bound_name))
     kept = df.join(bound, list(by), "inner").where(F.col(column) <= F.col(bound_name))
     if lower is not None:
         kept = kept.where(F.col(column) >= F.lit(lower))
@@ -87,6 +84,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, by: Sequence
         F.when(F.col("__a") == F.col("__b"), F.col("__a") - 0.5).otherwise(F.col("__a")).alias("__lo"),
         F.when(F.col("__a") == F.col("__b"), F.col("__b") + 0.5).otherwise(F.col("__b")).alias("__hi"),
     )
+    ranges = reuse(ranges)
     width = (F.col("__hi") - F.col("__lo")) / bins
     near = F.greatest(F.least(F.floor((F.col(value) - F.col("__lo")) / width).cast("int") + 1, F.lit(bins)), F.lit(1))
 
@@ -177,7 +175,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str
     task ships one small buffer per pair and group whatever the group's size. The result is
     NULL when fewer than two rows or either side is constant there.
     """
-    means = df.groupBy(*by).agg(*[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(columns)])
+    means = reuse(df.groupBy(*by).agg(*[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(columns)]))
     centred = df.select(*by, *[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(columns)]).join(
         means, list(by), "inner").select(*by, *[(F.col(f"__c{i}") - F.col(f"__m{i}")).alias(f"__v{i}")
                                               for i in range(len(columns))])
@@ -221,7 +219,7 @@ def box_stats(long_df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     v = F.col(value).cast("double")
     q = long_df.where(v.isNotNull()).groupBy(*keys).agg(
         F.count(v).alias("n"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select(*keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+    q = reuse(q).select(*keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     joined = long_df.where(v.isNotNull()).join(q.select(*keys, "q1", "q3"), list(keys), "inner")
     iqr = F.col("q3") - F.col("q1")
     whiskers = joined.groupBy(*keys).agg(

@@ -84,40 +84,25 @@ def interpolate_linear(df: DataFrame, columns: Sequence[str], order: Sequence[st
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str],
-                 bucket_width: int = 1 << 20) -> DataFrame:
-    """Carry the last known value forward; uses no later observation (leak-free alternative).
+                 bucket: Column | None = None, bucket_width: int = 1 << 20) -> DataFrame:
+    """Carry the last known value forward in ``order``; no later observation is used.
 
-    Like ``interpolate_linear`` the series is cut into ranges of the single ``order``
-    column: a running frame per range, and the last known value of earlier ranges from a
-    small per-range table.
+    Like ``interpolate_linear`` the series is cut into ranges, so no window holds a whole
+    one: a running frame per range, and the last known value of earlier ranges from a small
+    per-range table. ``bucket`` names the range of a row and must rise with ``order``; by
+    default it is a range of ``bucket_width`` of the first order column, which is then a number.
     """
-    (order_col,) = order
-    bucket = "__bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    last_in = keyed.groupBy(*by, bucket).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col)))
-                                              .alias(f"__last_{c}") for c in columns])
-    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_in.select(*by, bucket, *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}")
-                                            for c in columns])
-    w = Window.partitionBy(*by, bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket_col, at = "__bucket", F.struct(*order)
+    keyed = df.withColumn(bucket_col, F.floor(F.col(order[0]) / F.lit(bucket_width)) if bucket is None else bucket)
+    last_in = keyed.groupBy(*by, bucket_col).agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), at)).alias(f"__last_{c}") for c in columns])
+    before = Window.partitionBy(*by).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_in.select(*by, bucket_col, *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}")
+                                                for c in columns])
+    w = Window.partitionBy(*by, bucket_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = keyed.withColumns({f"__own_{c}": F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
-    filled = filled.join(carried, [*by, bucket], "inner")
+    filled = filled.join(carried, [*by, bucket_col], "inner")
     filled = filled.withColumns({c: F.coalesce(F.col(f"__own_{c}"), F.col(f"__carry_{c}")) for c in columns})
-    return filled.drop(bucket, *[f"__own_{c}" for c in columns], *[f"__carry_{c}" for c in columns])
-
-
-def join_previous_hour(flights: DataFrame, hours: DataFrame, flight_ts: str, lookup_col: str,
-                       flight_keys: Sequence[str], hour_keys: Sequence[str], hour_ts: str) -> DataFrame:
-    """Left equi-join of each flight to the airport-hour row of ``lookup_col``.
-
-    ``hours`` must be unique on its keys (checked in the plan by the caller); a missing
-    hour gives NULLs, with no fallback to an earlier hour. The hours side is small per key
-    and the planner broadcasts it when its measured size allows, else sort-merges on the
-    airport-hour key, which holds no hot value.
-    """
-    cond = [flights[f] == hours[h] for f, h in zip(flight_keys, hour_keys)]
-    cond.append(flights[lookup_col] == hours[hour_ts])
-    return flights.join(hours, cond, "left")
+    return filled.drop(bucket_col, *[f"__own_{c}" for c in columns], *[f"__carry_{c}" for c in columns])
 
 
 def join_asof_backward(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, by: Sequence[str],
@@ -244,6 +229,6 @@ def with_day(ts: str) -> Column:
 
 
 __all__ = [
-    "interpolate_linear", "forward_fill", "join_previous_hour", "join_asof_backward", "missing_hours",
+    "interpolate_linear", "forward_fill", "join_asof_backward", "missing_hours",
     "daily_counts", "rolling_mean", "consecutive_gaps", "order_violations", "midnight",
 ]

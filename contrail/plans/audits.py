@@ -433,3 +433,12 @@ def row_order_check(spark: SparkSession, root: str) -> DataFrame:
              weather.withColumn("source", F.lit("weather"))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("source", *BY, "in_order", "out_of_order_rows")
+
+
+# What a refresh of the stages runs for each source.
+FLIGHT_AUDITS = (flight_schema_check, missing_value_profile, flight_duplicate_check, repeated_flight_keys,
+                 calendar_check, clock_check, delay_label_check, flight_date_check)
+HOUR_AUDITS = (hour_convention_check, hourly_coverage, missing_airport_hours)
+WEATHER_AUDITS = (numeric_text_check, weather_date_check, weather_schema_check, weather_binary_check,
+                  engineered_weather_check, weather_range_check)
+SHARED_AUDITS = (range_check, code_check, source_duplicate_check, source_missing_profile)

@@ -17,7 +17,7 @@ from contrail.operators import analytics as A
 from contrail.operators.relational import reproducible_sample
 from contrail.operators.timeseries import daily_counts, rolling_mean
 from contrail.plans.merge import Sources
-from contrail.schemas import BY, TARGETS
+from contrail.schemas import AIRPORT_HOUR_MEASURES, BY, TARGETS
 from contrail.session import reuse
 
 
@@ -96,14 +96,14 @@ TRAFFIC = "ASPM_Total_Scheduled_Traffic"
 
 
 def _traffic_binned(view: DataFrame) -> DataFrame:
-    edges = A.quantile_edges(view, TRAFFIC, q=5)
+    edges = reuse(A.quantile_edges(view, TRAFFIC, q=5))
     return A.assign_quantile_bins(view, TRAFFIC, edges)
 
 
 def traffic_quantile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Five quantile bins of scheduled traffic at departure with their edges and sizes."""
     view = _view_for_passes(spark, root, TRAFFIC)
-    edges = A.quantile_edges(view, TRAFFIC, q=5)
+    edges = reuse(A.quantile_edges(view, TRAFFIC, q=5))
     counts = A.assign_quantile_bins(view, TRAFFIC, edges).groupBy(*BY, "bin").agg(F.count("*").alias("flights"))
     return A.quantile_bins(edges).join(counts, [*BY, "bin"], "left").select(
         *BY, "bin", "lower", "upper", F.coalesce("flights", F.lit(0)).cast("long").alias("flights"))
@@ -346,6 +346,25 @@ def airport_delay_box_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats.select(*BY, "measure", "DepDel15_Label", "n", "q1", "median", "q3", "whisker_low", "whisker_high")
 
 
+AIRPORT_YEAR_BOX_MEASURES = ("ASPM_Total_Scheduled_Traffic", "HourlyVisibility", *AGE_COLUMNS)
+
+
+def airport_year_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and whiskers of traffic, visibility and report ages, to compare airport-years."""
+    long = A.melt(_view_for_passes(spark, root, *AIRPORT_YEAR_BOX_MEASURES), BY, AIRPORT_YEAR_BOX_MEASURES, "measure", "value")
+    return A.box_stats(long, [*BY, "measure"], "value").select(
+        *BY, "measure", "n", "q1", "median", "q3", "whisker_low", "whisker_high")
+
+
+def airport_hours_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of the reported airport measures, and of the scheduled traffic that departures met."""
+    src = Sources.read(spark, root)
+    reported = A.melt(src.processed_hours(), BY, ("Hour", *AIRPORT_HOUR_MEASURES), "measure", "value")
+    met = A.melt(src.analysis(), BY, (TRAFFIC,), "measure", "value")
+    return A.describe_numeric(reported.unionByName(met), [*BY, "measure"], "value", [0.1, 0.25, 0.5, 0.75, 0.9, 0.99],
+                              ["p10", "p25", "p50", "p75", "p90", "p99"])
+
+
 CORRELATION_COLUMNS = ("DepDel15", "ArrDel15", "ASPM_Total_Scheduled_Traffic", "ASPM_Average_Taxi_Out_Time",
                        "ASPM_Average_Taxi_Out_Delay", "ASPM_Average_Airborne_Delay", "HourlyDryBulbTemperature",
                        "HourlyDewPointTemperature", "HourlyRelativeHumidity", "HourlyVisibility",

@@ -36,8 +36,9 @@ class Sources:
         self.root = root
 
     @classmethod
-    def read(cls, spark, root: str) -> "Sources":
-        return cls(spark, root)
+    def read(cls, spark, root: str | Sources) -> Sources:
+        """The sources of a folder; sources given in its place are used as they are."""
+        return root if isinstance(root, Sources) else cls(spark, root)
 
     @cached_property
     def flight_records(self) -> DataFrame:
@@ -84,6 +85,9 @@ class Sources:
     def cleaned_weather(self) -> DataFrame:
         return clean_weather(self.processed_weather())
 
+    def forward_filled_weather(self) -> DataFrame:
+        return clean_weather(self.processed_weather(), fill="forward")
+
     def merged(self) -> DataFrame:
         return merge_departures(self.cleaned_flights(), self.cleaned_hours(), self.cleaned_weather())
 
@@ -91,6 +95,19 @@ class Sources:
         return analysis_view(self.merged())
 
 
+class StoredSources(Sources):
+    """Sources whose stages were written before, so that reports on them compute nothing again.
+
+    ``stages`` holds the rows of extract, processed_flights, cleaned_flights,
+    processed_hours, cleaned_hours, processed_weather and cleaned_weather, as far as needed.
+    """
+
+    def __init__(self, spark, root: str, stages: dict[str, DataFrame]):
+        super().__init__(spark, root)
+        for name, rows in stages.items():
+            setattr(self, name, lambda rows=rows: rows)
+
+
 def select_departures(flights: DataFrame) -> DataFrame:
     """Flights leaving the airport of their extract."""
     return flights.where(F.col("Origin") == F.col("airport"))

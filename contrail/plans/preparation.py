@@ -174,13 +174,14 @@ def clean_weather(processed: DataFrame, order: str = "source_seq", fill: str = "
     wind-direction components are filled linearly by row position (``order``) within each
     airport-year; finally the components are rescaled to the filled speed.
 
-    ``fill='linear'`` uses the next known observation too, as the analysis expects;
-    ``fill='forward'`` carries the last known value only, which never looks ahead.
+    ``fill='linear'`` uses the next known observation too, as the analysis expects.
+    ``fill='forward'`` carries the last known value in order of ``DATE``, which never looks
+    ahead; a row without a valid time keeps its own readings and fills no other.
     """
     flags = X.weather_flag_columns("HourlyPresentWeatherType")
     direction = F.radians(X.coerce_numeric("HourlyWindDirection"))
     decoded = processed.select(
-        "source_seq", *BY, "DATE",
+        "source_seq", *BY, X.parse_timestamp("DATE").alias("DATE"),
         X.coerce_numeric("HourlyDewPointTemperature").alias("HourlyDewPointTemperature"),
         X.coerce_numeric("HourlyDryBulbTemperature").alias("HourlyDryBulbTemperature"),
         X.trace_precipitation("HourlyPrecipitation").alias("HourlyPrecipitation"),
@@ -196,12 +197,13 @@ def clean_weather(processed: DataFrame, order: str = "source_seq", fill: str = "
     if fill == "linear":
         filled = interpolate_linear(decoded, INTERPOLATED, [order], BY)
     else:
-        filled = forward_fill(decoded, INTERPOLATED, [order], BY)
+        alone = F.when(F.col("DATE").isNull(), F.col(order)).otherwise(-1)
+        filled = forward_fill(decoded.withColumn("__alone", alone), INTERPOLATED, ["DATE", order], [*BY, "__alone"],
+                              bucket=F.coalesce(F.to_date("DATE"), F.make_date(F.lit(1), F.lit(1), F.lit(1))))
     length = F.hypot(F.col("__dir_x"), F.col("__dir_y"))
     unit_ok = length >= F.lit(1e-12)
     filled = filled.withColumns({
         "WindX": F.when(unit_ok, F.col("HourlyWindSpeed") * F.col("__dir_x") / length),
         "WindY": F.when(unit_ok, F.col("HourlyWindSpeed") * F.col("__dir_y") / length),
-        "DATE": X.parse_timestamp("DATE"),
     })
     return filled.select("source_seq", *BY, *CLEAN_WEATHER_COLUMNS)

@@ -6,6 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.plans.audits import HOUR_AUDITS
+from contrail.plans.merge import StoredSources
+from contrail.plans.preparation import clean_airport_hours
+from contrail.schemas import AIRPORT_HOUR_MEASURES, BY
+from contrail.session import reuse
 from contrail.sources import report_pages as R
 from contrail.sources.sinks import write_stage
 from contrail.sources.tables import read_table
@@ -28,7 +33,11 @@ def report_page_failures(spark: SparkSession, root: str) -> DataFrame:
 def report_page_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Airport-days of each fetched year without a usable page: 'failed' when pages exist
     for the day but none is usable, else 'missing'."""
-    pages = R.classify_pages(_pages(spark, root)).select("airport", "report_date", "error")
+    return days_without_page(R.classify_pages(_pages(spark, root)))
+
+
+def days_without_page(classified: DataFrame) -> DataFrame:
+    pages = classified.select("airport", "report_date", "error")
     per_day = pages.groupBy("airport", "report_date").agg(F.bool_or(F.col("error").isNull()).alias("__usable"))
     years = pages.select("airport", F.year("report_date").alias("year")).distinct()
     calendar = R.report_calendar(years)
@@ -51,3 +60,29 @@ def write_report_rows(spark: SparkSession, root: str, out: str) -> dict[str, str
     write_stage(rows, f"{base}/report_rows", by=("airport", "year"))
     write_stage(ledger, f"{base}/report_failures", by=("airport", "year"))
     return {"report_rows": f"{base}/report_rows", "report_failures": f"{base}/report_failures"}
+
+
+def backfill_airport_hours(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cleaned airport hours of the fetched pages, one page per airport and day.
+
+    A day fetched again counts once: the usable page fetched last holds, on equal times that
+    of the highest id. With ``out``, the cleaned hours, the rows without an hour, the failed
+    pages, the days without a page and the airport-hour audits are written there.
+    """
+    classified = reuse(R.classify_pages(_pages(spark, root)).drop("html"))
+    latest = (classified.where("error is null").groupBy("airport", "report_date")
+              .agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")))
+    rows = reuse(R.report_rows(classified.join(latest, "page_id", "left_semi")).select(
+        F.col("page_id").alias("source_seq"), "airport", F.year("report_date").alias("dataset_year"), F.col("airport").alias("stored_airport"),
+        "report_date", "Hour", *AIRPORT_HOUR_MEASURES))
+    cleaned = clean_airport_hours(rows)
+    if out:
+        base = out.rstrip("/")
+        write_stage(cleaned.rows, f"{base}/airport_hours_cleaned")
+        write_stage(cleaned.quarantine, f"{base}/airport_hours_quarantine")
+        write_stage(R.failure_ledger(classified), f"{base}/report_failures", by=("airport",))
+        write_stage(days_without_page(classified), f"{base}/report_coverage", by=("airport",))
+        stored = StoredSources(spark, root, {"processed_hours": rows, "cleaned_hours": cleaned.rows})
+        for audit in HOUR_AUDITS:
+            write_stage(audit(spark, stored), f"{base}/{audit.__name__}")
+    return cleaned.rows.select(F.col("source_seq").alias("page_id"), *BY, "report_date", "Hour", "DATE", *AIRPORT_HOUR_MEASURES)

@@ -49,6 +49,16 @@ def shared_folder(spark: SparkSession) -> str:
     return _LOCAL_FOLDERS.setdefault(spark.sparkContext.applicationId, tempfile.mkdtemp(prefix="run-"))
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder; what is written there is deleted when the application ends."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(written)
+    files.deleteOnExit(written)
+    return path
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that a query scans several times.
 
@@ -57,9 +67,6 @@ def reuse(df: DataFrame) -> DataFrame:
     RDD checkpoint would compute the frame twice, once to count and once to save it.) The
     copy is deleted when the application ends.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/reuse-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(path)
+    path = temporary_folder(df.sparkSession, "reuse")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

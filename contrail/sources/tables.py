@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def na_to_null(c: str):
+def na_to_null(c: str) -> Column:
     col = F.col(f"`{c}`")
     return F.when(~col.isin(*NA_TOKENS), col)
 
@@ -32,18 +32,15 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, columns: Sequ
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     fields = [f for f in schema.fields if columns is None or f.name in columns]
-    present = set(raw.columns)
-    out = []
-    for f in fields:
-        if f.name in present:
-            text = na_to_null(f.name)
-            if isinstance(f.dataType, T.IntegralType):  # files write whole numbers as 1435.0 too
-                number = text.try_cast("double")
-                text = F.coalesce(text.try_cast(f.dataType), F.when(number == F.floor(number), number).try_cast(f.dataType))
-            out.append(text.try_cast(f.dataType).alias(f.name))
-        else:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*out)
+    return raw.select(*[typed(na_to_null(f.name) if f.name in raw.columns else F.lit(None), f).alias(f.name) for f in fields])
+
+
+def typed(text: Column, field: T.StructField) -> Column:
+    """Text as the field's type, null where it doesn't fit; whole numbers may be written like ``1435.0``."""
+    if isinstance(field.dataType, T.IntegralType):
+        number = text.try_cast("double")
+        text = F.coalesce(text.try_cast(field.dataType), F.when(number == F.floor(number), number).try_cast(field.dataType))
+    return text.try_cast(field.dataType)
 
 
 def csv_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -61,27 +58,47 @@ def csv_headers(spark: SparkSession, root: str) -> DataFrame:
     return first.select("file_path", F.regexp_replace("header", "^﻿", "").alias("header"))
 
 
-def scan_monthly_csv(spark: SparkSession, root: str, required: Sequence[str] = ("Year", "Origin", "Dest")) -> DataFrame:
+def natural_order(name: Column) -> Column:
+    """Text that sorts names with their digit runs (up to 20 digits) as numbers."""
+    padded = F.regexp_replace(name, r"([0-9]+)", "0" * 20 + "$1")
+    return F.regexp_replace(padded, r"[0-9]*([0-9]{20})(?![0-9])", "$1")
+
+
+def scan_monthly_csv(spark: SparkSession, root: str, required: Sequence[str] = ("Year", "Origin", "Dest"),
+                     schema: T.StructType | None = None) -> DataFrame:
     """Union every CSV in the subdirectories of ``root`` after checking their headers agree.
 
     Fails when there are no files, when a required column is absent, or when any file's
-    header differs from the others. Each row keeps the file it came from.
+    header differs from the others. ``source_seq`` rises with the files by name, digit runs
+    taken as numbers, and with the lines of each; ``source_file`` is the file a row came
+    from unless the files have such a column. Fields may hold quotes (doubled), commas and
+    line breaks. Without ``schema`` all columns are text and the usual tokens for missing
+    values null; with it, columns get its types and text is kept but for empty text.
     """
-    headers = csv_headers(spark, root)
-    summary = headers.agg(F.count("*").alias("files"), F.count_distinct("header").alias("distinct_headers"),
-                          F.first("header").alias("header")).first()
-    if summary is None or summary["files"] == 0:
+    headers = csv_headers(spark, root).select("*", F.regexp_extract("file_path", "([^/]*)$", 1).alias("name"))
+    files = headers.orderBy(natural_order(F.col("name")), natural_order(F.col("file_path"))).collect()
+    if not files:
         raise FileNotFoundError(f"no CSV files below {root}")
-    if summary["distinct_headers"] != 1:
+    if len({f["header"] for f in files}) != 1:
         raise ValueError(f"CSV files below {root} do not share one header")
-    names = [h.strip().strip('"') for h in summary["header"].split(",")]
+    names = [h.strip().strip('"') for h in files[0]["header"].split(",")]
     missing = [c for c in required if c not in names]
     if missing:
         raise KeyError(f"monthly files lack required columns: {missing}")
-    raw = spark.read.option("header", True).csv(f"{root.rstrip('/')}/*/*.csv")
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    return raw.select(*[na_to_null(c).alias(c) for c in raw.columns],
-                      F.col("_metadata.file_path").alias("source_file"))
+    text = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    raw = (spark.read.schema(text).options(header=True, multiLine=True, escape='"', enforceSchema=True).csv(f"{root.rstrip('/')}/*/*.csv")
+           .select("*", F.col("_metadata.file_path").alias("__path"), F.monotonically_increasing_id().alias("__line")))
+    # A file of fields with line breaks is read by one task, so the id's lower 33 bits rise with its lines.
+    ranks = spark.createDataFrame([(f["file_path"], i) for i, f in enumerate(files)], "__path string, __rank long")
+    seq = F.shiftleft("__rank", 33) + F.col("__line").bitwiseAND((1 << 33) - 1)
+    if schema is None:
+        values = [na_to_null(c).alias(c) for c in names]
+    else:
+        fields = [f for f in schema.fields if f.name != "source_seq"]
+        values = [typed(F.nullif(F.col(f.name), F.lit("")) if f.name in names else F.lit(None), f).alias(f.name) for f in fields]
+        names = [f.name for f in fields]
+    source = [] if "source_file" in names else [F.col("__path").alias("source_file")]
+    return raw.join(ranks, "__path").select(seq.alias("source_seq"), *values, *source)
 
 
 def load_merged(spark: SparkSession, root: str, airport: str | None = None, year: int | None = None,
