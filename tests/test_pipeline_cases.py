@@ -15,7 +15,7 @@ def weather_rows(spark, readings):
     for i, r in enumerate(readings):
         values = {f: None for f in WEATHER_FIELDS}
         values.update(r)
-        rows.append((i, "AAA", 2024, f"2024-01-05T{i:02d}:00:00", *[values[f] for f in WEATHER_FIELDS]))
+        rows.append((i, "AAA", 2024, r.get("DATE", f"2024-01-05T{i:02d}:00:00"), *[values[f] for f in WEATHER_FIELDS]))
     return spark.createDataFrame(rows, BY_SCHEMA)
 
 
@@ -54,6 +54,14 @@ def test_forward_fill_never_uses_later_observations(spark):
     assert forward == [None, 10.0, 10.0, 16.0]
 
 
+def test_forward_fill_follows_time_across_days_and_skips_rows_without_one(spark):
+    times = ["2024-01-03T01:00:00", "2024-01-01T23:00:00", "not a time", "2024-01-01T22:00:00"]
+    df = weather_rows(spark, [{"HourlyWindSpeed": v, "DATE": t} for v, t in zip((None, "7", None, None), times)])
+    rows = clean_weather(df, fill="forward").orderBy("source_seq").collect()
+    assert [r["HourlyWindSpeed"] for r in rows] == [7.0, 7.0, None, None]
+    assert rows[2]["DATE"] is None
+
+
 def flights(spark, departures):
     cols = ["source_seq", "airport", "dataset_year", *PROCESSED_FLIGHT_COLUMNS, "DATE"]
     rows = []

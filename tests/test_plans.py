@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from contrail.operators import analytics
 from contrail.plans import audits, delays, reports, stages
 
 MODULES = (delays, audits, stages, reports)
@@ -21,14 +22,15 @@ def is_report(fn, module):
 
 
 NAMES = sorted({n for m in MODULES for n in dir(m) if not n.startswith("_") and is_report(getattr(m, n), m)
-                and n not in ("build_stages", "write_report_rows")})
+                and n not in ("build_stages", "refresh_study_data", "write_report_rows")})
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.fixture
 def plain_session(spark, monkeypatch):
     """Plans only: frames scanned several times are left unmaterialised, so nothing runs."""
-    monkeypatch.setattr(delays, "reuse", lambda df: df)
+    for module in (analytics, delays, reports):
+        monkeypatch.setattr(module, "reuse", lambda df: df)
     return spark
 
 

@@ -62,12 +62,12 @@ def test_correlation_matrix_is_symmetric_with_unit_diagonal(spark, sf001):
 
 
 def test_classifier_beats_chance_on_the_held_out_year(spark, sf001):
-    view = Sources.read(spark, sf001).analysis()
-    result = model.train_and_score(view)
-    assert result.predictions.count() >= 1000
-    assert result.test_auc >= 0.55
-    probs = [r[0] for r in result.predictions.select("probability").collect()]
-    assert all(0.0 <= p <= 1.0 for p in probs)
+    scored = model.delay_classifier(spark, sf001)
+    assert scored.count() >= 1000
+    assert scored.where("probability between 0 and 1").count() == scored.count()
+    metrics = model.delay_classifier_metrics(spark, sf001).collect()
+    assert [(r["train_year"], r["test_year"], r["test_rows"]) for r in metrics] == [(2023, 2024, scored.count())]
+    assert metrics[0]["roc_auc"] >= 0.55
 
 
 def test_report_coverage_lists_every_day_without_a_usable_page(spark, sf0001):

@@ -1,17 +1,25 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import stages
+from contrail.schemas import BY
 from contrail.sources.tables import load_merged
 
 
-def test_build_stages_writes_every_stage_and_the_merge_matches_the_query(spark, sf0001):
+@pytest.fixture(scope="module")
+def built(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
-    paths = stages.build_stages(spark, sf0001, out)
+    return out, stages.build_stages(spark, sf0001, out)
+
+
+def test_build_stages_writes_every_stage_and_the_merge_matches_the_query(spark, sf0001, built):
+    out, paths = built
     for name in ("flights_extract", "flights_cleaned", "airport_hours_cleaned", "weather_cleaned", "merged_departures",
-                 "analysis_view", "reports/merge_audit", "reports/merge_keys", "flights_quarantine"):
+                 "analysis_view", "reports/merge_audit", "reports/merge_keys", "flights_quarantine", "reports/clock_check",
+                 "reports/hourly_coverage", "reports/weather_range_check"):
         assert os.path.isdir(paths[name]), name
     written = load_merged(spark, paths["merged_departures"])
     direct = stages.merge_departures_query(spark, sf0001).select(*written.columns)
@@ -20,3 +28,59 @@ def test_build_stages_writes_every_stage_and_the_merge_matches_the_query(spark,
     audit = load_merged(spark, paths["reports/merge_audit"])
     assert audit.where(F.col("row_difference") != 0).count() == 0
     assert audit.where((F.col("noaa_future") > 0) | (F.col("noaa_stale") > 0)).count() == 0
+
+
+def test_a_refresh_of_one_airport_year_accounts_for_its_rows_and_leaves_the_others(spark, sf0001, built):
+    out, paths = built
+    root = tempfile.mkdtemp(prefix="run-")
+    for name in ("flight_records", "airport_hours", "weather_obs", "stations"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    runs = spark.read.parquet(os.path.join(sf0001, "study_runs.parquet")).where("upper(trim(airport)) = 'GCD' and dataset_year = 2024")
+    runs.write.parquet(os.path.join(root, "study_runs.parquet"))
+
+    def files():
+        return {(folder, name) for folder, _, names in os.walk(paths["merged_departures"]) for name in names if name.endswith(".parquet")}
+
+    before = files()
+    rows = {r["stage"]: r for r in stages.refresh_study_data(spark, root, out).collect()}
+    assert {(r["airport"], r["dataset_year"]) for r in rows.values()} == {("GCD", 2024)}
+    touched = {folder for folder, _ in before ^ files()}
+    assert touched == {os.path.join(paths["merged_departures"], "airport=GCD", "dataset_year=2024")}
+    expected = {"flights": stages.clean_flights, "airport_hours": stages.clean_airport_hours, "weather": stages.clean_weather,
+                "merged": stages.merge_departures_query}
+    assert {k: r["rows_out"] for k, r in rows.items()} == {k: query(spark, root).count() for k, query in expected.items()}
+
+
+def test_repeated_hours_and_untimed_weather_keep_an_airport_year_out_of_the_merge(spark):
+    keys = "airport string, dataset_year int, DATE string"
+    hours = spark.createDataFrame([("AAA", 2024, "1"), ("AAA", 2024, "1"), ("BBB", 2024, "1"), ("BBB", 2024, "2"), ("CCC", 2024, "1")], keys)
+    weather = spark.createDataFrame([("AAA", 2024, "1"), ("BBB", 2024, "1"), ("BBB", 2024, "1"), ("CCC", 2024, None)], keys)
+    unfit = stages.unfit_for_merge(hours, weather).select(*BY, "reason").collect()
+    assert sorted(map(tuple, unfit)) == [("AAA", 2024, "repeated airport hour"), ("CCC", 2024, "weather without a time")]
+
+
+def test_a_csv_drop_is_cleaned_in_file_order_with_its_text_intact(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "flight_records.parquet")).schema
+    names = [f.name for f in schema.fields if f.name not in ("source_seq", "source_file")]
+
+    def line(**cells):
+        return ",".join(cells.get(n, "") for n in names) + "\n"
+
+    def flight(number, tail):
+        return line(Year="2024.0", Origin="AAA", Dest="BBB", FlightDate="2024-01-02", CRSDepTime="0530", Tail_Number=tail,
+                    Flight_Number_Reporting_Airline=number)
+
+    # Invented flights; part 10 comes after part 9, and a mark may stand before the header.
+    for name, text in {"m/part9.csv": flight("1", '" a, ""b""\nc "') + flight("2", '""'), "n/part10.csv": flight("3.0", "NA") + line(Year="2024", Origin="AAA", Dest="BBB")}.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(("\ufeff" if "9" in name else "") + ",".join(names) + "\n" + text)
+    runs = spark.createDataFrame([("AAA", 2024)], "airport string, dataset_year int")
+    out = os.path.join(root, "out")
+    assert stages.clean_monthly_drop(spark, root, runs, schema, out).count() == 3
+    rows = load_merged(spark, f"{out}/flights_cleaned").orderBy("source_seq").collect()
+    assert [(r["Flight_Number_Reporting_Airline"], r["Tail_Number"], r["Year"]) for r in rows] == [
+        (1, ' a, "b"\nc ', 2024), (2, None, 2024), (3, "NA", 2024)]
+    assert [r["reason"] for r in load_merged(spark, f"{out}/flights_quarantine").collect()] == ["missing FlightDate"]
