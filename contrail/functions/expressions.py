@@ -73,10 +73,6 @@ def coerce_whole(c: str | Column) -> Column:
     return F.when(value == F.floor(value), value.try_cast("int"))
 
 
-def is_infinite_text(c: str | Column) -> Column:
-    return strip_edges(_col(c)).rlike(INFINITY_PATTERN)
-
-
 def parse_date(c: str | Column) -> Column:
     """``YYYY-MM-DD`` text to a date; malformed or impossible dates become NULL."""
     text = strip_edges(_col(c).cast("string"))
@@ -165,11 +161,6 @@ def day_name(ts_col: str | Column) -> Column:
     return F.date_format(_col(ts_col), "EEE")
 
 
-def weekday_number(ts_col: str | Column) -> Column:
-    """1 = Monday .. 7 = Sunday."""
-    return F.pmod(F.dayofweek(_col(ts_col)) + 5, F.lit(7)) + 1
-
-
 def time_of_day(hour_col: str | Column) -> Column:
     """Right-closed hour bands; NULL stays NULL."""
     hour = _col(hour_col)
@@ -182,14 +173,6 @@ def time_of_day(hour_col: str | Column) -> Column:
     return expr
 
 
-def band_order(label_col: str | Column, labels: Sequence[str]) -> Column:
-    """1-based position of a label in a fixed category order."""
-    expr = None
-    for i, label in enumerate(labels, start=1):
-        expr = F.when(_col(label_col) == label, F.lit(i)) if expr is None else expr.when(_col(label_col) == label, F.lit(i))
-    return expr
-
-
 def visibility_category(vis_col: str | Column) -> Column:
     """Left-closed visibility bands at 2, 5 and 8 miles; NULL stays NULL."""
     vis = _col(vis_col)

@@ -224,10 +224,6 @@ def order_violations(df: DataFrame, keys: Sequence[Column], order: str, by: Sequ
     return agg.select(*by, in_order.alias("in_order"), bad.alias("out_of_order_rows"))
 
 
-def with_day(ts: str) -> Column:
-    return F.to_date(F.col(ts))
-
-
 __all__ = [
     "interpolate_linear", "forward_fill", "join_asof_backward", "missing_hours",
     "daily_counts", "rolling_mean", "consecutive_gaps", "order_violations", "midnight",
