@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import expressions as X
 from contrail.operators import quality as Q
+from contrail.operators.relational import union_by_name
 from contrail.operators.timeseries import consecutive_gaps, missing_hours, order_violations
 from contrail.plans.merge import Sources
 from contrail.plans.preparation import disruption_counts as count_disruptions
@@ -403,16 +404,19 @@ def merge_audit_report(cleaned_flights: DataFrame, merged: DataFrame, tolerance_
     """The merge post-conditions over given cleaned flights and merged departures."""
     departures = cleaned_flights.where(F.col("Origin") == F.col("airport")).groupBy(*BY).agg(
         F.count("*").alias("departures_in"))
-    audit = merged.groupBy(*BY).agg(
-        F.count("*").alias("merged_out"),
-        F.count_if(F.col("ASPM_DATE").isNull()).alias("aspm_missing"),
-        F.count_if(F.col("ASPM_DATE").isNotNull() & (F.col("ASPM_DATE") != F.col("ASPM_LOOKUP_DATE"))).alias("aspm_wrong_hour"),
-        F.count_if(F.col("NOAA_DATE").isNull()).alias("noaa_missing"),
-        F.count_if(F.col("NOAA_DATE") > F.col("DATE")).alias("noaa_future"),
-        F.count_if(F.col("NOAA_AGE_MINUTES") > tolerance_minutes).alias("noaa_stale"))
-    keys = (merged.groupBy(*BY, *FLIGHT_KEY).agg(F.count("*").alias("__n"))
-            .groupBy(*BY).agg(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(F.lit(0))).alias("repeated_flight_keys")))
-    out = departures.join(audit, list(BY), "full").join(keys, list(BY), "left")
+    # Counted per flight key first, so that the merge runs once for both the totals and the repeats.
+    checks = {
+        "merged_out": F.lit(True),
+        "aspm_missing": F.col("ASPM_DATE").isNull(),
+        "aspm_wrong_hour": F.col("ASPM_DATE").isNotNull() & (F.col("ASPM_DATE") != F.col("ASPM_LOOKUP_DATE")),
+        "noaa_missing": F.col("NOAA_DATE").isNull(),
+        "noaa_future": F.col("NOAA_DATE") > F.col("DATE"),
+        "noaa_stale": F.col("NOAA_AGE_MINUTES") > tolerance_minutes,
+    }
+    keys = merged.groupBy(*BY, *FLIGHT_KEY).agg(*[F.count_if(check).alias(name) for name, check in checks.items()])
+    repeated = F.when(F.col("merged_out") > 1, F.col("merged_out")).otherwise(F.lit(0))
+    audit = keys.groupBy(*BY).agg(F.sum(repeated).alias("repeated_flight_keys"), *[F.sum(name).alias(name) for name in checks])
+    out = departures.join(audit, list(BY), "full")
     zero = F.lit(0).cast("long")
     cols = {c: F.coalesce(F.col(c), zero).cast("long") for c in (
         "departures_in", "merged_out", "aspm_missing", "aspm_wrong_hour", "noaa_missing", "noaa_future", "noaa_stale",
@@ -431,8 +435,7 @@ def row_order_check(spark: SparkSession, root: str) -> DataFrame:
     weather = order_violations(src.cleaned_weather(), [F.col("DATE")], "source_seq", BY, null_fails=True)
     parts = [flights.withColumn("source", F.lit("flights")), hours.withColumn("source", F.lit("airport_hours")),
              weather.withColumn("source", F.lit("weather"))]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("source", *BY, "in_order", "out_of_order_rows")
+    return union_by_name(*parts).select("source", *BY, "in_order", "out_of_order_rows")
 
 
 # What a refresh of the stages runs for each source.

@@ -9,7 +9,7 @@ builds the whole preparation and merge plan from the raw tables and aggregates i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import expressions as X
@@ -127,23 +127,24 @@ def weather_traffic_pivot(spark: SparkSession, root: str) -> DataFrame:
     return grid.join(cells, [*BY, "weather", "bin"], "left").select(*BY, "weather", "bin", "dep_delay_pct")
 
 
-def _busiest(spark: SparkSession, root: str, column: str, k: int = 15) -> DataFrame:
+def _busiest(spark: SparkSession, root: str, column: str, min_flights: int, k: int = 15) -> DataFrame:
     view = _view(spark, root).where(F.col(column).isNotNull())
     stats = view.groupBy(*BY, column).agg(F.count("*").alias("flights"), *A.delay_pcts())
-    from pyspark.sql import Window
+    stats = stats.where(F.col("flights") >= min_flights)
     w = Window.partitionBy(*BY).orderBy(F.col("flights").desc(), F.col(column).asc())
     ranked = stats.withColumn("volume_rank", F.row_number().over(w)).where(F.col("volume_rank") <= k)
     return ranked.select(*BY, column, "volume_rank", "flights", "dep_delay_pct", "arr_delay_pct")
 
 
-def busiest_airline_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Flights and percent delayed of the 15 busiest reporting airlines (codes as stored)."""
-    return _busiest(spark, root, "Reporting_Airline")
+def busiest_airline_rates(spark: SparkSession, root: str, min_flights: int = 1) -> DataFrame:
+    """Flights and percent delayed of the 15 busiest reporting airlines (codes as stored);
+    airlines with fewer than ``min_flights`` say too little and are left out."""
+    return _busiest(spark, root, "Reporting_Airline", min_flights)
 
 
-def busiest_destination_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Flights and percent delayed of the 15 busiest destinations."""
-    return _busiest(spark, root, "Dest")
+def busiest_destination_rates(spark: SparkSession, root: str, min_flights: int = 1) -> DataFrame:
+    """Flights and percent delayed of the 15 busiest destinations with ``min_flights`` or more."""
+    return _busiest(spark, root, "Dest", min_flights)
 
 
 def top_airline_departures(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.relational import union_by_name
 from contrail.plans import audits
 from contrail.plans.merge import Sources, StoredSources, analysis_view, merge_departures
 from contrail.plans.preparation import (clean_airport_hours as clean_hour_rows, clean_flights as clean_flight_rows, clean_weather as
@@ -115,7 +116,7 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
         """Write one output; the airport-years of this run are read back from Parquet outputs,
         so later stages neither recompute the lineage nor touch what earlier runs wrote."""
         path = f"{base}/{name}"
-        write_stage(df, path, format=format, by=by)
+        write_stage(df, path, format=format, by=by, sort_within=[c for c in ("DATE", "source_seq") if c in df.columns])
         if format == "parquet":
             df = spark.read.schema(df.schema).parquet(path)
             df = df.join(scope, list(BY), "left_semi") if by else df
@@ -180,11 +181,8 @@ def refresh_study_data(spark: SparkSession, root: str, out: str | None = None) -
         departures,
         departures.join(written["reports/unfit_for_merge"], list(BY), "left_semi").withColumn("part", F.lit("quarantined")),
     ]
-    long = parts[0]
-    for part in parts[1:]:
-        long = long.unionByName(part)
     names = ["rows_in", "removed", "quarantined"]
-    wide = long.groupBy(*BY, "stage").pivot("part", names).agg(F.sum("n"))
+    wide = union_by_name(*parts).groupBy(*BY, "stage").pivot("part", names).agg(F.sum("n"))
     stages = F.array(*map(F.lit, ("flights", "airport_hours", "weather", "merged")))
     full = scope.select(*BY, F.explode(stages).alias("stage")).join(wide, [*BY, "stage"], "left").fillna(0, names)
     return full.select(*BY, "stage", *names, (F.col("rows_in") - F.col("removed") - F.col("quarantined")).alias("rows_out"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.expressions import normalize_code
+from contrail.operators.relational import distinct_keys
+from contrail.schemas import BY
 
 # Text that pandas-style CSV readers treat as missing.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN", "-nan", "<NA>")
@@ -119,6 +121,4 @@ def load_merged(spark: SparkSession, root: str, airport: str | None = None, year
 
 def study_airport_years(study_runs: DataFrame) -> DataFrame:
     """Distinct (airport, dataset_year) a study covers, codes normalised."""
-    return (study_runs.select(normalize_code("airport").alias("airport"), F.col("dataset_year").cast("int").alias("dataset_year"))
-            .where(F.col("airport").isNotNull() & F.col("dataset_year").isNotNull())
-            .distinct())
+    return distinct_keys(study_runs.select(normalize_code("airport").alias("airport"), F.col("dataset_year").cast("int").alias("dataset_year")), BY)

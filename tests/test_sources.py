@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.sources.sinks import write_stage
@@ -59,3 +60,12 @@ def test_stage_sink_replaces_only_written_airport_years(spark):
     assert [tuple(r) for r in one.collect()] == [("AAA", 2024, 20)]
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(airport" in plan and "AAA" in plan
+
+
+def test_stage_files_are_ordered_and_nulls_come_last(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "stage")
+    rows = [("AAA", 2024, v) for v in (3, None, 1, 2)] + [("BBB", 2024, 5)]
+    write_stage(spark.createDataFrame(rows, "airport string, dataset_year int, v int").repartition(4), out, sort_within=["v"])
+    files = load_merged(spark, out, airport="AAA").select("v", F.input_file_name().alias("file")).collect()
+    assert len({r["file"] for r in files}) == 1
+    assert [r["v"] for r in files] == [1, 2, 3, None]
