@@ -38,20 +38,28 @@ def _power_sum(codes: np.ndarray, length: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
+def _least_in_span(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least of each ``SPAN`` neighbours and its place, the first one if several are equal.
+
+    The span doubles with each step, up to the last one, which may overlap.
+    """
+    least, place, span = grams, np.arange(len(grams)), 1
+    while span < SPAN:
+        step = min(span, SPAN - span)
+        later = least[step:] < least[:-step]
+        least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        span += step
+    return least, place
+
+
 def _runs(texts: pa.Array) -> pa.Array:
     """For each text, the stretches of passages that have their least run of words in the same place."""
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     words = split.flatten().dictionary_encode()
-    codes = np.array([xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)[words.indices.to_numpy(zero_copy_only=False)]
+    codes = np.array([xxh64_intdigest(w) for w in words.dictionary.to_numpy(zero_copy_only=False)], np.uint64)[words.indices.to_numpy(zero_copy_only=False)]
     bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-    grams = _power_sum(codes, KEY)
-    n = max(0, len(codes) - LENGTH + 1)
-    least = grams[:n].copy()
-    for k in range(1, SPAN):
-        np.minimum(least, grams[k:n + k], out=least)
-    place = np.zeros(n, np.int64)
-    for k in reversed(range(SPAN)):
-        place = np.where(grams[k:n + k] == least, np.arange(n) + k, place)
+    least, place = _least_in_span(_power_sum(codes, KEY))
+    n = len(least)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     whole = owner[:n] == owner[LENGTH - 1:LENGTH - 1 + n]
     starts = np.flatnonzero(whole)
@@ -77,21 +85,22 @@ def _words(text: str | None) -> list[bytes]:
 @F.arrow_udf(SEGMENTS)
 def segments_of(texts: pa.Array, picks: pa.Array) -> pa.Array:
     """The hashed words that the suffixes of each picked stretch begin with."""
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("large", pa.bool_()), ("begin", pa.int32()), ("words", pa.binary())]))
-    out = []
-    for text, stretches in zip(texts, picks):
+    bounds = picks.offsets.to_numpy() - picks.offsets[0].as_py()
+    key, large, begin, count = picks.flatten().flatten()
+    begins = begin.to_numpy()
+    ends = begins + count.to_numpy() + LENGTH - 1
+    found = []
+    for text, first, last in zip(texts, bounds, bounds[1:]):
         words = _words(text.as_py())
-        codes = np.zeros(len(words), np.uint32)
-        stretches = stretches.as_py()
         needed = np.zeros(len(words) + 1, np.int64)
-        for s in stretches:
-            needed[s["begin"]] += 1
-            needed[s["begin"] + s["count"] + LENGTH - 1] -= 1
+        np.add.at(needed, begins[first:last], 1)
+        np.add.at(needed, ends[first:last], -1)
         at = np.flatnonzero(np.cumsum(needed[:-1]))
-        codes[at] = [xxh32_intdigest(words[i]) for i in at]
-        out.append([{"key": s["key"], "large": s["large"], "begin": s["begin"],
-                     "words": codes[s["begin"]:s["begin"] + s["count"] + LENGTH - 1].tobytes()} for s in stretches])
-    return pa.array(out, kind)
+        codes = np.zeros(len(words), np.uint32)
+        codes[at] = [xxh32_intdigest(words[i]) for i in at.tolist()]
+        found += [codes[b:e].tobytes() for b, e in zip(begins[first:last].tolist(), ends[first:last].tolist())]
+    rows = pa.StructArray.from_arrays([key, large, begin, pa.array(found, pa.binary())], ["key", "large", "begin", "words"])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)
 
 
 def repeats_in_tree(frame: pd.DataFrame) -> pd.DataFrame:
@@ -133,17 +142,20 @@ def _repeats_of_large_groups(segments: DataFrame) -> DataFrame:
 @F.arrow_udf(DIGEST)
 def kept_words(texts: pa.Array, marks: pa.Array) -> pa.Array:
     """Number of words, number removed and a digest of what is kept."""
+    sizes = pc.fill_null(pc.list_value_length(marks), 0).to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    begins, bits = (field.to_numpy() for field in marks.flatten().flatten())
     out = []
-    for text, stretches in zip(texts, marks):
-        words = _words(text.as_py())
-        change = np.zeros(len(words) + 1, np.int64)
-        for s in stretches.as_py() or ():
-            starts = s["begin"] + np.flatnonzero([s["bits"] >> k & 1 for k in range(SPAN)])
+    for text, first, last in zip(texts, bounds, bounds[1:]):
+        words = kept = _words(text.as_py())
+        if first < last:
+            stretch, offset = np.nonzero(bits[first:last, None] >> np.arange(SPAN) & 1)
+            starts = begins[first:last][stretch] + offset
+            change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, starts, 1)
             np.add.at(change, starts + LENGTH, -1)
-        kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-        line = b" ".join(words if len(kept) == len(words) else [words[i] for i in kept])
-        out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_sha256": sha256(line).hexdigest()})
+            kept = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
+        out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_sha256": sha256(b" ".join(kept)).hexdigest()})
     return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
 
 
