@@ -169,8 +169,10 @@ def find_repeats(docs: DataFrame, tree_suffixes: int = TREE_SUFFIXES) -> DataFra
     ``tree_suffixes`` suffixes, which are told apart by their whole first ``LENGTH`` words.
     """
     runs = reuse(docs.select("id", F.inline(runs_of("text"))))
-    groups = runs.groupBy("key").agg(F.count("*").alias("n"), F.sum("count").alias("suffixes")).where("n > 1")
-    picked = runs.join(groups.select("key", (F.col("suffixes") > tree_suffixes).alias("large")), "key")
+    # Written first, so that the join knows its size and a key with many runs can be split over tasks.
+    groups = reuse(runs.groupBy("key").agg(F.count("*").alias("n"), F.sum("count").alias("suffixes")).where("n > 1")
+                   .select("key", (F.col("suffixes") > tree_suffixes).alias("large")))
+    picked = runs.join(groups, "key")
     picks = picked.groupBy("id").agg(F.collect_list(F.struct("key", "large", "begin", "count")).alias("picks"))
     segments = reuse(docs.join(picks, "id").select("id", F.inline(segments_of("text", "picks"))))
     small = segments.where("not large")
