@@ -22,6 +22,8 @@ KEY = 5
 SPAN = LENGTH - KEY + 1
 TREE_SUFFIXES = 200_000
 FIRST_ID = -(1 << 63)
+# What tells documents apart: different texts may share an id.
+DOCUMENT = ["id", "text_hash"]
 
 RUNS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("begin", T.IntegerType()), T.StructField("count", T.IntegerType())]))
 SEGMENTS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("large", T.BooleanType()),
@@ -110,7 +112,7 @@ def repeats_in_tree(frame: pd.DataFrame) -> pd.DataFrame:
     share: neighbours that share ``LENGTH`` words lie below one deep node. Each row of the
     result has a bit for every suffix of a stretch.
     """
-    frame = frame.sort_values(["id", "begin"], ignore_index=True)
+    frame = frame.sort_values([*DOCUMENT, "begin"], ignore_index=True)
     words = [np.frombuffer(w, np.uint32) for w in frame["words"]]
     counts = np.array([len(w) - LENGTH + 1 for w in words])
     begins = np.cumsum([0, *map(len, words)])[:-1]
@@ -122,7 +124,7 @@ def repeats_in_tree(frame: pd.DataFrame) -> pd.DataFrame:
     later = order[1:][shared >= LENGTH]
     bits = np.zeros(len(words), np.int64)
     np.bitwise_or.at(bits, row[later], np.int64(1) << offset[later])
-    return pd.DataFrame({"id": frame["id"], "begin": frame["begin"], "bits": bits})[bits != 0]
+    return frame[[*DOCUMENT, "begin"]].assign(bits=bits)[bits != 0]
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -132,11 +134,11 @@ def passage_hashes(words: pa.Array) -> pa.Array:
 
 def _repeats_of_large_groups(segments: DataFrame) -> DataFrame:
     """The same bits for groups too large for a tree: their prefix is lengthened to the whole passage."""
-    passages = segments.select("id", "begin", F.posexplode(passage_hashes("words")).alias("offset", "passage"))
-    place = F.struct("id", (F.col("begin") + F.col("offset")).alias("start"))
+    passages = segments.select(*DOCUMENT, "begin", F.posexplode(passage_hashes("words")).alias("offset", "passage"))
+    place = F.struct(*DOCUMENT, (F.col("begin") + F.col("offset")).alias("start"))
     earliest = passages.groupBy("passage").agg(F.min(place).alias("earliest"))
     return (passages.join(earliest, "passage").where(place != F.col("earliest"))
-            .groupBy("id", "begin").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset"))).alias("bits")))
+            .groupBy(*DOCUMENT, "begin").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset"))).alias("bits")))
 
 
 @F.arrow_udf(DIGEST)
@@ -160,24 +162,25 @@ def kept_words(texts: pa.Array, marks: pa.Array) -> pa.Array:
 
 
 def find_repeats(docs: DataFrame, tree_suffixes: int = TREE_SUFFIXES) -> DataFrame:
-    """id and marks: for each text with repeated passages, where they start (columns id, text).
+    """id, text_hash and marks: for each text with repeated passages, where they start (columns id, text_hash, text).
 
     A suffix's group is a short run of words within its first ``LENGTH`` ones, chosen so
     that neighbouring suffixes and all copies of a passage agree on it; thus the text of
     neighbours travels once. Groups that occur once have no repeats and go no further.
     The others are gathered in trees of bounded size, but for those with more than
     ``tree_suffixes`` suffixes, which are told apart by their whole first ``LENGTH`` words.
+    Rows with the same id and text are one document, whose suffixes enter a group once.
     """
-    runs = reuse(docs.select("id", F.inline(runs_of("text"))))
+    runs = reuse(docs.select(*DOCUMENT, F.inline(runs_of("text"))))
     groups = runs.groupBy("key").agg(F.count("*").alias("n"), F.sum("count").alias("suffixes")).where("n > 1")
     picked = runs.join(groups.select("key", (F.col("suffixes") > tree_suffixes).alias("large")), "key")
-    picks = picked.groupBy("id").agg(F.collect_list(F.struct("key", "large", "begin", "count")).alias("picks"))
-    segments = reuse(docs.join(picks, "id").select("id", F.inline(segments_of("text", "picks"))))
+    picks = picked.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("key", "large", "begin", "count")).alias("picks"))
+    segments = reuse(docs.dropDuplicates(DOCUMENT).join(picks, DOCUMENT).select(*DOCUMENT, F.inline(segments_of("text", "picks"))))
     small = segments.where("not large")
     total = small.agg(F.sum(F.octet_length("words") / 4 - (LENGTH - 1))).head()[0] or 0
     trees = small.groupBy(F.pmod("key", F.lit(int(total // tree_suffixes) + 1)).alias("tree"))
-    marks = trees.applyInPandas(repeats_in_tree, "id long, begin int, bits long").unionByName(_repeats_of_large_groups(segments.where("large")))
-    return marks.groupBy("id").agg(F.collect_list(F.struct("begin", "bits")).alias("marks"))
+    marks = trees.applyInPandas(repeats_in_tree, "id long, text_hash long, begin int, bits long").unionByName(_repeats_of_large_groups(segments.where("large")))
+    return marks.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("begin", "bits")).alias("marks"))
 
 
 def remove_repeats(docs: DataFrame, tree_suffixes: int = TREE_SUFFIXES) -> DataFrame:
@@ -185,12 +188,13 @@ def remove_repeats(docs: DataFrame, tree_suffixes: int = TREE_SUFFIXES) -> DataF
 
     A word is removed if it lies in a passage of ``LENGTH`` words that starts earlier too, in
     a document with a smaller id or before in the same one. Shorter, empty and null texts
-    lose nothing. doc_id tells documents apart: rows that repeat one count as the same
-    document, and a null one comes first. Only doc_id and text are read.
+    lose nothing. Rows with the same doc_id and text count as one document and lose the
+    same words. Different texts with the same doc_id are documents of their own, in the
+    order of their hashes; those without a doc_id come first. Only doc_id and text are read.
     """
-    known = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"))
-    marks = find_repeats(known.select("id", "text"), tree_suffixes)
-    return known.join(marks, "id", "left").select("doc_id", kept_words("text", "marks").alias("found")).select("doc_id", "found.*")
+    known = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    marks = find_repeats(known.select(*DOCUMENT, "text"), tree_suffixes)
+    return known.join(marks, DOCUMENT, "left").select("doc_id", kept_words("text", "marks").alias("found")).select("doc_id", "found.*")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

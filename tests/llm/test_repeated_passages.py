@@ -45,3 +45,21 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     frame = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
     assert sorted(r["n_removed"] for r in repeated_passages.remove_repeats(frame).collect()) == [0, 30, 30]
     assert repeated_passages.remove_repeats(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tree_suffixes", [200_000, 5])
+def test_equal_rows_keep_their_words(spark, tree_suffixes):
+    text = " ".join(map(str, range(30)))
+    frame = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert [r["n_removed"] for r in repeated_passages.remove_repeats(frame, tree_suffixes).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("tree_suffixes", [200_000, 5])
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_that_share_an_id_are_documents_of_their_own(spark, doc_id, tree_suffixes):
+    shared, own = [" ".join(f"{c}{i}" for i in range(25)) for c in "ab"]
+    frame = spark.createDataFrame([(doc_id, shared), (doc_id, f"{own} {shared}")], "doc_id long, text string")
+    found = {r["n_words"]: r for r in repeated_passages.remove_repeats(frame, tree_suffixes).collect()}
+    assert sorted(r["n_removed"] for r in found.values()) == [0, 25]
+    kept = own if found[50]["n_removed"] else ""
+    assert hashlib.sha256(kept.encode()).hexdigest() in {r["kept_sha256"] for r in found.values()}
