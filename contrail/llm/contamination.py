@@ -78,9 +78,13 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILAR
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without a benchmark passage, with their columns as they were."""
-    found = reuse(find_passages(docs, items).select(F.col("doc_id").alias("found_id")).distinct())
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The documents without a benchmark passage, with their columns as they were.
+
+    Each text is judged by itself, under its hash, as documents may share a doc_id or have none.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = reuse(find_passages(texts, items).select(F.col("doc_id").alias("found_hash")).distinct())
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_hash"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

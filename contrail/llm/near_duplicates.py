@@ -164,6 +164,14 @@ def link_fingerprints(distinct: DataFrame, distance: int = DISTANCE, shard_rows:
             .groupBy("half", "shard").applyInPandas(linked, "node long, other long"))
 
 
+def _rooted(prints: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Every fingerprint with its least ``first`` and the root of its component."""
+    distinct = reuse(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    roots = connected_components(link_fingerprints(distinct, distance))
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint and component_id, one row per row of ``docs``.
 
@@ -173,19 +181,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int
     one fingerprint before anything is compared. Only doc_id and text are read.
     """
     prints = reuse(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
-    distinct = reuse(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(link_fingerprints(distinct, distance))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(prints, F.col("doc_id"), distance)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One row of each near-duplicate group: that of the least doc_id, with its columns as they were."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One row of each near-duplicate group: that of the least doc_id, with its columns as they were.
+
+    Rows are told apart by doc_id and text, so groups whose texts share a doc_id, or have
+    none, keep a row each. A row without a doc_id stays only if its group has no other.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), F.xxhash64("text").alias("kept_hash"))
+    prints = docs.select(row.alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"))
+    kept = _rooted(prints, F.col("row"), distance).groupBy("root").agg(F.min("first").alias("row")).select("row.*")
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -28,3 +28,10 @@ def test_copies_and_near_copies_are_found_and_clean_texts_are_not(spark):
     assert {r["doc_id"] for r in kept.collect()} == {100 + i for i in items} | {900, 901, 902}
     assert contamination.find_passages(frame, bench.limit(0)).count() == 0
     assert contamination.find_passages(frame.limit(0), bench).count() == 0
+
+
+def test_clean_texts_stay_beside_a_contaminated_one_with_the_same_id(spark):
+    item = " ".join(f"item{i}" for i in range(20))
+    docs = spark.createDataFrame([(i, t) for i in (None, 5) for t in (f"{item} {i}", f"a clean text {i}")], "doc_id long, text string")
+    kept = contamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "a clean text None"), (5, "a clean text 5")}
