@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import defaultdict
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import Window as W
 from contrail.session import reuse
 
 SHARDS = 8
-ROUNDS = 12
 # A group moves in pieces, so that one larger than a shard can fill several.
 PIECES = 32
 BUCKETS = 1024
@@ -33,38 +33,61 @@ def numbered(rows: DataFrame, by: list[str], order: list[str], total: int) -> Da
     return bucketed.join(offsets, [*by, "bucket"]).withColumn("number", F.col("offset") + own - 1).drop("bucket", "offset")
 
 
-def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
+def admit(wanted: list[tuple[int, int, int, int]], room: dict[int, int]) -> list[tuple[int, int, int]]:
+    """The moves (shard, to, bucket) that leave no shard over its room, out of wishes with their number of rows.
+
+    Arrivals may take the place of what leaves the shard in the same round.
+    """
+    moves, refused = defaultdict(list), []
+    for shard, to, bucket, rows in wanted:
+        moves[shard, to].append((rows, bucket))
+        room[shard] += rows
+        room[to] -= rows
+    while over := [(room[to], -room[shard], shard, to) for (shard, to), some in moves.items() if some and room[to] < 0]:
+        *_, shard, to = min(over)
+        rows, bucket = moves[shard, to].pop()
+        room[shard] -= rows
+        room[to] += rows
+        refused.append((rows, bucket, shard, to))
+    for rows, bucket, shard, to in refused:
+        if rows <= room[to]:
+            moves[shard, to].append((rows, bucket))
+            room[shard] += rows
+            room[to] -= rows
+    return [(shard, to, bucket) for (shard, to), some in moves.items() for _, bucket in some]
+
+
+def propagate(cells: DataFrame, quota: list[int]) -> DataFrame:
     """Moves the pieces of each group (columns group, piece, rows, shard) to the shard that holds most of it.
 
-    A round lets as many rows into a shard as it has room for under ``capacity``; the moves
-    are admitted by bucket, so only a small table of sums is decided on in one place. It
-    closes a shard that no wanted piece fits into, and ends when nothing wants to move.
+    A round lets as many rows into a shard as leave it or find room under its ``quota``; the
+    moves are admitted by bucket, so only a small table of sums is decided on in one place.
+    Ties fall anew in each round, so that groups split over the same full shards can swap.
+    A shard that no wanted piece fits into is closed, and what it holds of a split group may
+    leave for the next best one. It ends when no wish is left.
     """
     spark = cells.sparkSession
     cells, closed = reuse(cells), set()
-    for _ in range(rounds):
+    for turn in count():
         load = {r["shard"]: r["load"] for r in cells.groupBy("shard").agg(F.sum("rows").alias("load")).collect()}
-        room = {k: capacity - load.get(k, 0) for k in range(shards)}
-        weight = F.struct(F.sum("rows").alias("rows"), _order("group", "shard").alias("tie"))
+        room = {k: most - load.get(k, 0) for k, most in enumerate(quota)}
+        weight = F.struct(F.sum("rows").alias("rows"), F.xxhash64("group", "shard", F.lit(turn)).alias("tie"))
         held = cells.groupBy("group", "shard").agg(weight.alias("weight"))
-        open_shards = [k for k in room if room[k] > 0 and k not in closed]
-        best = held.where(F.col("shard").isin(open_shards)).groupBy("group").agg(F.max(F.struct("weight", "shard")).alias("best"))
-        wishes = (cells.join(held, ["group", "shard"]).join(best, "group").where(F.col("best.weight") > F.col("weight"))
-                  .select("group", "piece", "rows", F.col("best.shard").alias("to"),
-                          F.pmod(_order("group", "piece"), F.lit(BUCKETS)).alias("bucket")))
-        wishes = reuse(wishes)
-        wanted, admitted = sorted(wishes.groupBy("to", "bucket").agg(F.sum("rows").alias("rows")).collect()), []
-        for r in wanted:
-            if r["rows"] <= room[r["to"]]:
-                room[r["to"]] -= r["rows"]
-                admitted.append((r["to"], r["bucket"]))
+        is_open = F.col("shard").isin([k for k in room if k not in closed])
+        best = held.groupBy("group").agg(F.max(F.when(is_open, F.struct("weight", "shard"))).alias("best"), F.sum("weight.rows").alias("all"))
+        leaves = (F.col("best.weight") > F.col("weight")) | (~is_open & (F.col("all") <= min(quota)))
+        wishes = reuse(cells.join(held, ["group", "shard"]).join(best, "group").where(leaves & (F.col("best.shard") != F.col("shard")))
+                       .select("group", "piece", "rows", "shard", F.col("best.shard").alias("to"),
+                               F.pmod(_order("group", "piece"), F.lit(BUCKETS)).alias("bucket")))
+        wanted = sorted(map(tuple, wishes.groupBy("shard", "to", "bucket").agg(F.sum("rows").alias("rows")).collect()))
         if not wanted:
-            break
-        closed |= {r["to"] for r in wanted} - {to for to, _ in admitted}
-        moves = wishes.join(spark.createDataFrame(admitted, "to int, bucket long"), ["to", "bucket"]).select("group", "piece", "to")
-        cells = reuse(cells.join(moves, ["group", "piece"], "left")
-                      .select("group", "piece", "rows", F.coalesce("to", "shard").alias("shard")))
-    return cells
+            return cells
+        admitted = admit(wanted, room)
+        closed |= {to for _, to, *_ in wanted} - {to for _, to, _ in admitted}
+        if admitted:
+            moves = wishes.join(spark.createDataFrame(admitted, "shard int, to int, bucket long"), ["shard", "to", "bucket"]).select("group", "piece", "to")
+            cells = reuse(cells.join(moves, ["group", "piece"], "left")
+                          .select("group", "piece", "rows", F.coalesce("to", "shard").alias("shard")))
 
 
 def _pick(number: Column, bounds: list[int], values: list[int]) -> Column:
@@ -86,10 +109,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     linked = rows.groupBy("group", "piece").agg(F.count("*").alias("rows"))
     groups = linked.groupBy("group").agg(F.sum("rows").alias("all")).where(F.col("all") > 1).select("group")
     start = F.pmod(F.col("piece"), F.lit(shards)).cast("int").alias("shard")
-    cells = propagate(linked.join(groups, "group").select("group", "piece", "rows", start), shards, total // shards)
+    quota = [total // shards + (k < total % shards) for k in range(shards)]
+    cells = propagate(linked.join(groups, "group").select("group", "piece", "rows", start), quota)
 
     order = ["group", "doc_id", "size"]
-    quota = [total // shards + (k < total % shards) for k in range(shards)]
     placed = rows.join(cells.select("group", "piece", "shard"), ["group", "piece"], "left").drop("piece")
     together = reuse(numbered(placed.where("shard is not null"), ["shard"], order, total))
     fits = F.col("number") < F.element_at(F.array(*map(F.lit, quota)), F.col("shard") + 1)

@@ -30,6 +30,11 @@ def test_a_group_larger_than_a_shard_is_spread_over_few(spark):
     assert len({shard[i] for i in range(400)}) <= 5
 
 
+def test_pairs_stay_whole_where_every_text_occurs_twice(spark):
+    shard = shards_of(spark, [f"text {i % 1000}" for i in range(2000)])
+    assert sum(shard[i] != shard[i + 1000] for i in range(1000)) <= 8
+
+
 def test_odd_tables(spark):
     shards_of(spark, [None, "", None, "x"])
     shards_of(spark, ["all the same"] * 50)
