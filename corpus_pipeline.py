@@ -34,9 +34,10 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def token_encoding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document."""
-    encoded = docs.select("doc_id", "lang", "source", tokens.encode(F.col("text"), tokens.read_definition()).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of every document, and the text that they decode to."""
+    definition = tokens.read_definition()
+    encoded = docs.select("doc_id", "lang", "source", tokens.encode(F.col("text"), definition).alias("ids"))
+    return encoded.select("*", F.size("ids").cast("long").alias("n_tokens"), tokens.decode(F.col("ids"), definition).alias("decoded"))
 
 
 STAGES = [

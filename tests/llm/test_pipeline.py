@@ -1,6 +1,7 @@
 """The corpus pipeline end to end on the odd rows of a small made-up table."""
 
 import corpus_pipeline
+from contrail.llm import tokens
 
 
 def test_pipeline_keeps_one_clean_copy_and_encodes_it(spark, tmp_path):
@@ -13,3 +14,5 @@ def test_pipeline_keeps_one_clean_copy_and_encodes_it(spark, tmp_path):
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert [r["doc_id"] for r in found] == [1] and found[0]["n_tokens"] > 120
+    tokenizer = tokens._load(tokens.read_definition())
+    assert found[0]["decoded"] == tokenizer.decode(found[0]["ids"], skip_special_tokens=False)
