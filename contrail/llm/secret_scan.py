@@ -86,14 +86,15 @@ def _joined(spans: Column) -> Column:
 def secret_report(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Counts, a digest of the known forms and all spans: one row per row of ``docs``.
 
-    Spans are ordered by start. A random string within a known form isn't listed again. A
+    Spans are ordered by start. Strings without a letter, such as numbers and rulers, are not
+    judged for randomness. A random string within a known form isn't listed again. A
     null or empty text has no spans; repeated rows are judged alike. Only doc_id and text
     are read.
     """
     table = train(docs.select("text"), rows)
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(located(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
-    strings = F.filter(located(text, STRING, "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+    strings = F.filter(located(text, STRING, "random"), lambda s: s["value"].rlike("[A-Za-z]"))
     found = docs.select("doc_id", F.array_sort(F.concat(assigned, located(text, ACCESS, "access"), located(text, HEX, "hex"))).alias("base"), strings.alias("strings"))
     base = F.col("base")
     added = F.filter("strings", lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (randomness(s["value"], table) > MARGIN))
