@@ -10,7 +10,8 @@ from contrail.session import reuse
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
+# At similarity 0.8 one pair of fingerprints in 40 differs by more than 15 bits, and one in 3,000 by more than 20.
+RADIUS = 20
 # Benchmarks with fewer shingles than this (some 40 MB) are sent to every executor.
 BROADCAST_SHINGLES = 1_000_000
 

@@ -35,3 +35,11 @@ def test_clean_texts_stay_beside_a_contaminated_one_with_the_same_id(spark):
     docs = spark.createDataFrame([(i, t) for i in (None, 5) for t in (f"{item} {i}", f"a clean text {i}")], "doc_id long, text string")
     kept = contamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {tuple(r) for r in kept.collect()} == {(None, "a clean text None"), (5, "a clean text 5")}
+
+
+def test_near_copies_at_the_least_similarity_are_found_but_for_one_in_hundreds(spark):
+    rng = random.Random(3)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(49)] for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join([*w[:24], "changed", *w[25:]])) for i, w in enumerate(items)], "doc_id long, text string")
+    found = contamination.find_passages(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found) and len(found) >= 399
