@@ -2,21 +2,20 @@
 
 Texts are cut before white space that follows a word and begins with a blank or a new line. Both tokenizers end a token there
 whatever surrounds it, so a text's alignment is that of its words put together, and each
-task aligns every distinct word of a block of texts once.
+worker aligns a distinct word once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +28,16 @@ from contrail.session import reuse
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BLOCK_BYTES = 8_000_000
+# Words encoded at a time; longer strings leave the processor's caches.
+WORDS = 200
 # Pairs whose counts a task holds at a time: 20 bytes each.
 TABLE_PAIRS = 8_000_000
+# Words whose alignment a worker keeps: some 300 bytes each.
+TABLE_WORDS = 600_000
 BLANK = "▁"
 # White space of Unicode, as the vocabularies' own patterns take it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CUT = r"\x20\n"
-WORD = regex.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?![{CUT}])[{SPACE}]+[^{SPACE}]*)*|[{SPACE}]+")
-OPEN = regex.compile(rf"[{SPACE}]\Z")
+SPACES = frozenset(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
 
 
 class PieceVocabulary:
@@ -45,8 +46,9 @@ class PieceVocabulary:
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         texts = [self.model.id_to_piece(i).replace(BLANK, " ") for i in range(self.model.get_piece_size())]
-        if any(regex.search(f"[^{SPACE}][{CUT}]", t) for t in texts):
-            raise ValueError("pieces that go on behind white space can't be aligned word by word")
+        plain = [t for i, t in enumerate(texts) if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
+        if any(re.search(r"[!-~][\x20\n]|[A-Za-z][\x00-@\[-`{-\x7F]", t) for t in plain):
+            raise ValueError("pieces that go on behind a word's end can't be aligned word by word")
         self.pieces = [bytes([int(t[3:5], 16)]) if self.model.is_byte(i) else t.encode() for i, t in enumerate(texts)]
         self.sizes = np.array([len(p) for p in self.pieces], np.int64)
 
@@ -69,6 +71,12 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - _starts(sizes)[:-1], sizes) + np.arange(sizes.sum())
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; by sorting, which takes half the time of numpy's own way here."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
+
+
 def _counted(group: np.ndarray, ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (group, id) in order, with how often each occurs."""
     keys, times = np.unique(group * base + ids, return_counts=True)
@@ -88,6 +96,18 @@ class Alignment:
     times: np.ndarray
     lost: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Alignment:
+        """The alignment of some of the words."""
+        links = np.diff(self.link_starts)[rows]
+        held = _ranges(self.link_starts[rows], links)
+        return Alignment(self.n_a[rows], self.n_b[rows], self.n_groups[rows], self.groups.take(pa.array(rows)), _starts(links),
+                         self.pairs[held], self.times[held], self.lost[rows])
+
+    def followed_by(self, more: Alignment) -> Alignment:
+        joined = {f: np.concatenate([getattr(self, f), getattr(more, f)]) for f in ("n_a", "n_b", "n_groups", "pairs", "times", "lost")}
+        return Alignment(groups=pa.concat_arrays([self.groups, more.groups]),
+                         link_starts=np.concatenate([self.link_starts, more.link_starts[1:] + self.link_starts[-1]]), **joined)
+
 
 def _listed(ids: np.ndarray, starts: np.ndarray, mark: str) -> pa.Array:
     texts = pa.array(ids).cast(pa.string()) if isinstance(ids, np.ndarray) else ids
@@ -95,31 +115,32 @@ def _listed(ids: np.ndarray, starts: np.ndarray, mark: str) -> pa.Array:
 
 
 def align_words(words: list[str], first: bytes, second: bytes) -> Alignment:
-    """Align distinct words, each beginning with white space.
+    """Align distinct words.
 
-    All words are encoded as one text, but for those that end a text with white space. A word whose bytes a tokenizer doesn't give back is
+    Words that begin with a blank or new line and end visibly are encoded many at a time, as
+    both tokenizers end a token between them, the others alone. A word whose bytes a tokenizer doesn't give back is
     ``lost``, as is every text with it.
     """
     a, b = byte_vocabulary(first, False), _piece_vocabulary(second)
-    last = [OPEN.search(w) is not None for w in words]
+    alone = [w[0] not in " \n" or w[-1] in SPACES for w in words]
     lost = np.array([BLANK in w for w in words], bool)
 
     def tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
-        # The word in front keeps the blank that the second tokenizer adds apart.
+        # The letter in front keeps the blank that the second tokenizer adds apart.
         of_b = b.encode(" a" + text)[1:]
         return np.array(a.encode(text), np.int64), of_b
 
-    plain = [w for w, gone, ends in zip(words, lost, last) if not gone and not ends]
-    ids = [tokens("".join(plain))]
-    if b.sizes[ids[0][1]].sum() != sum(len(w.encode()) for w in plain):
+    plain = [w for w, gone, own in zip(words, lost, alone) if not gone and not own]
+    ids = [tokens("".join(plain[i:i + WORDS])) for i in range(0, len(plain), WORDS)]
+    if sum(b.sizes[i].sum() for _, i in ids) != len("".join(plain).encode()):
         ids = []  # some word is changed: find it
         for i, w in enumerate(words):
-            if not lost[i] and not last[i]:
+            if not lost[i] and not alone[i]:
                 one = tokens(w)
                 lost[i] = b"".join(b.pieces[j] for j in one[1]) != w.encode()
                 ids += [] if lost[i] else [one]
-    order = [i for i in range(len(words)) if not lost[i] and not last[i]]
-    for i in np.flatnonzero(last):
+    order = [i for i in range(len(words)) if not lost[i] and not alone[i]]
+    for i in np.flatnonzero(np.array(alone, bool) & ~lost):
         one = tokens(words[i])
         lost[i] = b"".join(b.pieces[j] for j in one[1]) != words[i].encode()
         if not lost[i]:
@@ -128,8 +149,11 @@ def align_words(words: list[str], first: bytes, second: bytes) -> Alignment:
     ids_a, ids_b = (np.concatenate([np.empty(0, np.int64), *part]) for part in zip(*ids)) if ids else (np.empty(0, np.int64),) * 2
 
     ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
-    shared = np.intersect1d(ends_a, ends_b)
-    group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+    near = np.searchsorted(ends_b, ends_a)
+    closes_a, closes_b = np.append(ends_b, 0)[near] == ends_a, np.zeros(len(ends_b), bool)
+    closes_b[near[closes_a]] = True
+    shared = ends_a[closes_a]
+    group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
     word_ends = np.cumsum([len(words[i].encode()) for i in order]).astype(np.int64)
     word_of_group = np.searchsorted(word_ends, shared)
 
@@ -157,6 +181,29 @@ def align_words(words: list[str], first: bytes, second: bytes) -> Alignment:
     return Alignment(n_a, n_b, n_groups, texts, _starts(n_links), keys[taken], times[taken], lost)
 
 
+class WordTable:
+    """The alignment of the words seen so far; it starts anew beyond ``limit`` words."""
+
+    def __init__(self, first: bytes, second: bytes, limit: int = TABLE_WORDS):
+        self.vocabularies, self.limit = (first, second), limit
+        self.rows: dict[str, int] = {}
+        self.aligned = align_words([], first, second)
+
+    def align(self, words: list[str]) -> Alignment:
+        if len(self.rows) > self.limit:
+            self.rows, self.aligned = {}, align_words([], *self.vocabularies)
+        new = [w for w in words if w not in self.rows]
+        self.aligned = self.aligned.followed_by(align_words(new, *self.vocabularies))
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        return self.aligned.take(np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words)))
+
+
+@cache
+def _word_table(first: bytes, second: bytes) -> WordTable:
+    """One table for all tasks that a Python worker runs."""
+    return WordTable(first, second)
+
+
 @dataclass
 class Block:
     """A block of texts as positions in the alignment of its distinct words."""
@@ -170,13 +217,26 @@ class Block:
         return np.diff(_starts(of_word[self.words])[self.starts])
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each text with a blank before it, and where the words of each text start."""
+    padded = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    _, offsets, data = padded.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(padded) + 1)
+    letters = np.frombuffer(data, np.uint8, ends[-1]) if data else np.empty(0, np.uint8)
+    visible, blank = (letters > 32) & (letters < 127), (letters == 32) | (letters == 10)
+    letter = ((letters | 32) >= 97) & ((letters | 32) <= 122)
+    cuts = np.flatnonzero(letter[:-1] & ~letter[1:] & (letters[1:] < 128) | visible[:-1] & blank[1:]).astype(np.int32) + 1
+    bounds = _distinct(np.concatenate([ends, cuts]))
+    words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), data])
+    return words, np.searchsorted(bounds, ends)
+
+
 def align_texts(texts: pa.Array, first: bytes, second: bytes) -> Block:
     """Align texts (none null), each with a blank before it; texts that a tokenizer changes get no words."""
-    found = [WORD.findall(" " + t) if t else [] for t in texts.to_pylist()]
-    distinct = {w: i for i, w in enumerate(dict.fromkeys(chain(*found)))}
-    aligned = align_words(list(distinct), first, second)
-    words = np.fromiter(map(distinct.__getitem__, chain(*found)), np.int64)
-    starts = _starts(np.array([len(f) for f in found], np.int64))
+    found, starts = split_words(texts)
+    coded = found.dictionary_encode()
+    aligned = _word_table(first, second).align(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    words = coded.indices.to_numpy().astype(np.int64)
     lost = np.diff(_starts(aligned.lost[words])[starts]) > 0
     kept = ~np.repeat(lost, np.diff(starts))
     return Block(words[kept], _starts(np.where(lost, 0, np.diff(starts))), aligned)
@@ -186,12 +246,12 @@ def pairs_of_block(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked pairs of a block, and the number of its texts with each."""
     aligned, base = block.aligned, len(block.aligned.n_a) or 1
     text = np.repeat(np.arange(len(block.starts) - 1), np.diff(block.starts))
-    own = np.unique(text * base + block.words)
+    own = _distinct(text * base + block.words)
     text, word = own // base, own % base
     sizes = np.diff(aligned.link_starts)[word]
     pairs, place = np.unique(aligned.pairs, return_inverse=True)
     held = np.repeat(text, sizes) * (len(pairs) or 1) + place[_ranges(aligned.link_starts[word], sizes)]
-    return pairs, np.bincount(np.unique(held) % (len(pairs) or 1), minlength=len(pairs))
+    return pairs, np.bincount(_distinct(held) % (len(pairs) or 1), minlength=len(pairs))
 
 
 def _pair_table(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:

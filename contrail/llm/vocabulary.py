@@ -39,6 +39,7 @@ class ByteVocabulary:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
         content = json.loads(definition)
         added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        self._special = special
         letters = _byte_of_letter()
         ranks = {bytes(letters[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in added}
         self._fast = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added if special else {})
@@ -52,7 +53,7 @@ class ByteVocabulary:
 
     def encode(self, text: str) -> list[int]:
         try:
-            return self._fast.encode(text, allowed_special="all", disallowed_special=())
+            return self._fast.encode(text, allowed_special="all") if self._special else self._fast.encode_ordinary(text)
         except ValueError:  # a run of white space too long for its pattern matcher
             return self._exact.encode(text, add_special_tokens=False).ids
 
