@@ -25,7 +25,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A web address is personal if it carries a user's name before the host.
 LOGIN = re.compile(r"://[^\s/?#@\"'<>]+@[A-Za-z0-9.-]+[^\s\"'<>]*")
-ACCOUNT = re.compile(r"(?:[ \t]*(?:number|no\.?|nr\.?|id))?[ \t]*[:=#]?[ \t]*((?:[A-Za-z]{1,4})?[0-9](?:[ -]?[0-9A-Za-z])*[0-9])(?![0-9A-Za-z])", re.I)
+BETWEEN_CUE_AND_NUMBER = re.compile(r"(?:[ \t]{0,9}(?:number|no\.?|nr\.?|id))?[ \t]{0,9}[:=#]?[ \t]{0,9}", re.I | re.A)
+# One group of letters and digits, then groups of digits.
+ACCOUNT = re.compile(r"[A-Za-z]{0,4}[0-9][0-9A-Za-z]{0,19}(?:[ -][0-9]{1,20}){0,9}(?![0-9A-Za-z])")
+LETTERS_AND_DIGITS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
 CUES = ("iban", "account", "passport", "ssn", "social security")
 
 
@@ -40,8 +43,21 @@ def _small(part: str) -> bool:
 
 
 def _iban(code: str) -> bool:
-    code = re.sub("[ -]", "", code).upper()
-    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    return (15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit()
+            and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1)
+
+
+def _iban_end(text: str, begin: int) -> int | None:
+    """Where the longest valid code that starts here ends; blanks or hyphens may part its groups."""
+    code, end = "", None
+    for at in range(begin, len(text)):
+        if text[at] in LETTERS_AND_DIGITS and len(code) < 34:
+            code += text[at]
+            if text[at + 1:at + 2] not in LETTERS_AND_DIGITS and _iban(code):
+                end = at + 1
+        elif text[at] not in " -" or text[at - 1] in " -":
+            break
+    return end
 
 
 def _email(text: str, at: int, done: int) -> tuple[int, int, bool] | None:
@@ -81,10 +97,14 @@ def _url(text: str, at: int, done: int) -> tuple[int, int, bool] | None:
 
 def _account(text: str, at: int, done: int) -> tuple[int, int, bool] | None:
     cue = next(c for c in CUES if text[at:at + len(c)].lower() == c)
-    found = ACCOUNT.match(text, at + len(cue))
-    if not found or at and text[at - 1].isalnum():
+    if at and text[at - 1].isalnum():
         return None
-    return found.start(1), found.end(1), _iban(found[1]) if cue == "iban" else 6 <= sum(map(str.isdigit, found[1])) <= 20
+    begin = BETWEEN_CUE_AND_NUMBER.match(text, at + len(cue)).end()
+    if cue == "iban":
+        end = _iban_end(text, begin)
+        return end and (begin, end, True)
+    found = ACCOUNT.match(text, begin)
+    return found and (begin, found.end(), 6 <= sum(c in DIGITS for c in found[0]) <= 20)
 
 
 PARSERS: dict[str, Callable[[str, int, int], tuple[int, int, bool] | None]] = {

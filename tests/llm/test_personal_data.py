@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +51,36 @@ def test_cues_add_accounts_and_logins():
         ("url", "ftp://user:pw@host.example/x"), ("account", "DE89 3704 0044 0532 0130 00"), ("account", "078-05-1120")]
 
 
+def accounts(text):
+    return [text[b:e] for k, b, e in pd.find_spans(text) if k == "account"]
+
+
+def test_numbers_end_where_prose_goes_on():
+    assert accounts("account 12345678 was opened in 2021") == ["12345678"]
+    assert accounts("account 20 people in 2019") == []
+    assert accounts("IBAN DE89 3704 0044 0532 0130 00 was used in 2021") == ["DE89 3704 0044 0532 0130 00"]
+    assert accounts("IBAN: DE89-3704-0044-0532-0130-00 2021") == ["DE89-3704-0044-0532-0130-00"]
+    assert accounts("iban DE89 3704 0044 0532 0130 01") == accounts("subaccount 12345678") == []
+    assert accounts("iban 1234567890123 İ 55") == []
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from(["iban ", "IBAN", "account no. ", "passport", "SSN ", "Social Security", "@", "://", "+1", "1.1", "4 1"]),
+                          st.text(max_size=12), st.text(st.sampled_from("İıſK²٣ -0123456789AZaz"), max_size=30)), max_size=12).map("".join))
+def test_any_text_around_cues_gives_spans_inside_it(text):
+    assert all(0 <= b < e <= len(text) for _, b, e in pd.find_spans(text))
+
+
+def test_time_grows_with_the_text():
+    def seconds(text):
+        start = time.process_time()
+        pd.find_spans(text)
+        return time.process_time() - start
+
+    for part in ("account 1x ", "iban DE89 ", "a://b:c@d ", "1.1.1 "):
+        assert min(seconds(part * 80_000) for _ in range(2)) < 30 * min(seconds(part * 8_000) for _ in range(3))
+
+
 def test_masking_keeps_rows_columns_and_other_text(spark):
     docs = spark.createDataFrame([(1, "mail a@b.example now", "x"), (1, "mail a@b.example now", "x"), (2, None, None), (None, "", "y")],
                                  "doc_id long, text string, found string")
