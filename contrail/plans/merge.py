@@ -40,6 +40,12 @@ class Sources:
         """The sources of a folder; sources given in its place are used as they are."""
         return root if isinstance(root, Sources) else cls(spark, root)
 
+    def with_tables(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables replaced."""
+        other = Sources(self.spark, self.root)
+        other.__dict__.update({**self.__dict__, **tables})
+        return other
+
     @cached_property
     def flight_records(self) -> DataFrame:
         return read_table(self.spark, self.root, "flight_records")
@@ -88,9 +94,13 @@ class Sources:
     def forward_filled_weather(self) -> DataFrame:
         return clean_weather(self.processed_weather(), fill="forward")
 
-    def merged(self) -> DataFrame:
+    def merge(self) -> DataFrame:
         return merge_departures(self.cleaned_flights(), self.cleaned_hours(), self.cleaned_weather())
 
+    def merged(self) -> DataFrame:
+        """The merged departures that reports read: computed here, or stored ones where a subclass or caller has them."""
+        return self.merge()
+
     def analysis(self) -> DataFrame:
         return analysis_view(self.merged())
 

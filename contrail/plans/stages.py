@@ -22,7 +22,7 @@ from contrail.plans.preparation import (clean_airport_hours as clean_hour_rows,
                                         process_weather as process_weather_rows)
 from contrail.schemas import BY
 from contrail.session import reuse, temporary_folder
-from contrail.sources.sinks import write_stage
+from contrail.sources.sinks import read_stage, write_stage
 from contrail.sources.tables import scan_monthly_csv, study_airport_years
 
 
@@ -116,9 +116,9 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
         """Write one output; the airport-years of this run are read back from Parquet outputs,
         so later stages neither recompute the lineage nor touch what earlier runs wrote."""
         path = f"{base}/{name}"
-        write_stage(df, path, format=format, by=by, sort_within=[c for c in ("DATE", "source_seq") if c in df.columns])
+        write_stage(df, path, format=format, by=by, covers=scope, sort_within=[c for c in ("DATE", "source_seq") if c in df.columns])
         if format == "parquet":
-            df = spark.read.schema(df.schema).parquet(path)
+            df = read_stage(spark, path)
             df = df.join(scope, list(BY), "left_semi") if by else df
         outputs[name] = df
         return df
@@ -147,10 +147,9 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
 
     sink("reports/merge_keys", audits.merge_key_check(spark, stored))
     unfit = reuse(unfit_for_merge(hour_rows, weather))
-    # Not split by airport-year: one that has become fit must not keep its old entry.
-    sink("reports/unfit_for_merge", unfit, by=())
+    sink("reports/unfit_for_merge", unfit)
     fit_flights, fit_hours, fit_weather = (rows.join(unfit, list(BY), "left_anti") for rows in (flight_rows, hour_rows, weather))
-    merged = sink("merged_departures", merge_departures(fit_flights, fit_hours, fit_weather)).join(unfit, list(BY), "left_anti")
+    merged = sink("merged_departures", merge_departures(fit_flights, fit_hours, fit_weather))
     sink("analysis_view", analysis_view(merged))
     sink("reports/merge_audit", audits.merge_audit_report(fit_flights, merged))
     return outputs

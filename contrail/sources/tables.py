@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from contrail.functions.expressions import normalize_code
 from contrail.operators.relational import distinct_keys
 from contrail.schemas import BY
+from contrail.sources.sinks import partition_folder, read_ledger, read_stage
 
 # Text that pandas-style CSV readers treat as missing.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN", "-nan", "<NA>")
@@ -103,20 +104,23 @@ def scan_monthly_csv(spark: SparkSession, root: str, required: Sequence[str] = (
     return raw.join(ranks, "__path").select(seq.alias("source_seq"), *values, *source)
 
 
-def load_merged(spark: SparkSession, root: str, airport: str | None = None, year: int | None = None,
+def load_merged(spark: SparkSession, path: str, airport: str | None = None, year: int | None = None,
                 columns: Sequence[str] | None = None) -> DataFrame:
-    """Merged departures written with ``partitionBy('airport', 'dataset_year')``.
+    """Rows of a stage table, such as the merged departures, of all or one airport and year.
 
     Filters on the partition columns prune whole folders; ``columns`` prunes the Parquet read.
+    An airport or year that the table doesn't have is an error, not an empty result.
     """
-    df = spark.read.parquet(root)
-    if airport is not None:
-        df = df.where(F.col("airport") == airport.strip().upper())
-    if year is not None:
-        df = df.where(F.col("dataset_year") == int(year))
-    if columns is not None:
-        df = df.select(*dict.fromkeys(["airport", "dataset_year", *columns]))
-    return df
+    df = read_stage(spark, path)
+    wanted = {"airport": airport and airport.strip().upper(), "dataset_year": year and int(year)}
+    for name, value in wanted.items():
+        if value is not None:
+            df = df.where(F.col(name) == value)
+    if any(v is not None for v in wanted.values()):
+        escaped = [partition_folder(spark, [n], [v]) for n, v in wanted.items() if v is not None]
+        if not any(set(escaped) <= set(part.split("/")) for part in read_ledger(spark, path)["parts"]):
+            raise KeyError(f"{path} holds no {', '.join(escaped)}")
+    return df.select(*dict.fromkeys(["airport", "dataset_year", *columns])) if columns is not None else df
 
 
 def study_airport_years(study_runs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.sources.sinks import write_stage
+from contrail.sources.sinks import unused_folders, write_stage
 from contrail.sources.tables import load_merged, scan_csv, scan_monthly_csv
 
 HEADER = "Year,Origin,Dest,CRSDepTime\n"
@@ -62,6 +62,36 @@ def test_stage_sink_replaces_only_written_airport_years(spark):
     assert "PartitionFilters: [isnotnull(airport" in plan and "AAA" in plan
 
 
+def test_covered_partitions_become_empty_and_a_broken_run_changes_nothing(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "stage")
+    schema = "airport string, dataset_year int, v int"
+    write_stage(spark.createDataFrame([("A B", 2023, 1), ("A B", 2024, 2), ("BBB", 2024, 3)], schema), out)
+    seen_before = load_merged(spark, out)
+    with pytest.raises(Exception):
+        write_stage(spark.range(4).selectExpr("'A B' airport", "2023 dataset_year", "int(raise_error('broken')) v"), out)
+    scope = spark.createDataFrame([("A B", 2023), ("A B", 2024)], "airport string, dataset_year int")
+    assert load_merged(spark, out).count() == 3
+    write_stage(spark.createDataFrame([("A B", 2023, 10)], schema), out, covers=scope)
+    assert sorted(map(tuple, load_merged(spark, out).collect())) == [("A B", 2023, 10), ("BBB", 2024, 3)]
+    assert load_merged(spark, out, "A B", 2024).count() == 0
+    assert seen_before.count() == 3 and len(unused_folders(spark, out)) == 2
+    with pytest.raises(KeyError):
+        load_merged(spark, out, "CCC")
+    write_stage(spark.createDataFrame([], schema), out, covers=scope)
+    write_stage(spark.createDataFrame([], schema), out, covers=spark.createDataFrame([("BBB", 2024)], "airport string, dataset_year int"))
+    assert load_merged(spark, out).collect() == []
+
+
+def test_files_of_an_airport_year_follow_each_other_in_time(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "stage")
+    rows = spark.range(40_000).selectExpr("if(id % 10 < 8, 'HUB', 'AAA') airport", "2024 dataset_year", "id * 7919 % 40000 v", "repeat(uuid(), 20) filler")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    write_stage(rows, out, sort_within=["v"])
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spans = sorted(map(tuple, load_merged(spark, out, "HUB").groupBy(F.input_file_name()).agg(F.min("v"), F.max("v")).select("min(v)", "max(v)").collect()))
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_stage_files_are_ordered_and_nulls_come_last(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "stage")
     rows = [("AAA", 2024, v) for v in (3, None, 1, 2)] + [("BBB", 2024, 5)]

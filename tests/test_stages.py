@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import stages
 from contrail.schemas import BY
+from contrail.sources.sinks import read_stage
 from contrail.sources.tables import load_merged
 
 
@@ -20,7 +21,7 @@ def test_build_stages_writes_every_stage_and_the_merge_matches_the_query(spark,
     for name in ("flights_extract", "flights_cleaned", "airport_hours_cleaned", "weather_cleaned", "merged_departures",
                  "analysis_view", "reports/merge_audit", "reports/merge_keys", "flights_quarantine", "reports/clock_check",
                  "reports/hourly_coverage", "reports/weather_range_check"):
-        assert os.path.isdir(paths[name]), name
+        assert read_stage(spark, paths[name]).columns, name
     written = load_merged(spark, paths["merged_departures"])
     direct = stages.merge_departures_query(spark, sf0001).select(*written.columns)
     assert written.count() == direct.count()
@@ -45,12 +46,30 @@ def test_a_refresh_of_one_airport_year_accounts_for_its_rows_and_leaves_the_othe
     rows = {r["stage"]: r for r in stages.refresh_study_data(spark, root, out).collect()}
     assert {(r["airport"], r["dataset_year"]) for r in rows.values()} == {("GCD", 2024)}
     touched = {folder for folder, _ in before ^ files()}
-    assert touched == {os.path.join(paths["merged_departures"], "airport=GCD", "dataset_year=2024")}
+    assert {os.path.dirname(folder) for folder in touched} == {os.path.join(paths["merged_departures"], "airport=GCD", "dataset_year=2024")}
     expected = {"flights": stages.clean_flights, "airport_hours": stages.clean_airport_hours, "weather": stages.clean_weather,
                 "merged": stages.merge_departures_query}
     assert {k: r["rows_out"] for k, r in rows.items()} == {k: query(spark, root).count() for k, query in expected.items()}
 
 
+def test_corrected_tables_leave_no_old_row(spark, sf0001):
+    """Rows without a clock are set aside; once corrected, none may be counted again."""
+    out, root = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    for name in ("airport_hours", "weather_obs", "stations", "study_runs"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    flights = spark.read.parquet(os.path.join(sf0001, "flight_records.parquet"))
+
+    def refreshed(folder, clock):
+        flights.withColumn("CRSDepTime", clock).write.mode("overwrite").parquet(os.path.join(root, "flight_records.parquet"))
+        return sorted(map(tuple, stages.refresh_study_data(spark, root, folder).collect()))
+
+    first = refreshed(out, F.when(F.col("source_seq") % 40 != 0, F.coalesce("CRSDepTime", F.lit("0600"))))
+    again = refreshed(out, F.coalesce("CRSDepTime", F.lit("0600")))
+    assert sum(r[5] for r in first if r[2] == "flights") > 0 == sum(r[5] for r in again if r[2] == "flights")
+    assert again == sorted(map(tuple, stages.refresh_study_data(spark, root, tempfile.mkdtemp(prefix="run-")).collect()))
+    assert load_merged(spark, f"{out}/flights_quarantine").count() == 0
+
+
 def test_repeated_hours_and_untimed_weather_keep_an_airport_year_out_of_the_merge(spark):
     keys = "airport string, dataset_year int, DATE string"
     hours = spark.createDataFrame([("AAA", 2024, "1"), ("AAA", 2024, "1"), ("BBB", 2024, "1"), ("BBB", 2024, "2"), ("CCC", 2024, "1")], keys)
