@@ -11,10 +11,13 @@ sent to the rows, and the rows of a hot group stay where they are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.schemas import BY, TARGETS
 from contrail.session import reuse
@@ -165,53 +168,56 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str
         list(ids), list(values), var_name, value_name)
 
 
+def _pair_sums(values: np.ndarray) -> np.ndarray:
+    """For every pair of columns, over the rows where both are known: rows, and sums of x, y, x², y² and xy."""
+    known = (~np.isnan(values)).astype(float)
+    x = np.nan_to_num(values)
+    return np.stack([known.T @ known, x.T @ known, known.T @ x, (x * x).T @ known, known.T @ (x * x), x.T @ x], axis=-1)
+
+
+PAIR_SUMS = ("pair_rows", "sx", "sy", "sxx", "syy", "sxy")
+
+
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``, over rows where both are non-NULL.
 
     Values are first centred on their group mean (one small aggregate, joined back by
-    group), which keeps the sums below free of cancellation. Each row then emits one
-    (pair, x, y) entry per unordered pair with both values present, and plain sums of
-    x, y, x², y² and xy are aggregated per (group, pair). The aggregate is partial, so each
-    task ships one small buffer per pair and group whatever the group's size. The result is
-    NULL when fewer than two rows or either side is constant there.
+    group), which keeps the sums below free of cancellation. Each task then multiplies whole
+    batches of rows as matrices, with missing values masked out, and hands on one row of
+    sums per group and pair, whatever the number of rows. The result is NULL when fewer than
+    two rows have both values or either side is constant there; NaN counts as missing.
     """
-    means = reuse(df.groupBy(*by).agg(*[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(columns)]))
+    width, keys = len(columns), list(by)
+    means = reuse(df.groupBy(*by).agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(f"__m{i}") for i, c in enumerate(columns)]))
     centred = df.select(*by, *[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(columns)]).join(
-        means, list(by), "inner").select(*by, *[(F.col(f"__c{i}") - F.col(f"__m{i}")).alias(f"__v{i}")
-                                              for i in range(len(columns))])
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    # One SQL expression for all pair entries keeps plan construction to a single call.
-    entries = ", ".join(
-        f"IF(__v{i} IS NOT NULL AND __v{j} IS NOT NULL, named_struct('k', {k}, 'x', __v{i}, 'y', __v{j}), NULL)"
-        for k, (i, j) in enumerate(pairs))
-    long = centred.select(*by, F.inline(F.expr(f"filter(array({entries}), e -> e IS NOT NULL)")))
-    stats = long.groupBy(*by, "k").agg(
-        F.count("*").alias("pair_rows"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        means, keys, "inner").select(*by, *[(F.col(f"__c{i}") - F.col(f"__m{i}")).alias(f"__v{i}") for i in range(width)])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        kinds = None
+        for batch in batches:
+            kinds = [batch.schema.field(k).type for k in keys]
+            groups = pa.StructArray.from_arrays(batch.columns[:len(keys)], names=keys).to_pylist()
+            codes = {g: i for i, g in enumerate(dict.fromkeys(tuple(g.values()) for g in groups))}
+            code = np.fromiter((codes[tuple(g.values())] for g in groups), np.int64, len(groups))
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[len(keys):]])
+            for group, i in codes.items():
+                sums[group] = sums.get(group, 0) + _pair_sums(values[code == i])
+        for group, found in sums.items():
+            flat, place = found.reshape(-1, len(PAIR_SUMS)), np.arange(width * width)
+            yield pa.record_batch({**{k: pa.array([v] * len(flat), t) for k, v, t in zip(keys, group, kinds)}, "a": pa.array(place // width, pa.int32()),
+                                   "b": pa.array(place % width, pa.int32()), **{n: pa.array(flat[:, i]) for i, n in enumerate(PAIR_SUMS)}})
+
+    schema = T.StructType([*(df.schema[k] for k in keys), *(T.StructField(n, T.IntegerType()) for n in ("a", "b")), *(T.StructField(n, T.DoubleType()) for n in PAIR_SUMS)])
+    stats = centred.mapInArrow(summed, schema).groupBy(*by, "a", "b").agg(*[F.sum(n).alias(n) for n in PAIR_SUMS])
     n = F.col("pair_rows")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
-    scale_x = F.col("sxx") * 1e-12
-    scale_y = F.col("syy") * 1e-12
-    corr = F.when((n >= 2) & (var_x > scale_x) & (var_y > scale_y) & (var_x > 0) & (var_y > 0),
-                  F.try_divide(cov, F.sqrt(var_x * var_y)))
-    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-    diagonal = F.expr("array(" + ", ".join("true" if i == j else "false" for i, j in pairs) + ")")
-    corr = F.when(F.element_at(diagonal, F.col("k") + 1) & corr.isNotNull(), F.lit(1.0)).otherwise(corr)
-    names = F.expr("array(" + ", ".join(f"named_struct('a', '{columns[i]}', 'b', '{columns[j]}')" for i, j in pairs) + ")")
-    present = stats.select(*by, F.element_at(names, F.col("k") + 1).alias("__p"), "pair_rows", corr.alias("correlation"))
-    mirrored = present.select(*by, F.explode(F.array_distinct(F.array(
-        F.struct(F.col("__p.a").alias("column_a"), F.col("__p.b").alias("column_b")),
-        F.struct(F.col("__p.b").alias("column_a"), F.col("__p.a").alias("column_b"))))).alias("__o"),
-        "pair_rows", "correlation").select(*by, "__o.*", "pair_rows", "correlation")
-    grid = F.expr("array(" + ", ".join(f"named_struct('column_a', '{a}', 'column_b', '{b}')"
-                                       for a in columns for b in columns) + ")")
-    spine = means.select(*by, F.inline(grid))
-    out = spine.join(mirrored, [*by, "column_a", "column_b"], "left")
-    return out.select(*by, "column_a", "column_b", F.coalesce(F.col("pair_rows"), F.lit(0)).cast("long").alias("pair_rows"),
-                      "correlation")
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
+    var_x, var_y = (F.col(f"s{v}{v}") - F.try_divide(F.col(f"s{v}") * F.col(f"s{v}"), n) for v in "xy")
+    varies = (n >= 2) & (var_x > F.col("sxx") * 1e-12) & (var_y > F.col("syy") * 1e-12) & (var_x > 0) & (var_y > 0)
+    ratio = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(var_x * var_y)))))
+    names = F.array(*map(F.lit, columns))
+    return stats.select(*by, F.get(names, F.col("a")).alias("column_a"), F.get(names, F.col("b")).alias("column_b"),
+                        n.cast("long").alias("pair_rows"), F.when(varies, ratio).alias("correlation"))
 
 
 def box_stats(long_df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

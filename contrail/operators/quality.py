@@ -50,17 +50,28 @@ def missing_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = B
     return wide.select(*by, F.inline(rows))
 
 
+def surplus_copies(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
+    """``rows`` and ``surplus_rows`` per group: rows beyond the first of those equal in all ``columns``, NULLs equal.
+
+    Rows are told apart by a hash first, and only those whose hash repeats are compared
+    whole, so a row without a copy never travels. ``df`` is read twice.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+    counts = hashed.groupBy(*by, "__hash").agg(F.count("*").alias("__n"))
+    repeated = counts.where("__n > 1").select(*by, "__hash")
+    whole = (hashed.join(repeated, [*by, "__hash"], "left_semi").groupBy(*by, *[F.col(f"`{c}`") for c in columns if c not in by])
+             .agg((F.count("*") - 1).alias("__more")).groupBy(*by).agg(F.sum("__more").alias("surplus_rows")))
+    return counts.groupBy(*by).agg(F.sum("__n").alias("rows")).join(whole, list(by), "left").fillna(0, ["surplus_rows"])
+
+
 def duplicate_counts(df: DataFrame, columns: Sequence[str], key: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
-    """Rows, surplus whole-row copies over ``columns`` and rows whose ``key`` is shared.
+    """Rows, surplus whole-row copies over ``columns`` and rows whose ``key`` is shared, NULLs equal.
 
-    NULLs compare equal (grouping treats them as one value). Both counts come from grouped
-    counts with partial aggregation, so a heavily repeated row is combined map-side.
+    Keys are counted with partial aggregation, so a heavily repeated one is combined map-side.
     """
-    whole = (df.groupBy(*by, *[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("__n"))
-             .groupBy(*by).agg(F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("surplus_rows")))
     keyed = (df.groupBy(*by, *[F.col(f"`{c}`") for c in key]).agg(F.count("*").alias("__n"))
              .groupBy(*by).agg(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(F.lit(0))).alias("key_shared_rows")))
-    return whole.join(keyed, list(by), "inner").select(
+    return surplus_copies(df, columns, by).join(keyed, list(by), "inner").select(
         *by, F.col("rows").cast("long"), F.col("surplus_rows").cast("long"), F.col("key_shared_rows").cast("long"))
 
 

@@ -1,44 +1,15 @@
-"""Projections, filters, samples, pivots and set operations over any keyed table."""
+"""Samples and set operations over any keyed table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.schemas import BY
 
 
-def null_only_columns_of(df: DataFrame, by: Sequence[str] = ()) -> list[str]:
-    """Columns with no value in any row (one aggregate pass; only the names reach the driver)."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
-    return [c for c in df.columns if counts[c] == 0 and c not in by]
-
-
-def drop_null_only_columns(df: DataFrame, keep: Sequence[str] = ("source_seq", *BY)) -> DataFrame:
-    """Drop columns that hold no value anywhere, never the key columns in ``keep``."""
-    return df.drop(*[c for c in null_only_columns_of(df) if c not in keep])
-
-
-def drop_listed_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop a fixed list of columns; names that are absent are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
-def prefix_columns(df: DataFrame, prefix: str, renames: Mapping[str, str] | None = None,
-                   keep: Sequence[str] = ()) -> DataFrame:
-    """Namespace a source: fixed renames first, then ``prefix`` with spaces as underscores."""
-    renames = dict(renames or {})
-    out = []
-    for c in df.columns:
-        if c in keep:
-            out.append(F.col(f"`{c}`"))
-        else:
-            out.append(F.col(f"`{c}`").alias(renames.get(c, prefix + c.replace(" ", "_"))))
-    return df.select(*out)
-
-
 def reproducible_sample(df: DataFrame, n: int, key: Sequence[str], by: Sequence[str] = BY, seed: int = 42,
                         spread: int = 1024) -> DataFrame:
     """Exactly ``min(n, rows)`` rows per group, chosen by a seeded hash of ``key``.
@@ -55,46 +26,6 @@ def reproducible_sample(df: DataFrame, n: int, key: Sequence[str], by: Sequence[
     return final.where(F.col("__r") <= n).drop("__h", "__slice", "__r")
 
 
-def category_rate(df: DataFrame, category: str, target: str, by: Sequence[str] = BY, min_count: int = 1,
-                  top_n: int | None = None) -> DataFrame:
-    """``Flights`` (rows) and ``DelayRate`` (mean of the non-NULL target, a fraction) per category.
-
-    Groups below ``min_count`` rows are dropped; ``top_n`` keeps the largest groups, ties by
-    category. NULL categories are excluded.
-    """
-    stats = df.where(F.col(category).isNotNull()).groupBy(*by, category).agg(
-        F.count("*").alias("Flights"), F.avg(F.col(target).cast("double")).alias("DelayRate"))
-    stats = stats.where(F.col("Flights") >= min_count)
-    if top_n is not None:
-        w = Window.partitionBy(*by).orderBy(F.col("Flights").desc(), F.col(category).asc())
-        stats = stats.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= top_n).drop("__r")
-    return stats
-
-
-def interaction_pivot(df: DataFrame, index: str, columns: str, values: Sequence, target: str,
-                      by: Sequence[str] = BY) -> DataFrame:
-    """Percent of the target per ``index`` row and ``columns`` value; empty cells are NULL.
-
-    The column values are given, so the pivot needs no pass to discover them.
-    """
-    return (df.where(F.col(index).isNotNull()).groupBy(*by, index).pivot(columns, list(values))
-            .agg(F.avg(F.col(target).cast("double")) * 100))
-
-
-def first_rows(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> DataFrame:
-    """The first ``n`` rows by ``order`` (a top-k, not a full sort), for previews and examples."""
-    return df.orderBy(*order).limit(n)
-
-
-def sort_stable(df: DataFrame, keys: Sequence[str], tie: str = "source_seq", within_partitions: bool = False) -> DataFrame:
-    """Sort by ``keys`` with NULLs last and source order breaking ties.
-
-    ``within_partitions`` sorts each partition only, as stage sinks do, with no global shuffle.
-    """
-    order = [F.col(k).asc_nulls_last() for k in keys] + [F.col(tie).asc()]
-    return df.sortWithinPartitions(*order) if within_partitions else df.orderBy(*order)
-
-
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Union-all aligned by column name; columns absent from a part become NULL."""
     out = dfs[0]

@@ -105,46 +105,43 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str], by
     return filled.drop(bucket_col, *[f"__own_{c}" for c in columns], *[f"__carry_{c}" for c in columns])
 
 
+# Halving steps of a search in arrays of up to 131,071 entries.
+HALVINGS = tuple(1 << k for k in reversed(range(17)))
+
+
+def last_at_or_before(series: Column, time: Column, field: str) -> Column:
+    """The last entry of an array sorted by ``field`` that isn't later than ``time``, found by bisection."""
+    def step(found: Column, width: Column) -> Column:
+        return F.when(F.get(series, found + width - 1)[field] <= time, found + width).otherwise(found)
+
+    count = F.aggregate(F.array(*map(F.lit, HALVINGS)), F.lit(0), step)
+    return F.get(series, count - 1)
+
+
 def join_asof_backward(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, by: Sequence[str],
-                       right_order: str, payload: Sequence[str], tolerance_minutes: float = 90.0,
-                       bucket: bool = True) -> DataFrame:
+                       right_order: str, payload: Sequence[str], tolerance_minutes: float = 90.0) -> DataFrame:
     """Attach to each left row the latest right row at or before it, within a tolerance.
 
     Exact matches and an age of exactly the tolerance qualify. On equal right timestamps
     the highest ``right_order`` wins. One output row per left row; right fields come from a
     single right row, never mixed.
 
-    The two sides are unioned and one running window carries the last right row forward
-    as a struct. With ``bucket`` the window key adds the calendar day, and every right row
-    is copied into each day its ``[ts, ts + tolerance]`` span touches, so a long or hot
-    series is cut into day-sized window partitions.
+    The right side becomes one sorted array per series and day, with every row in each day
+    that its ``[ts, ts + tolerance]`` span touches. Left rows find their day's array through
+    a hash join and search it by bisection, so they are neither sorted nor gathered, however
+    long or hot a series is.
     """
-    side, bucket_col, seq = "__side", "__bucket", "__order"
-    right_rows = right.where(F.col(right_ts).isNotNull())
-    for k in by:
-        right_rows = right_rows.where(F.col(k).isNotNull())
-    packed = F.struct(F.col(right_ts).alias("__right_ts"), *[F.col(c) for c in payload])
-    r = right_rows.select(*by, F.col(right_ts).alias("__ts"), F.lit(0).alias(side), F.col(right_order).alias(seq),
-                          packed.alias("__right"))
-    left_cols = left.columns
-    l = left.select(*by, F.col(left_ts).alias("__ts"), F.lit(1).alias(side), F.lit(None).cast("long").alias(seq),
-                    F.lit(None).cast(r.schema["__right"].dataType).alias("__right"),
-                    F.struct(*[F.col(f"`{c}`") for c in left_cols]).alias("__left"))
-    r = r.withColumn("__left", F.lit(None).cast(l.schema["__left"].dataType))
-    keys = list(by)
-    if bucket:
-        reach = F.timestamp_add("MINUTE", F.lit(int(tolerance_minutes)) + F.lit(1), F.col("__ts"))
-        r = r.withColumn(bucket_col, F.explode(F.sequence(F.to_date("__ts"), F.to_date(reach))))
-        l = l.withColumn(bucket_col, F.to_date("__ts"))
-        keys.append(bucket_col)
-    both = l.unionByName(r)
-    w = (Window.partitionBy(*keys).orderBy(F.col("__ts").asc_nulls_first(), F.col(side), F.col(seq))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = both.withColumn("__match", F.last("__right", ignorenulls=True).over(w)).where(F.col(side) == 1)
-    fresh = F.col("__match").isNotNull() & F.col("__ts").isNotNull() & (
-        age_minutes(F.col("__ts"), F.col("__match")["__right_ts"]) <= F.lit(float(tolerance_minutes)))
-    out = matched.select("__left.*", *[F.when(fresh, F.col("__match")[c]).alias(c) for c in payload])
-    return out
+    times, day = "__series", "__day"
+    reach = F.timestamp_add("MINUTE", F.lit(int(tolerance_minutes) + 1), F.col(right_ts))
+    entry = F.struct(F.col(right_ts).alias("__right_ts"), F.col(right_order).alias("__order"), *[F.col(c).alias(f"__p_{c}") for c in payload])
+    series = (right.where(F.col(right_ts).isNotNull())
+              .select(*[F.col(k).alias(f"__k_{k}") for k in by], entry.alias("entry"), F.explode(F.sequence(F.to_date(right_ts), F.to_date(reach))).alias(day))
+              .groupBy(*[f"__k_{k}" for k in by], day).agg(F.array_sort(F.collect_list("entry")).alias(times)))
+    same = [F.col(k) == F.col(f"__k_{k}") for k in by]
+    joined = left.join(series.hint("shuffle_hash"), [*same, F.to_date(left_ts) == F.col(day)], "left")
+    found = joined.select(*[f"`{c}`" for c in left.columns], last_at_or_before(F.col(times), F.col(left_ts), "__right_ts").alias("__match"))
+    fresh = age_minutes(F.col(left_ts), F.col("__match.__right_ts")) <= F.lit(float(tolerance_minutes))
+    return found.select(*[f"`{c}`" for c in left.columns], *[F.when(fresh, F.col(f"__match.__p_{c}")).alias(c) for c in payload])
 
 
 def missing_hours(df: DataFrame, ts: str, by: Sequence[str]) -> DataFrame:

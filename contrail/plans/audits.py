@@ -17,6 +17,7 @@ from contrail.operators import quality as Q
 from contrail.operators.relational import union_by_name
 from contrail.operators.timeseries import consecutive_gaps, missing_hours, order_violations
 from contrail.plans.merge import Sources
+from contrail.plans.stored import report_sources
 from contrail.plans.preparation import disruption_counts as count_disruptions
 from contrail.plans.preparation import empty_observation_count as count_empty_observations
 from contrail.schemas import (BY, CLEAN_WEATHER_COLUMNS, CLOCK_COLUMNS, FLIGHT_KEY, PROCESSED_FLIGHT_COLUMNS,
@@ -177,7 +178,7 @@ def code_check(spark: SparkSession, root: str) -> DataFrame:
     """Airport and airline codes of processed flights and the codes of processed airport hours."""
     src = _src(spark, root)
     f = src.processed_flights()
-    airport_ok = F.coalesce(F.col("Origin").rlike("^[A-Z]{3}$") & F.col("Dest").rlike("^[A-Z]{3}$"), F.lit(False))
+    airport_ok = F.coalesce(F.col("Origin").rlike(r"^[A-Z]{3}\z") & F.col("Dest").rlike(r"^[A-Z]{3}\z"), F.lit(False))
     flights = f.groupBy(*BY).agg(
         F.count_if(~airport_ok).alias("bad_airport_codes"),
         F.count_if(F.col("Reporting_Airline").isNotNull()
@@ -396,7 +397,7 @@ def merge_key_report(cleaned_flights: DataFrame, hours: DataFrame, weather: Data
 
 def merge_audit(spark: SparkSession, root: str, tolerance_minutes: float = 90.0) -> DataFrame:
     """Post-conditions of the departure merge per airport-year."""
-    src = _src(spark, root)
+    src = report_sources(spark, root)
     return merge_audit_report(src.cleaned_flights(), src.merged(), tolerance_minutes)
 
 

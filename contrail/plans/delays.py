@@ -2,33 +2,42 @@
 traffic; distributions, quantile bins, histograms, correlations and per-airport-year
 comparisons.
 
-Each query is a function of ``(spark, root)`` where ``root`` holds the source tables; it
-builds the whole preparation and merge plan from the raw tables and aggregates it per
-``(airport, dataset_year)``, so one job covers every study airport-year.
+Each query is a function of ``(spark, root)`` where ``root`` holds the source tables. The first
+one of a session merges the departures and stores them; the others read what is stored, for
+as long as the source files stay the same. All aggregate per ``(airport, dataset_year)``, so
+one job covers every study airport-year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions import expressions as X
 from contrail.operators import analytics as A
+from contrail.operators.quality import surplus_copies
 from contrail.operators.relational import reproducible_sample
 from contrail.operators.timeseries import daily_counts, rolling_mean
 from contrail.plans.merge import Sources
+from contrail.plans.stored import report_sources
 from contrail.schemas import AIRPORT_HOUR_MEASURES, BY, TARGETS
 from contrail.session import reuse
 
 
-def _view(spark: SparkSession, root: str) -> DataFrame:
-    return Sources.read(spark, root).analysis()
+def _view(spark: SparkSession, root: str | Sources) -> DataFrame:
+    return report_sources(spark, root).analysis()
 
 
-def _view_for_passes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def _view_for_passes(spark: SparkSession, root: str | Sources, *columns: str) -> DataFrame:
     """The named columns of the analysis view (all if none is named) for a query that scans them several times."""
     view = _view(spark, root)
-    return reuse(view.select(*BY, *columns) if columns else view)
+    view = view.select(*BY, *columns) if columns else view
+    return reuse(view) if isinstance(root, Sources) else view
 
 
 def _rates(df: DataFrame, *group: str) -> DataFrame:
@@ -225,7 +234,7 @@ def airport_year_rate_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     """Size, time range and exact distinct airlines and destinations of merged departures."""
-    merged = Sources.read(spark, root).merged()
+    merged = report_sources(spark, root).merged()
     return merged.groupBy(*BY).agg(
         F.count("*").alias("flights"), F.min("DATE").alias("first_departure"), F.max("DATE").alias("last_departure"),
         F.count_distinct("Reporting_Airline").alias("airlines"), F.count_distinct("Dest").alias("destinations"))
@@ -233,7 +242,7 @@ def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_year_summary_of(view: DataFrame) -> DataFrame:
     """One comparison row per airport-year of an analysis view."""
-    cols = view.columns
+    cells = [c for c in view.columns if c not in ("source_seq", *BY)]
     med = F.percentile
     main = view.groupBy(*BY).agg(
         F.count("*").alias("flights"),
@@ -241,17 +250,15 @@ def airport_year_summary_of(view: DataFrame) -> DataFrame:
         (F.avg(F.col("DepDel15").cast("double")) * 100).alias("dep_delay_pct"),
         (F.avg(F.col("ArrDel15").cast("double")) * 100).alias("arr_delay_pct"),
         F.count_distinct("Reporting_Airline").alias("airlines"), F.count_distinct("Dest").alias("destinations"),
-        (sum((F.count_if(F.col(f"`{c}`").isNull()) for c in cols), F.lit(0)) * 100.0
-         / (F.count("*") * F.lit(len(cols)))).alias("missing_cells_pct"),
+        (sum((F.count_if(F.col(f"`{c}`").isNull()) for c in cells), F.lit(0)) * 100.0
+         / (F.count("*") * F.lit(len(cells)))).alias("missing_cells_pct"),
         (F.avg(F.col("AdverseWeather").cast("double")) * 100).alias("adverse_weather_pct"),
         med(F.col("ASPM_Total_Scheduled_Traffic").cast("double"), F.lit(0.5)).alias("median_traffic"),
         med(F.col("HourlyVisibility"), F.lit(0.5)).alias("median_visibility"),
         med(F.col("ASPM_AGE_MINUTES"), F.lit(0.5)).alias("median_aspm_age"),
         med(F.col("NOAA_AGE_MINUTES"), F.lit(0.5)).alias("median_noaa_age"),
     )
-    rest = [c for c in cols if c not in ("source_seq",)]
-    dup = (view.select(*[F.col(f"`{c}`") for c in rest]).groupBy(*[F.col(f"`{c}`") for c in rest]).count()
-           .groupBy(*BY).agg(F.sum(F.col("count") - 1).alias("duplicate_rows")))
+    dup = surplus_copies(view, cells).withColumnRenamed("surplus_rows", "duplicate_rows").drop("rows")
     out = main.join(dup, list(BY), "left")
     return out.select(*BY, "flights", "first_date", "last_date", "dep_delay_pct", "arr_delay_pct", "airlines",
                       "destinations", "missing_cells_pct",
@@ -359,7 +366,7 @@ def airport_year_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_hours_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of the reported airport measures, and of the scheduled traffic that departures met."""
-    src = Sources.read(spark, root)
+    src = report_sources(spark, root)
     reported = A.melt(src.processed_hours(), BY, ("Hour", *AIRPORT_HOUR_MEASURES), "measure", "value")
     met = A.melt(src.analysis(), BY, (TRAFFIC,), "measure", "value")
     return A.describe_numeric(reported.unionByName(met), [*BY, "measure"], "value", [0.1, 0.25, 0.5, 0.75, 0.9, 0.99],
@@ -414,7 +421,7 @@ DISTINCT_COLUMNS = ("Tail_Number", "Dest", "Reporting_Airline", "Flight_Number_R
 
 def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct tails, destinations, airlines and flight numbers."""
-    merged = Sources.read(spark, root).merged()
+    merged = report_sources(spark, root).merged()
     agg = merged.groupBy(*BY).agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in DISTINCT_COLUMNS])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("approx_distinct"))
                      for c in DISTINCT_COLUMNS])
@@ -428,24 +435,35 @@ def weather_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.describe_numeric(long, [*BY, "measure"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
+def _distinct_values(keys: list[str], columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per batch, group and column, each distinct value as text with its number of rows."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for column in columns:
+                counts = table.select([*keys, column]).group_by([*keys, column]).aggregate([([], "count_all")])
+                values = counts[column]
+                if pa.types.is_floating(values.type):
+                    values = pc.add(values, 0.0)  # -0.0 and 0.0 are one value
+                columns_out = {**{k: counts[k] for k in keys}, "column_name": pa.array([column] * len(counts)),
+                               "value": values.cast(pa.string()), "rows": counts["count_all"]}
+                yield from pa.table(columns_out).combine_chunks().to_batches()
+
+    return found
+
+
 def column_profile_of(view: DataFrame, skip=("source_seq", *BY)) -> DataFrame:
     """Type, non-NULL, missing and exact distinct counts per column and group.
 
-    Values are melted to text (doubles through ``+ 0.0`` so that -0.0 and 0.0 count as one
-    value) and counted per (group, column, value) with partial aggregation, then per
-    (group, column): two grouped passes, no per-column distinct aggregates.
+    Tasks hand on the distinct values of each batch and column with their counts, so what is
+    shuffled grows with distinct values, not rows; two grouped passes add them up.
     """
     columns = [c for c in view.columns if c not in skip]
     types = {f.name: f.dataType.simpleString() for f in view.schema.fields}
-
-    def as_text(c):
-        col = F.col(f"`{c}`")
-        if types[c] in ("double", "float"):
-            col = col + F.lit(0.0)
-        return col.cast("string")
-
-    long = view.select(*BY, *[as_text(c).alias(c) for c in columns]).unpivot(list(BY), columns, "column_name", "value")
-    values = long.groupBy(*BY, "column_name", "value").agg(F.count("*").alias("__n"))
+    schema = T.StructType([*(view.schema[k] for k in BY), T.StructField("column_name", T.StringType()), T.StructField("value", T.StringType()),
+                           T.StructField("rows", T.LongType())])
+    found = view.select(*BY, *columns).mapInArrow(_distinct_values(list(BY), columns), schema)
+    values = found.groupBy(*BY, "column_name", "value").agg(F.sum("rows").alias("__n"))
     per_col = values.groupBy(*BY, "column_name").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("__n")).otherwise(F.lit(0))).cast("long").alias("non_null"),
         F.sum(F.when(F.col("value").isNull(), F.col("__n")).otherwise(F.lit(0))).cast("long").alias("missing"),

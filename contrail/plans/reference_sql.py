@@ -908,7 +908,8 @@ _VIEW_COLUMNS = (["source_seq", "airport", "dataset_year"] + _FLIGHT_COLUMNS
                  + ["NOAA_AGE_MINUTES", "ScheduledDepartureHour", "ScheduledDepartureMonth", "MonthName", "DayName",
                     "TimeOfDay", "ASPM_Total_Scheduled_Traffic", "WeatherConditionCount", "AdverseWeather",
                     "VisibilityCategory", "DepDel15_Label", "ArrDel15_Label"])
-_NULL_CELLS = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in _VIEW_COLUMNS)
+_CELL_COLUMNS = [c for c in _VIEW_COLUMNS if c not in ("source_seq", "airport", "dataset_year")]
+_NULL_CELLS = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in _CELL_COLUMNS)
 _ROW_COLUMNS = ", ".join(f'"{c}"' for c in _VIEW_COLUMNS if c != "source_seq")
 
 FINAL.update({
@@ -918,7 +919,7 @@ FINAL.update({
         SELECT airport, dataset_year, count(*) AS flights, min(DATE) AS first_date, max(DATE) AS last_date,
                100 * avg(DepDel15) AS dep_delay_pct, 100 * avg(ArrDel15) AS arr_delay_pct,
                count(DISTINCT Reporting_Airline) AS airlines, count(DISTINCT Dest) AS destinations,
-               100.0 * ({_NULL_CELLS}) / (count(*) * {len(_VIEW_COLUMNS)}) AS missing_cells_pct,
+               100.0 * ({_NULL_CELLS}) / (count(*) * {len(_CELL_COLUMNS)}) AS missing_cells_pct,
                any_value(d.duplicate_rows) AS duplicate_rows,
                100 * avg(AdverseWeather) AS adverse_weather_pct,
                quantile_cont(ASPM_Total_Scheduled_Traffic, 0.5) AS median_traffic,

@@ -3,16 +3,17 @@ coverage and table scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.expressions import normalize_code
 from contrail.plans.audits import HOUR_AUDITS
 from contrail.plans.merge import StoredSources
 from contrail.plans.preparation import clean_airport_hours
 from contrail.schemas import AIRPORT_HOUR_MEASURES, BY
-from contrail.session import reuse
+from contrail.session import reuse, temporary_folder
 from contrail.sources import report_pages as R
-from contrail.sources.sinks import write_stage
+from contrail.sources.sinks import read_stage, write_stage
 from contrail.sources.tables import read_table
 
 
@@ -51,17 +52,56 @@ def report_table_scores(spark: SparkSession, root: str) -> DataFrame:
     return R.table_scores(_pages(spark, root))
 
 
-def write_report_rows(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write extracted report rows per airport and year, and the failure ledger beside them."""
+def report_page_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of every HTML table of the stored pages, by their position in the table's grid."""
+    return R.table_cells(_pages(spark, root))
+
+
+class TooManyFailedPages(RuntimeError):
+    """More pages failed than a run allows; nothing that it wrote counts."""
+
+
+def write_report_rows(spark: SparkSession, root: str, out: str, max_failed: int | None = None) -> dict[str, str]:
+    """Write extracted report rows per airport and year, and the failure ledger beside them.
+
+    Failed pages are counted while the ledger is written. With more than ``max_failed`` the
+    run stops there: the ledger stays to be looked at, the rows of earlier runs stay current.
+    Without a limit failed pages are listed and the rest goes on.
+    """
     classified = R.classify_pages(_pages(spark, root))
-    rows = R.report_rows(classified).withColumn("year", F.year("report_date"))
-    ledger = R.failure_ledger(classified).withColumn("year", F.year("report_date"))
     base = out.rstrip("/")
-    write_stage(rows, f"{base}/report_rows", by=("airport", "year"))
-    write_stage(ledger, f"{base}/report_failures", by=("airport", "year"))
+    seen = Observation("pages")
+    ledger = R.failure_ledger(classified.observe(seen, F.count("error").alias("failed"))).withColumn("year", F.year("report_date"))
+    scope = _pages(spark, root).select(normalize_code("airport").alias("airport"), F.year("report_date").alias("year"))
+    write_stage(ledger, f"{base}/report_failures", by=("airport", "year"), covers=scope)
+    if max_failed is not None and seen.get["failed"] > max_failed:
+        raise TooManyFailedPages(f"{seen.get['failed']} pages failed, {max_failed} may: see {base}/report_failures")
+    write_stage(R.report_rows(classified).withColumn("year", F.year("report_date")), f"{base}/report_rows", by=("airport", "year"), covers=scope)
     return {"report_rows": f"{base}/report_rows", "report_failures": f"{base}/report_failures"}
 
 
+def strict_page_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hour rows of each airport and year up to its first failed page, with where and why each run stopped.
+
+    Pages follow each other by date, time of fetching and id. What lies behind a failed page
+    is left for a later run. The hour rows and one failure per stopped run are written under
+    ``out``, by default to a temporary folder beside the checkpoints.
+    """
+    base = (out or temporary_folder(spark, "backfill")).rstrip("/")
+    pages = reuse(R.classify_pages(_pages(spark, root)).drop("html").withColumns({
+        "dataset_year": F.year("report_date"), "turn": F.struct("report_date", "fetched_at", "page_id")}))
+    stops = pages.where("error is not null").groupBy(*BY).agg(F.min(F.struct("turn", "error")).alias("stop"))
+    ahead = pages.join(stops, list(BY), "left").withColumn("read", F.coalesce(F.col("turn") < F.col("stop.turn"), F.lit(True)))
+    scope = pages.select(*BY)
+    write_stage(R.report_rows(ahead.where("read")).withColumn("dataset_year", F.year("report_date")), f"{base}/report_rows", covers=scope)
+    stopped = stops.select(*BY, F.col("stop.turn.page_id").alias("page_id"), F.col("stop.turn.report_date").alias("stopped_at"), F.col("stop.error").alias("error"))
+    write_stage(stopped, f"{base}/stopped_runs", covers=scope)
+    runs = ahead.groupBy(*BY).agg(F.count("*").alias("pages"), F.count_if("read").alias("pages_read"))
+    hours = read_stage(spark, f"{base}/report_rows").join(scope.distinct(), list(BY), "left_semi").groupBy(*BY).agg(F.count("*").alias("hour_rows"))
+    return (runs.join(hours, list(BY), "left").join(stopped, list(BY), "left")
+            .select(*BY, "pages", "pages_read", F.coalesce("hour_rows", F.lit(0)).cast("long").alias("hour_rows"), "stopped_at", "error"))
+
+
 def backfill_airport_hours(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned airport hours of the fetched pages, one page per airport and day.
 

@@ -17,6 +17,7 @@ from contrail.functions.expressions import normalize_code
 from contrail.plans.merge import Sources
 from contrail.plans.preparation import attach_stations
 from contrail.schemas import BY
+from contrail.session import temporary_folder
 from contrail.sources.sinks import note_inputs, partition_folder, read_ledger, read_stage, write_stage
 from contrail.sources.tables import study_airport_years
 
@@ -89,5 +90,26 @@ def stored_sources(spark: SparkSession, root: str, path: str) -> Sources:
     if ledger is None or ledger.get("inputs") != mark:
         update_merged(src, path)
         note_inputs(spark, path, mark)
-    src.merged = lambda: read_stage(spark, path)
+    src.merged = lambda: read_stage(spark, path).join(study_airport_years(src.study_runs), list(BY), "left_semi")
+    return src
+
+
+# (application, folder) -> mark of the source files, and the merged departures that the session keeps for its reports.
+_SESSION_TABLES: dict[tuple[str, str], tuple[str, str]] = {}
+
+
+def report_sources(spark: SparkSession, root: str | Sources) -> Sources:
+    """The sources of a folder for reports; the departures are merged once a session and read after that.
+
+    They are merged again when a source file has changed. The copy lies in the shared folder
+    and is deleted when the application ends. Sources given in place of a folder are used as they are.
+    """
+    if isinstance(root, Sources):
+        return root
+    key, src, mark = (spark.sparkContext.applicationId, root), Sources(spark, root), files_mark(spark, root)
+    if key not in _SESSION_TABLES or _SESSION_TABLES[key][0] != mark:
+        path = temporary_folder(spark, "merged")
+        write_stage(src.merge(), path)
+        _SESSION_TABLES[key] = (mark, path)
+    src.merged = lambda: read_stage(spark, _SESSION_TABLES[key][1])
     return src

@@ -1,8 +1,7 @@
 """Hourly airport report pages: HTML tables to report rows, page quarantine and table scoring.
 
-Stored pages are flat, machine-generated HTML, so tables, rows and cells are cut with SQL
-regular expressions and higher-order array functions; every page is parsed inside its own
-row, JVM-side, and the work grows linearly with the number of pages without a shuffle.
+Every page is parsed inside its own row, in Arrow batches, into grids of cell texts; all that
+follows are array functions, so the work grows with the pages and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import normalize_code, strip_edges
 from contrail.schemas import REPORT_HEADINGS, REPORT_INT_COLUMNS
-
-TABLE_PATTERN = r"(?is)<table\b.*?</table>"
-ROW_PATTERN = r"(?is)<tr\b.*?</tr>"
-CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
+from contrail.sources.html_tables import html_tables
 
 # Phrases that mark an error page, checked in this order on lower-cased text with runs of
 # white space collapsed to one space.
@@ -27,23 +23,20 @@ def report_column_name(heading: str) -> str:
     return heading.replace("% On-Time", "Pct_OnTime").replace(" ", "_")
 
 
-def cell_text(c: Column) -> Column:
-    """Visible text of a cell: ``<br>`` as a space, tags removed, white space collapsed, trimmed."""
-    text = F.regexp_replace(c, r"(?i)<br\s*/?>", " ")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
-    text = F.regexp_replace(text, r"&nbsp;", " ")
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
-
+def parse_tables(pages: DataFrame) -> DataFrame:
+    """Add ``tables``: per table, its rows as arrays of cell texts (``array<array<array<string>>>``).
 
-def _rows_of(table: Column) -> Column:
-    return F.transform(F.regexp_extract_all(table, F.lit(ROW_PATTERN), 0),
-                       lambda r: F.transform(F.regexp_extract_all(r, F.lit(CELL_PATTERN), 1), cell_text))
+    Cells that span columns or rows stand at every position that they cover.
+    """
+    return pages.withColumn("tables", html_tables(F.col("html")))
 
 
-def parse_tables(pages: DataFrame) -> DataFrame:
-    """Add ``tables``: per table, its rows as arrays of cell texts (``array<array<array<string>>>``)."""
-    tables = F.regexp_extract_all(F.coalesce(F.col("html"), F.lit("")), F.lit(TABLE_PATTERN), 0)
-    return pages.withColumn("tables", F.transform(tables, _rows_of))
+def table_cells(pages: DataFrame) -> DataFrame:
+    """One row per page, table and grid position that a cell covers, counted from 1."""
+    tables = parse_tables(pages).select("page_id", F.posexplode("tables").alias("table", "rows"))
+    rows = tables.select("page_id", "table", F.posexplode("rows").alias("row", "cells"))
+    cells = rows.select("page_id", "table", "row", F.posexplode("cells").alias("column", "cell_text")).where("cell_text is not null")
+    return cells.select("page_id", *[(F.col(c) + 1).alias(f"{c}_index") for c in ("table", "row", "column")], "cell_text")
 
 
 def _heading_row_index(rows: Column) -> Column:

@@ -98,12 +98,6 @@ def test_schema_check_reports_sorted_differences(spark):
 def test_relational_helpers(spark):
     from contrail.operators import relational as Rel
 
-    df = spark.createDataFrame([("A", 2024, 1, None, "x"), ("A", 2024, 2, None, None)],
-                               "airport string, dataset_year int, source_seq long, empty string, v string")
-    assert Rel.drop_null_only_columns(df).columns == ["airport", "dataset_year", "source_seq", "v"]
-    assert Rel.drop_listed_columns(df, ["v", "absent"]).columns == ["airport", "dataset_year", "source_seq", "empty"]
-    renamed = Rel.prefix_columns(df, "ASPM_", {"v": "ASPM_Value"}, keep=["airport"])
-    assert renamed.columns == ["airport", "ASPM_dataset_year", "ASPM_source_seq", "ASPM_empty", "ASPM_Value"]
     rows = [("A", 2024, i, "XY"[i % 2], float(i % 3 == 0)) for i in range(30)]
     flights = spark.createDataFrame(rows, "airport string, dataset_year int, source_seq long, c string, t double")
     sample = Rel.reproducible_sample(flights, 7, ["source_seq"], spread=4)
@@ -111,10 +105,6 @@ def test_relational_helpers(spark):
     assert sorted(r[0] for r in sample.select("source_seq").collect()) == sorted(
         r[0] for r in Rel.reproducible_sample(flights.repartition(5), 7, ["source_seq"], spread=4).select("source_seq").collect())
     assert Rel.reproducible_sample(flights, 100, ["source_seq"]).count() == 30
-    rate = Rel.category_rate(flights, "c", "t", top_n=1).collect()
-    assert len(rate) == 1 and rate[0]["Flights"] == 15
-    pivot = Rel.interaction_pivot(flights, "c", "t", [0.0, 1.0], "t").orderBy("c").collect()
-    assert pivot[0]["0.0"] == 0.0 and pivot[0]["1.0"] == 100.0
 
 
 def test_values_on_an_edge_open_the_next_bin(spark):

@@ -1,8 +1,14 @@
 import datetime as dt
 import re
+import tempfile
 
+import pytest
+
+from contrail.plans import reports
 from contrail.schemas import REPORT_HEADINGS
 from contrail.sources import report_pages as R
+from contrail.sources.sinks import read_stage
+from contrail.sources.tables import load_merged
 
 D = dt.date(2022, 3, 1)
 FETCHED = dt.datetime(2025, 2, 1, 9, 0)
@@ -74,3 +80,37 @@ def test_calendar_covers_each_day_of_the_year(spark):
     years = spark.createDataFrame([("A", 2024), ("B", 2023)], "airport string, year int")
     counts = {r["airport"]: r["count"] for r in R.report_calendar(years).groupBy("airport").count().collect()}
     assert counts == {"A": 366, "B": 365}
+
+
+def test_spanning_cells_and_entities_fill_a_grid(spark):
+    html = ("<TABLE><tr><th rowspan=2 colspan='2'>A &amp;<BR/>B<td>c<!-- x -->&nbsp;&#37; <tr><td ROWSPAN=9>d<table><tr><td>in</td></tr></table>"
+            "<tr></tr><tr><td>e</td><td colspan=0> f <b>g</b></td></table><table></table>")
+    rows = R.table_cells(pages(spark, [("A", 200, html), ("A", 503, None)])).collect()
+    found = {(r["table_index"], r["row_index"], r["column_index"]): r["cell_text"] for r in rows}
+    assert found == {(1, 1, 1): "A & B", (1, 1, 2): "A & B", (1, 1, 3): "c %", (1, 2, 1): "A & B", (1, 2, 2): "A & B", (1, 2, 3): "d",
+                     (1, 3, 3): "d", (1, 4, 1): "e", (1, 4, 2): "f g", (1, 4, 3): "d", (2, 1, 1): "in"}
+
+
+def test_a_spanning_cell_leaves_the_other_columns_right(spark):
+    first, second = (["<td>" + c + "</td>" for c in hour_row(h, d)] for h, d in ((7, "11"), (8, "12")))
+    first[2] = "<td rowspan=2>3</td>"
+    del second[2]
+    html = report_page([hour_row(6)]).replace("<tr><td><b>Total", f"<tr>{''.join(first)}</tr><tr>{''.join(second)}</tr><tr><td><b>Total")
+    rows = {r["Hour"]: r for r in R.report_rows(R.classify_pages(pages(spark, [("A", 200, html)]))).collect()}
+    assert set(rows) == {6, 7, 8} and [rows[8][c] for c in rows[8].__fields__[4:]] == [12] + [rows[6][c] for c in rows[6].__fields__[5:]]
+
+
+def test_both_ways_to_treat_failed_pages(spark):
+    day = lambda d: dt.date(2022, 3, d)
+    good = report_page([hour_row(1), hour_row(2)])
+    rows = [(1, " a", day(1), FETCHED, 200, good), (2, "A", day(3), FETCHED, 200, good), (3, "A", day(2), FETCHED, 503, None),
+            (4, "B", day(1), FETCHED, 200, good), (5, "C", day(1), FETCHED, 200, ""), (6, "C", day(2), FETCHED, 200, good), (7, "C", day(3), FETCHED, 503, "")]
+    root, out = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    spark.createDataFrame(rows, pages(spark, []).schema).write.parquet(f"{root}/report_pages.parquet")
+    runs = sorted(map(tuple, reports.strict_page_backfill(spark, root, out).collect()))
+    assert runs == [("A", 2022, 2 + 1, 1, 2, day(2), "http status 503"), ("B", 2022, 1, 1, 2, None, None), ("C", 2022, 2 + 1, 0, 0, day(1), "empty page")]
+    assert sorted(r["page_id"] for r in load_merged(spark, f"{out}/stopped_runs").collect()) == [3, 5]
+    with pytest.raises(reports.TooManyFailedPages):
+        reports.write_report_rows(spark, root, f"{out}/all", max_failed=2)
+    written = reports.write_report_rows(spark, root, f"{out}/all", max_failed=3)
+    assert read_stage(spark, written["report_rows"]).count() == 8 and read_stage(spark, written["report_failures"]).count() == 3

@@ -17,11 +17,13 @@ def test_interpolation_by_position_with_nearest_value_at_the_ends(spark):
     assert [r["v"] for r in out] == [10.0, 10.0, 12.0, 14.0, 16.0, 16.0, None]
 
 
-def _asof(spark, left_rows, right_rows, bucket=True):
+def _asof(spark, left_rows, right_rows):
     left = spark.createDataFrame(left_rows, "airport string, dataset_year int, id long, DATE timestamp_ntz")
     right = spark.createDataFrame(right_rows, "airport string, dataset_year int, seq long, W timestamp_ntz, val string")
     out = join_asof_backward(left, right, "DATE", "W", ["airport", "dataset_year"], "seq", ["W", "val"],
-                             tolerance_minutes=90, bucket=bucket)
+                             tolerance_minutes=90)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort " not in plan
     return {r["id"]: (r["W"], r["val"]) for r in out.collect()}
 
 
@@ -55,7 +57,6 @@ def test_asof_matches_brute_force_on_random_series(spark):
         cands = [r for r in right if r[0] == airport and r[3] <= ts and (ts - r[3]) <= dt.timedelta(minutes=90)]
         best = max(cands, key=lambda r: (r[3], r[2])) if cands else None
         assert got[i] == ((best[3], best[4]) if best else (None, None))
-    assert _asof(spark, left, right, bucket=False) == got
 
 
 def test_missing_hours_and_daily_spine(spark):

@@ -46,7 +46,7 @@ def test_airport_year_summary_against_direct_computation(spark, sf0001):
         assert r["flights"] == len(g)
         assert close(r["dep_delay_pct"], 100 * g["DepDel15"].mean())
         assert r["airlines"] == g["Reporting_Airline"].nunique() and r["destinations"] == g["Dest"].nunique()
-        assert close(r["missing_cells_pct"], 100 * g.isna().to_numpy().mean())
+        assert close(r["missing_cells_pct"], 100 * g.drop(columns=["source_seq", "airport", "dataset_year"]).isna().to_numpy().mean())
         rest = g.drop(columns=["source_seq"])
         assert r["duplicate_rows"] == len(rest) - len(rest.drop_duplicates())
         assert close(r["median_traffic"], float(np.median(g["ASPM_Total_Scheduled_Traffic"].dropna())))
