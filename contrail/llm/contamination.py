@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text import words_of
+from contrail.llm.text import bound
 from contrail.session import reuse
 
 SHINGLE = 5
@@ -47,35 +49,81 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
-    """doc_id, item_id, start, n_words, distance and similarity of the best window of each pair that matches.
+def distinct_similarity(a: Column, b: Column) -> Column:
+    """Shared shingles over all shingles, each counted once."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def letters_and_digits(text: Column) -> Column:
+    """The words of a text in small letters: runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{Nd}]+"), "")
+
+
+def _possible_starts(places: Column, least: Column, size: Column, n_words: Column) -> Column:
+    """Starts of the windows of ``n_words`` that hold ``least`` or more of the sorted places."""
+    last = n_words - SHINGLE
+
+    def around(i: Column) -> Column:
+        first, end = F.get(places, i), F.get(places, i + least - 1)
+        return F.when(end - first <= last, F.sequence(F.greatest(F.lit(0), end - last), F.least(first, size - n_words))).otherwise(F.array().cast("array<int>"))
+
+    runs = F.when((F.size(places) >= least) & (size >= n_words), F.sequence(F.lit(0), F.size(places) - least))
+    return F.array_distinct(F.flatten(F.transform(runs, around)))
 
-    A window has as many words as the item. Only windows that share a run of five words
-    with some item can be similar at all, so only those are fingerprinted. Case is ignored.
-    Items of fewer than five words are too short to tell and match nothing, nor do null or
-    empty texts. Rows that share an id are judged as one document or item. Only the ids and
-    texts are read.
+
+def _apart(passages: Column) -> Column:
+    """Passages taken in order, without those that overlap an earlier one."""
+    none = F.filter(passages, lambda p: F.lit(False))
+    return F.aggregate(passages, none, lambda kept, p: F.when(
+        F.exists(kept, lambda k: F.abs(k["start"] - p["start"]) < p["n_words"]), kept).otherwise(F.concat(kept, F.array(p))))
+
+
+def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS,
+                  compare: Callable[[Column, Column], Column] = weighted_similarity) -> DataFrame:
+    """doc_id, item_id, start, n_words, distance and similarity of every passage that repeats an item.
+
+    A window has as many words as the item. Similarity needs at least its share of the item's
+    distinct shingles in the window, so windows with fewer shingles of the benchmark are left
+    out; all others are fingerprinted, wherever the item's parts stand in them. Per document
+    and item the most similar window counts, the first on a tie, then the best of those that
+    don't overlap it, and so on. Case and punctuation are ignored. Items of fewer than five words
+    match nothing, nor do null or empty texts; repeated rows count each; other columns are not read.
     """
-    known = reuse(items.select("item_id", words_of(F.lower("text")).alias("words")).where(F.size("words") >= SHINGLE).distinct()
+    known = reuse(items.select("item_id", letters_and_digits(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE).distinct()
                   .select("item_id", F.size("words").alias("n_words"), shingle_hashes(F.col("words")).alias("item"))
                   .withColumn("item_print", simhash(F.col("item"))))
-    runs = reuse(known.select("n_words", F.posexplode("item").alias("at", "hash")).distinct())
-    worded = docs.select("doc_id", words_of(F.lower("text")).alias("words"))
-    shared = worded.select("doc_id", F.size("words").alias("size"), F.posexplode(shingle_hashes(F.col("words"))).alias("pos", "hash"))
-    aligned = (shared.join(F.broadcast(runs) if runs.count() <= BROADCAST_SHINGLES else runs, "hash")
-               .select("doc_id", "n_words", F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n_words"))).alias("start")))
-    starts = reuse(aligned.distinct()).withColumnRenamed("doc_id", "id")
-    windows = (docs.select("doc_id", "text").join(starts, docs["doc_id"].eqNullSafe(starts["id"]))
-               .select("doc_id", "start", "n_words", F.slice(words_of(F.lower("text")), F.col("start") + 1, F.col("n_words")).alias("words"))
-               .select("doc_id", "start", "n_words", shingle_hashes(F.col("words")).alias("window")))
+    least = known.groupBy("n_words").agg(F.ceil(F.lit(similarity) * F.min(F.size(F.array_distinct("item"))) - 1e-9).cast("int").alias("least"))
+    runs = reuse(known.select("n_words", F.explode("item").alias("hash")).distinct().join(least, "n_words").groupBy("hash")
+                 .agg(F.collect_list(F.struct("n_words", "least")).alias("lengths")))
+    key = F.xxhash64("text").alias("key")
+    texts = docs.select("doc_id", key, letters_and_digits(F.col("text")).alias("words"))
+    shingles = texts.select("doc_id", "key", F.size("words").alias("size"), F.posexplode(shingle_hashes(F.col("words"))).alias("pos", "hash"))
+    hits = (shingles.join(F.broadcast(runs) if runs.count() <= BROADCAST_SHINGLES else runs, "hash")
+            .select("doc_id", "key", "size", "pos", F.inline("lengths")))
+    starts = (hits.groupBy("doc_id", "key", "size", "n_words", "least").agg(F.array_sort(F.collect_set("pos")).alias("places"))
+              .select("doc_id", "key", "n_words", _possible_starts(F.col("places"), F.col("least"), F.col("size"), F.col("n_words")).alias("starts"))
+              .where(F.size("starts") > 0).groupBy("doc_id", "key").agg(F.collect_list(F.struct("n_words", "starts")).alias("lengths")))
+    starts = reuse(starts).withColumnsRenamed({"doc_id": "id", "key": "text_key"})
+
+    def cut(hashes: Column) -> Column:
+        return F.flatten(F.transform("lengths", lambda n: F.transform(n["starts"], lambda s: F.struct(
+            s.alias("start"), n["n_words"].alias("n_words"), F.slice(hashes, s + 1, n["n_words"] - (SHINGLE - 1)).alias("window")))))
+
+    windows = (docs.select("doc_id", key, "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")))
+               .select("doc_id", "key", F.inline(bound(shingle_hashes(letters_and_digits(F.col("text"))), cut))).dropDuplicates(["doc_id", "key", "start", "n_words"]))
     printed = reuse(windows.withColumn("print", simhash(F.col("window"))))
     indexed = printed.select("*", F.inline(blocks(F.col("print"), radius)))
+    # A pair may share many blocks; the lowest one stands for it.
+    differing = F.col("print").bitwiseXOR(F.col("item_print"))
+    first = F.array_position(F.transform(blocks(differing, radius), lambda b: b["bits"] == 0), True) == F.col("block") + 1
     near = (indexed.join(known.select("*", F.inline(blocks(F.col("item_print"), radius))), ["n_words", "block", "bits"])
-            .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
-            .where(F.col("distance") <= radius)
-            .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= similarity))
-    best = F.max_by(F.struct("start", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("start")))
-    return near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+            .withColumn("distance", F.bit_count(differing)).where((F.col("distance") <= radius) & first)
+            .withColumn("similarity", compare(F.col("window"), F.col("item"))).where(F.col("similarity") >= similarity))
+    ranked = F.array_sort(F.collect_set(F.struct((-F.col("similarity")).alias("rank"), "start", "n_words", "distance", "similarity")))
+    found = near.groupBy("doc_id", "key", "item_id").agg(ranked.alias("passages")).select(
+        F.col("doc_id").alias("id"), F.col("key").alias("text_key"), "item_id", F.inline(_apart(F.col("passages"))))
+    return (docs.select("doc_id", key).join(reuse(found), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")))
+            .select("doc_id", "item_id", "start", "n_words", "distance", "similarity"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -89,5 +137,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every document that holds a benchmark item, with the item and the place."""
+    """Passages of every document that repeat a benchmark item, shingles weighted by how often they occur."""
     return find_passages(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def distinct_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The same with every distinct shingle counted once."""
+    return find_passages(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"), compare=distinct_similarity)
