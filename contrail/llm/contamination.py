@@ -40,18 +40,19 @@ def blocks(fingerprint: Column, radius: int = RADIUS) -> Column:
                               .bitwiseAND(F.lit((1 << width) - 1 if i < radius else -1)).alias("bits")) for i in range(radius + 1)])
 
 
+def distinct_similarity(a: Column, b: Column) -> Column:
+    """Shared shingles over all shingles, each counted once."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared shingles over all shingles, each as often as it occurs."""
     def times(hashes: Column, h: Column) -> Column:
         return F.size(F.filter(hashes, lambda x: x == h))
 
     shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, h: n + F.least(times(a, h), times(b, h)))
-    return shared / (F.size(a) + F.size(b) - shared)
-
-
-def distinct_similarity(a: Column, b: Column) -> Column:
-    """Shared shingles over all shingles, each counted once."""
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    all_once = (F.size(F.array_distinct(a)) == F.size(a)) & (F.size(F.array_distinct(b)) == F.size(b))
+    return F.when(all_once, distinct_similarity(a, b)).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
 def letters_and_digits(text: Column) -> Column:
@@ -110,7 +111,7 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILAR
             s.alias("start"), n["n_words"].alias("n_words"), F.slice(hashes, s + 1, n["n_words"] - (SHINGLE - 1)).alias("window")))))
 
     windows = (docs.select("doc_id", key, "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")))
-               .select("doc_id", "key", F.inline(bound(shingle_hashes(letters_and_digits(F.col("text"))), cut))).dropDuplicates(["doc_id", "key", "start", "n_words"]))
+               .select("doc_id", "key", F.inline(bound(letters_and_digits(F.col("text")), lambda words: bound(shingle_hashes(words), cut)))).dropDuplicates(["doc_id", "key", "start", "n_words"]))
     printed = reuse(windows.withColumn("print", simhash(F.col("window"))))
     indexed = printed.select("*", F.inline(blocks(F.col("print"), radius)))
     # A pair may share many blocks; the lowest one stands for it.
