@@ -17,6 +17,8 @@ SHARDS = 8
 PIECES = 32
 BUCKETS = 1024
 BUCKET_ROWS = 50_000
+# Groups, or buckets of them, that are placed in one step.
+UNITS = 8192
 
 
 def _order(*columns: str) -> Column:
@@ -90,6 +92,45 @@ def propagate(cells: DataFrame, quota: list[int]) -> DataFrame:
                           .select("group", "piece", "rows", F.coalesce("to", "shard").alias("shard")))
 
 
+def place(units: list[tuple[int, int]], room: dict[int, int]) -> list[tuple[int, int]]:
+    """(unit, shard) for units (id, rows), largest first, each into the shard with most room; what doesn't fit is left out."""
+    placed = []
+    for unit, rows in sorted(units, key=lambda u: (-u[1], u[0])):
+        shard = max(room, key=lambda k: (room[k], -k))
+        if rows <= room[shard]:
+            room[shard] -= rows
+            placed.append((unit, shard))
+    return placed
+
+
+def settle(cells: DataFrame, quota: list[int], units: int = UNITS) -> DataFrame:
+    """Brings groups that are still split together, whole, in the room that all other groups leave.
+
+    While there are more such groups than ``units``, they are placed a bucket at a time, so that
+    only that many sums are decided on in one place; the few of buckets that don't fit come
+    again in the next round, in the end one by one.
+    """
+    spark = cells.sparkSession
+    spread = cells.groupBy("group").agg(F.sum("rows").alias("rows"), F.min("shard").alias("low"), F.max("shard").alias("high"))
+    split = reuse(spread.where("low < high").where(F.col("rows") <= max(quota)).select("group", "rows"))
+    load = {r["shard"]: r["load"] for r in cells.join(split, "group", "left_anti").groupBy("shard").agg(F.sum("rows").alias("load")).collect()}
+    room, homes, turn = {k: most - load.get(k, 0) for k, most in enumerate(quota)}, [], 0
+    while left := split.count():
+        unit = F.col("group") if left <= units else F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(units))
+        split = split.withColumn("unit", unit)
+        placed = place([tuple(r) for r in split.groupBy("unit").agg(F.sum("rows")).collect()], room)
+        if placed:
+            chosen = spark.createDataFrame(placed, "unit long, home int")
+            homes.append(reuse(split.join(chosen, "unit").select("group", "home")))
+            split = reuse(split.join(chosen, "unit", "left_anti").select("group", "rows"))
+        turn += 1
+        if left <= units or not placed:
+            break
+    for home in homes:
+        cells = cells.join(home, "group", "left").select("group", "piece", "rows", F.coalesce("home", "shard").alias("shard"))
+    return reuse(cells)
+
+
 def _pick(number: Column, bounds: list[int], values: list[int]) -> Column:
     """The value of the range between two bounds that a number lies in."""
     return F.element_at(F.array(*map(F.lit, values)), F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b <= number)))
@@ -110,7 +151,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     groups = linked.groupBy("group").agg(F.sum("rows").alias("all")).where(F.col("all") > 1).select("group")
     start = F.pmod(F.col("piece"), F.lit(shards)).cast("int").alias("shard")
     quota = [total // shards + (k < total % shards) for k in range(shards)]
-    cells = propagate(linked.join(groups, "group").select("group", "piece", "rows", start), quota)
+    cells = settle(propagate(linked.join(groups, "group").select("group", "piece", "rows", start), quota), quota)
 
     order = ["group", "doc_id", "size"]
     placed = rows.join(cells.select("group", "piece", "shard"), ["group", "piece"], "left").drop("piece")
