@@ -37,3 +37,16 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct key combinations without NULLs."""
     return df.select(*keys).dropna().distinct()
+
+
+def number_in_order(df: DataFrame, by: Sequence[str], order: str, name: str, range_width: int = 1 << 20) -> DataFrame:
+    """Number the rows of each group from 1 by the whole number ``order``.
+
+    Groups are cut into ranges of it and numbered within each; a small table of counts tells
+    how many rows stand before a range, so that a large group spreads over many tasks.
+    """
+    ranged = df.withColumn("__range", F.floor(F.col(order) / range_width))
+    before = F.sum("count").over(Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranged.groupBy(*by, "__range").count().select(*by, "__range", F.coalesce(before, F.lit(0)).alias("__before"))
+    own = F.row_number().over(Window.partitionBy(*by, "__range").orderBy(order))
+    return ranged.join(offsets, [*by, "__range"]).withColumn(name, (own + F.col("__before")).cast("long")).drop("__range", "__before")

@@ -9,12 +9,12 @@ they run at the size of the stage they inspect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import expressions as X
 from contrail.operators import quality as Q
-from contrail.operators.relational import union_by_name
+from contrail.operators.relational import number_in_order, union_by_name
 from contrail.operators.timeseries import consecutive_gaps, missing_hours, order_violations
 from contrail.plans.merge import Sources
 from contrail.plans.stored import report_sources
@@ -54,54 +54,63 @@ def repeated_flight_keys(spark: SparkSession, root: str) -> DataFrame:
     return Q.repeated_key_rows(rows, FLIGHT_KEY)
 
 
-def calendar_check(spark: SparkSession, root: str) -> DataFrame:
-    """Stored year, quarter, month and day against ``FlightDate``; weekday range only."""
-    flights = _src(spark, root).processed_flights()
+def calendar_rules() -> dict[str, Column]:
+    """What is wrong with a flight's stored calendar, as a condition per finding."""
     d = X.parse_date("FlightDate")
 
-    def differs(stored, derived):
-        return F.count_if(F.coalesce(F.col(stored) != derived, F.lit(True)))
+    def differs(stored: str, derived: Column) -> Column:
+        return F.coalesce(F.col(stored) != derived, F.lit(True))
 
-    return flights.groupBy(*BY).agg(
-        F.count_if(d.isNull()).alias("bad_date"),
-        differs("Year", F.year(d)).alias("year_mismatch"),
-        differs("Quarter", F.quarter(d)).alias("quarter_mismatch"),
-        differs("Month", F.month(d)).alias("month_mismatch"),
-        differs("DayofMonth", F.dayofmonth(d)).alias("day_mismatch"),
-        F.count_if(~F.coalesce(F.col("DayOfWeek").between(1, 7), F.lit(False))).alias("weekday_out_of_range"),
-    )
+    return {
+        "bad_date": d.isNull(),
+        "year_mismatch": differs("Year", F.year(d)),
+        "quarter_mismatch": differs("Quarter", F.quarter(d)),
+        "month_mismatch": differs("Month", F.month(d)),
+        "day_mismatch": differs("DayofMonth", F.dayofmonth(d)),
+        "weekday_out_of_range": ~F.coalesce(F.col("DayOfWeek").between(1, 7), F.lit(False)),
+    }
 
 
-def clock_check(spark: SparkSession, root: str) -> DataFrame:
-    """Missing, non-whole and invalid HHMM values for the four clock columns."""
-    flights = _src(spark, root).processed_flights()
-    measures = {}
-    for c in CLOCK_COLUMNS:
-        v = X.coerce_numeric(c)
-        whole = v.isNotNull() & (v == F.floor(v))
-        measures[c] = {
-            "missing": F.count_if(v.isNull()),
-            "non_whole": F.count_if(v.isNotNull() & (v != F.floor(v))),
-            "invalid": F.count_if(whole & X.hhmm_invalid(v)),
-        }
-    return Q.long_counts(flights, measures, "clock_column")
+def clock_rules(column: str) -> dict[str, Column]:
+    v = X.coerce_numeric(column)
+    return {"missing": v.isNull(), "non_whole": v.isNotNull() & (v != F.floor(v)),
+            "invalid": v.isNotNull() & (v == F.floor(v)) & X.hhmm_invalid(v)}
 
 
-def delay_label_check(spark: SparkSession, root: str) -> DataFrame:
+def delay_label_rules() -> dict[str, Column]:
     """Delay labels and groups that disagree with the delay minutes (both sides non-NULL)."""
-    f = _src(spark, root).processed_flights()
     dep15, arr15 = F.col("DepDel15") == 1, F.col("ArrDel15") == 1
 
-    def both(a, b):
+    def both(a: str, b: str) -> Column:
         return F.col(a).isNotNull() & F.col(b).isNotNull()
 
-    return f.groupBy(*BY).agg(
-        F.count_if(both("DepDel15", "DepDelayMinutes") & (dep15 != (F.col("DepDelayMinutes") >= 15))).alias("dep15_vs_minutes"),
-        F.count_if(both("DepDel15", "DepartureDelayGroups") & (dep15 != (F.col("DepartureDelayGroups") > 0))).alias("dep15_vs_group"),
-        F.count_if(both("ArrDel15", "ArrivalDelayGroups") & (arr15 != (F.col("ArrivalDelayGroups") > 0))).alias("arr15_vs_group"),
-        F.count_if(both("DepDelayMinutes", "DepDelay")
-                   & (F.abs(F.col("DepDelayMinutes") - F.greatest(F.col("DepDelay"), F.lit(0.0))) > 1e-9)).alias("minutes_vs_delay"),
-    )
+    return {
+        "dep15_vs_minutes": both("DepDel15", "DepDelayMinutes") & (dep15 != (F.col("DepDelayMinutes") >= 15)),
+        "dep15_vs_group": both("DepDel15", "DepartureDelayGroups") & (dep15 != (F.col("DepartureDelayGroups") > 0)),
+        "arr15_vs_group": both("ArrDel15", "ArrivalDelayGroups") & (arr15 != (F.col("ArrivalDelayGroups") > 0)),
+        "minutes_vs_delay": both("DepDelayMinutes", "DepDelay")
+        & (F.abs(F.col("DepDelayMinutes") - F.greatest(F.col("DepDelay"), F.lit(0.0))) > 1e-9),
+    }
+
+
+def _counted(rules: dict[str, Column]) -> list[Column]:
+    return [F.count_if(broken).alias(rule) for rule, broken in rules.items()]
+
+
+def calendar_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored year, quarter, month and day against ``FlightDate``; weekday range only."""
+    return _src(spark, root).processed_flights().groupBy(*BY).agg(*_counted(calendar_rules()))
+
+
+def clock_check(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, non-whole and invalid HHMM values for the four clock columns."""
+    measures = {c: {name: F.count_if(broken) for name, broken in clock_rules(c).items()} for c in CLOCK_COLUMNS}
+    return Q.long_counts(_src(spark, root).processed_flights(), measures, "clock_column")
+
+
+def delay_label_check(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of delay labels and groups that disagree with the delay minutes."""
+    return _src(spark, root).processed_flights().groupBy(*BY).agg(*_counted(delay_label_rules()))
 
 
 def flight_date_check(spark: SparkSession, root: str) -> DataFrame:
@@ -135,24 +144,30 @@ HOUR_RULES = {
 }
 
 
-def _breaks(rule: tuple[str, str, float]):
-    column, op, bound = rule
-    col = F.col(column)
-    return (col < bound) if op == "<" else (col <= bound)
+def _outside(rules: dict[str, tuple[str, str, float]]) -> dict[str, Column]:
+    return {name: F.coalesce(F.col(c) < bound if op == "<" else F.col(c) <= bound, F.lit(False)) for name, (c, op, bound) in rules.items()}
+
+
+def flight_range_rules() -> dict[str, Column]:
+    return _outside(FLIGHT_RULES) | {rule: ~F.coalesce(F.col(c).isin(0, 1), F.lit(False)) for rule, c in LABEL_RULES.items()}
+
+
+def weather_range_rules() -> dict[str, Column]:
+    """A missing humidity counts as outside, other missing values don't."""
+    negative = {f"{c} < 0": F.coalesce(F.col(c) < 0, F.lit(False)) for c in ("HourlyPrecipitation", "HourlyVisibility", "HourlyWindSpeed")}
+    return negative | {"HourlyRelativeHumidity not 0-100": ~F.coalesce(F.col("HourlyRelativeHumidity").between(0, 100), F.lit(False))}
+
+
+def _violations(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    return Q.long_counts(rows, {rule: {"violations": F.count_if(broken)} for rule, broken in rules.items()}, "rule")
 
 
 def range_check(spark: SparkSession, root: str) -> DataFrame:
     """Values outside their plausible range, one row per airport-year and rule."""
-    src = _src(spark, root)
-    flight_measures = {r: {"violations": F.count_if(F.coalesce(_breaks(c), F.lit(False)))}
-                       for r, c in FLIGHT_RULES.items()}
-    for rule, col in LABEL_RULES.items():
-        flight_measures[rule] = {"violations": F.count_if(~F.coalesce(F.col(col).isin(0, 1), F.lit(False)))}
-    hour_measures = {r: {"violations": F.count_if(F.coalesce(_breaks(c), F.lit(False)))} for r, c in HOUR_RULES.items()}
-    flights = Q.long_counts(src.processed_flights(), flight_measures, "rule")
-    hours = Q.long_counts(src.processed_hours(), hour_measures, "rule")
+    src, of_flights, of_hours = _src(spark, root), flight_range_rules(), _outside(HOUR_RULES)
+    flights, hours = _violations(src.processed_flights(), of_flights), _violations(src.processed_hours(), of_hours)
     study = study_airport_years(src.study_runs)
-    spine = study.select(*BY, F.explode(F.array(*[F.lit(r) for r in [*flight_measures, *hour_measures]])).alias("rule"))
+    spine = study.select(*BY, F.explode(F.array(*map(F.lit, [*of_flights, *of_hours]))).alias("rule"))
     both = flights.unionByName(hours)
     present = flights.select(*BY).distinct().unionByName(hours.select(*BY).distinct()).distinct()
     spine = spine.join(present, list(BY), "left_semi")
@@ -161,12 +176,26 @@ def range_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_range_violations(weather: DataFrame) -> DataFrame:
-    """Cleaned weather values outside their plausible range per airport-year and rule, zero counts
-    included; a missing humidity counts as outside, other missing values don't."""
-    negative = {f"{c} < 0": F.col(c) < 0 for c in ("HourlyPrecipitation", "HourlyVisibility", "HourlyWindSpeed")}
-    humid = ~F.coalesce(F.col("HourlyRelativeHumidity").between(0, 100), F.lit(False))
-    rules = {**negative, "HourlyRelativeHumidity not 0-100": humid}
-    return Q.long_counts(weather, {rule: {"violations": F.count_if(broken)} for rule, broken in rules.items()}, "rule")
+    """Cleaned weather values outside their plausible range per airport-year and rule, zero counts included."""
+    return _violations(weather, weather_range_rules())
+
+
+def rule_violation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row that breaks a rule of the range, calendar, clock and label audits, for someone to correct.
+
+    ``occurrence`` numbers the rows of an airport-year and rule in source order, so that
+    ``occurrence <= 5`` shows the first examples.
+    """
+    src = _src(spark, root)
+    clocks = {f"{c} {name}": broken for c in CLOCK_COLUMNS for name, broken in clock_rules(c).items()}
+    checked = {
+        "flight_records": (src.processed_flights(), flight_range_rules() | calendar_rules() | delay_label_rules() | clocks),
+        "airport_hours": (src.processed_hours(), _outside(HOUR_RULES)),
+        "weather_obs": (src.cleaned_weather(), weather_range_rules()),
+    }
+    parts = [rows.select(*BY, F.explode(F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))).alias("rule"),
+                         F.lit(table).alias("source_table"), "source_seq") for table, (rows, rules) in checked.items()]
+    return number_in_order(union_by_name(*parts), [*BY, "rule"], "source_seq", "occurrence").select(*BY, "rule", "source_table", "source_seq", "occurrence")
 
 
 def weather_range_check(spark: SparkSession, root: str) -> DataFrame:
