@@ -1,4 +1,4 @@
-"""Physical-plan checks over every report: no Python UDF, no cartesian product or nested-loop
+"""Physical-plan checks over every report: no Python UDF but the page parser, no cartesian product or nested-loop
 join, no window without a partition key, and filters pushed to the flight scan."""
 
 import inspect
@@ -8,13 +8,14 @@ import pytest
 
 from contrail.operators import analytics
 from contrail.plans import audits, delays, reports, stages
+from contrail.plans.merge import Sources
 
 MODULES = (delays, audits, stages, reports)
 
 
 def is_report(fn, module):
     """A report is a function of this module taking exactly (spark, root)."""
-    if not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
+    if not inspect.isfunction(fn) or getattr(fn, "__module__", "") != module.__name__:
         return False
     params = list(inspect.signature(fn).parameters)
     return params[:2] == ["spark", "root"] and all(
@@ -42,9 +43,12 @@ def query(name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_is_distributed_and_pushed_down(plain_session, sf0001, name):
-    df = query(name)(plain_session, sf0001)
+    # Sources in place of a folder keep no stored merge, so the plan reaches down to the raw tables.
+    on_pages = hasattr(reports, name) and query(name).__module__ == reports.__name__
+    df = query(name)(plain_session, sf0001 if on_pages else Sources(plain_session, sf0001))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for op in FORBIDDEN:
+    # Pages are parsed in Python, a batch at a time; no other report may run any.
+    for op in FORBIDDEN if not on_pages else [f for f in FORBIDDEN if f != "ArrowEvalPython"]:
         assert op not in plan, op
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
