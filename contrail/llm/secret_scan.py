@@ -20,25 +20,57 @@ WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{5,}+"
 TRAINING_ROWS = 2000
 # Mean log-likelihood ratio of a pair of characters from which a string counts as random.
 MARGIN = 0.5
+# Matches of a text are summed and compared in blocks of so many.
+BLOCK = 128
+
+
+def _blocks(values: Column) -> Column:
+    """The array cut into arrays of ``BLOCK`` entries; the last may be empty."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
 
 
 def located(text: Column, pattern: str, kind: str) -> Column:
-    """(start, kind, end, value) of every match, in code points, from the lengths of matches and of what lies between."""
+    """(start, kind, end, value) of every match, in code points, from the lengths of matches and of what lies between.
+
+    Lengths are summed by block first and within each block then, so no long array grows
+    entry by entry, however many matches a text has.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
 
-    def placed(matches: Column) -> Column:
-        pairs = F.zip_with(matches, F.slice(F.split(text, pattern), 1, F.size(matches)),
-                           lambda value, before: F.struct(value.alias("value"), F.length(before).alias("gap")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), lambda acc, m: F.struct(
+    def begins(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, m: total + m["gap"] + F.length(m["value"])))
+        return F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("begins")), lambda acc, length: F.struct(
+            (acc["at"] + length).alias("at"), F.concat(acc["begins"], F.array(acc["at"])).alias("begins")), lambda acc: acc["begins"])
+
+    def spans(block: Column, begin: Column) -> Column:
+        return F.aggregate(block, F.struct(begin.alias("at"), empty.alias("spans")), lambda acc, m: F.struct(
             (acc["at"] + m["gap"] + F.length(m["value"])).alias("at"),
             F.concat(acc["spans"], F.array(F.struct(
                 (acc["at"] + m["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                 (acc["at"] + m["gap"] + F.length(m["value"])).alias("end"), m["value"].alias("value")))).alias("spans")), lambda acc: acc["spans"])
 
+    def placed(matches: Column) -> Column:
+        pairs = F.zip_with(matches, F.slice(F.split(text, pattern), 1, F.size(matches)),
+                           lambda value, before: F.struct(value.alias("value"), F.length(before).alias("gap")))
+        return bound(pairs, lambda all_pairs: bound(_blocks(all_pairs), lambda blocks: F.flatten(F.zip_with(blocks, begins(blocks), spans))))
+
     return bound(found, lambda matches: F.when(F.size(matches) > 0, placed(matches)).otherwise(empty))
 
 
+def outside(strings: Column, base: Column) -> Column:
+    """The strings that overlap no span of ``base``; both are in order of start.
+
+    Each block of strings is compared only with the spans that reach into its stretch of the text.
+    """
+    def apart(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0))["start"], F.get(block, F.size(block) - 1)["end"]
+        near = bound(F.struct(first.alias("first"), last.alias("last")), lambda s: F.filter(base, lambda b: (b["start"] < s["last"]) & (s["first"] < b["end"])))
+        return bound(near, lambda spans: F.filter(block, lambda s: ~F.exists(spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+
+    return F.flatten(F.transform(_blocks(strings), apart))
+
+
 def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
 
@@ -97,7 +129,7 @@ def secret_report(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     strings = F.filter(located(text, STRING, "random"), lambda s: s["value"].rlike("[A-Za-z]"))
     found = docs.select("doc_id", F.array_sort(F.concat(assigned, located(text, ACCESS, "access"), located(text, HEX, "hex"))).alias("base"), strings.alias("strings"))
     base = F.col("base")
-    added = F.filter("strings", lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & (randomness(s["value"], table) > MARGIN))
+    added = F.filter(outside(F.col("strings"), base), lambda s: randomness(s["value"], table) > MARGIN)
     counts = [F.size(F.filter(base, _is(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"),
                         _joined(F.array_sort(F.concat(base, added))).alias("spans"))
