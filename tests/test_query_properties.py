@@ -1,11 +1,13 @@
 """Reports whose result is not one fixed table, checked against brute force or stated bounds."""
 
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import functions as F
 
-from contrail.plans import delays, model, reports
+from contrail.plans import audits, delays, model, reports
 from contrail.plans.merge import Sources
 
 
@@ -79,3 +81,28 @@ def test_report_coverage_lists_every_day_without_a_usable_page(spark, sf0001):
     assert coverage.count() + usable.count() == 365 * years * airports or years == 0
     failed = {(r["airport"], r["report_date"]) for r in coverage.where("status = 'failed'").collect()}
     assert failed <= {(r["airport"], r["report_date"]) for r in pages.collect()}
+
+
+def test_mixed_columns_equal_a_direct_count(spark, sf0001):
+    forms = (("integer", r"[+-]?[0-9]+"), ("float", r"[+-]?[0-9]*\.[0-9]+"), ("text", r"(?s).*"))
+    counts = Counter()
+    for row in Sources.read(spark, sf0001).weather_obs.collect():
+        for name, value in row.asDict().items():
+            if name != "source_seq" and isinstance(value, str) and value.strip():
+                counts[name, next(k for k, form in forms if re.fullmatch(form, value.strip()))] += 1
+    classes = Counter(name for name, _ in counts)
+    expected = {k: n for k, n in counts.items() if classes[k[0]] > 1}
+    assert {(r["column_name"], r["value_class"]): r["value_count"] for r in audits.mixed_type_columns(spark, sf0001).collect()} == expected != {}
+
+
+def test_backfill_takes_the_usable_page_fetched_last(spark, sf001):
+    pages = {r["page_id"]: r["fetched_at"] for r in Sources.read(spark, sf001).report_pages.select("page_id", "fetched_at").collect()}
+    rows = reports.extract_report_pages(spark, sf001).collect()
+    best = {}
+    for r in rows:
+        day = (r["airport"].strip().upper(), r["report_date"])
+        best[day] = max(best.get(day, (pages[r["page_id"]], r["page_id"])), (pages[r["page_id"]], r["page_id"]))
+    wanted = Counter((r["page_id"], r["Hour"], datetime.combine(r["report_date"], time()) + timedelta(hours=r["Hour"]), r["Scheduled_Departures"], r["Average_Taxi_Out_Time"])
+                     for r in rows if r["Hour"] is not None and best[r["airport"].strip().upper(), r["report_date"]][1] == r["page_id"])
+    found = Counter((r["page_id"], r["Hour"], r["DATE"], r["Scheduled_Departures"], r["Average_Taxi_Out_Time"]) for r in reports.backfill_airport_hours(spark, sf001).collect())
+    assert found == wanted and found
