@@ -20,7 +20,9 @@ SHINGLE = 3
 DISTANCE = 3
 SEED = 42
 SHARD_ROWS = 50_000
+# Trees are fitted on this many fingerprints, or on so many for each shard if that is more.
 SAMPLE_ROWS = 8192
+SAMPLE_ROWS_PER_SHARD = 32
 LEAF = 256
 # A pair within the distance differs by half of it at most in one half of the bits.
 HALVES = (0xFFFFFFFF00000000, 0x00000000FFFFFFFF)
@@ -133,15 +135,16 @@ def link_fingerprints(distinct: DataFrame, distance: int = DISTANCE, shard_rows:
     """Links (node, other) that connect all fingerprints within ``distance`` bits, directly or through others.
 
     ``distinct`` has one row per fingerprint (column fingerprint). Each half of the bits has
-    a vantage-point tree, fitted on a bounded sample and deep enough for shards of about
-    ``shard_rows``. A fingerprint goes to its home shard and, as a visitor, to each shard
+    a vantage-point tree, deep enough for shards of about ``shard_rows`` and fitted on a sample
+    that grows with their number (a thousandth of the fingerprints in a large table). A fingerprint goes to its home shard and, as a visitor, to each shard
     that the search radius reaches, so no pair is missed. Within a shard the tree is
     continued, and stars are returned in place of all pairs.
     """
     total = distinct.count()
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / shard_rows))))
-    sample = [r[0] for r in distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect()] if depth else []
-    sample = np.array(sample, np.int64).view(np.uint64)
+    wanted = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_SHARD * 2 ** depth) if depth else 0
+    drawn = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(2 ** 31)) < F.lit(2.0 ** 31 * wanted / max(total, 1)))
+    sample = np.sort(drawn.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)) if depth else np.empty(0, np.uint64)
     trees = [grow(sample, mask, depth) for mask in HALVES]
     radius = distance // len(HALVES)
 
