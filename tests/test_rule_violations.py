@@ -25,3 +25,9 @@ def test_numbers_go_on_from_range_to_range(spark):
     df = spark.createDataFrame([("AB"[i % 3 > 0], i * 7 % 50) for i in range(50)], "k string, v long")
     rows = number_in_order(df, ["k"], "v", "n", range_width=8).orderBy("k", "v").collect()
     assert [r["n"] for r in rows] == [*range(1, 18), *range(1, 34)]
+
+
+def test_numbered_rows_are_computed_once(spark):
+    rows = number_in_order(spark.range(20).selectExpr("'a' k", "id v"), ["k"], "v", "n")
+    assert "Range (" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["n"] for r in rows.orderBy("v").collect()] == list(range(1, 21))
