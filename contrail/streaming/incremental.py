@@ -10,6 +10,7 @@ batch and no file is read twice. Readers take the union of the batch folders.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,20 @@ def run_file_stream(spark: SparkSession, source: str, schema: T.StructType, chec
 
 
 def flight_file_columns(spark: SparkSession, files: Sequence[str], file_format: str = "parquet") -> dict[str, list[str]]:
-    """Columns each file carries, read from the file footer or header only."""
-    return {f: spark.read.format(file_format).option("header", True).load(f).columns for f in files}
+    """Columns each file carries, read from the file footer or header only.
+
+    ``files`` are named as Spark's file metadata names them, with special characters escaped.
+    """
+    return {f: spark.read.format(file_format).option("header", True).load(unquote(f)).columns for f in files}
 
 
 def stream_flight_extracts(spark: SparkSession, source: str, study_runs: DataFrame, sink: str, rejected: str,
                            checkpoint: str, schema: T.StructType, available_now: bool = True,
-                           file_format: str = "parquet"):
+                           file_format: str = "parquet", files_per_batch: int = 100):
     """Cut study airport-year extracts from monthly flight files as they arrive.
 
+    Up to ``files_per_batch`` files that wait are extracted side by side.
+
     Every new file's columns are checked first: a file lacking ``Year``, ``Origin`` or
     ``Dest`` is recorded under ``rejected`` and contributes no rows. The rows of accepted
     files are extracted exactly as the batch extract does and appended once per batch.
@@ -77,8 +83,8 @@ def stream_flight_extracts(spark: SparkSession, source: str, study_runs: DataFra
         good = batch.where(~F.col("__file").isin(bad)) if bad else batch
         _write_batch(extract_study_flights(good.drop("__file"), study), sink, batch_id)
 
-    return run_file_stream(spark, source, schema, checkpoint, handle, available_now=available_now,
-                           file_format=file_format)
+    return run_file_stream(spark, source, schema, checkpoint, handle, files_per_batch=files_per_batch,
+                           available_now=available_now, file_format=file_format)
 
 
 def stream_report_pages(spark: SparkSession, source: str, sink: str, ledger: str, checkpoint: str,

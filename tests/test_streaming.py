@@ -43,3 +43,13 @@ def test_flight_stream_resumes_without_loss_or_repeats_and_rejects_bad_files(spa
     bad = [r["file"] for r in S.read_batches(spark, rejected).collect()]
     assert len(bad) == 1 and "m3" in bad[0]
     assert S.read_batches(spark, sink).where(F.col("source_seq") == 7).count() == 0
+
+
+def test_waiting_files_are_extracted_side_by_side_whatever_their_names(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    study = spark.createDataFrame([("AAA", 2024)], "airport string, dataset_year int")
+    rows = spark.createDataFrame([(i, f"{i}/m 1", 2024, "AAA", "BBB", "2024-01-01") for i in range(3)], SCHEMA)
+    rows.withColumn("month", F.col("source_file")).write.partitionBy("month").parquet(f"{work}/inbox")
+    S.stream_flight_extracts(spark, f"{work}/inbox/month=*", study, f"{work}/sink", f"{work}/rejected", f"{work}/ckpt", rows.schema)
+    found = S.read_batches(spark, f"{work}/sink").select("batch", "source_seq").collect()
+    assert sorted(r["source_seq"] for r in found) == [0, 1, 2] and len({r["batch"] for r in found}) == 1
