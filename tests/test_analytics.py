@@ -121,3 +121,9 @@ def test_bins_without_values_are_listed(spark):
     edges = {r["airport"]: r["edges"] for r in A.quantile_edges(df, "v").collect()}
     assert {k: v for k, v in bins.items() if k[0] == "A"} == {("A", i + 1): e for i, e in enumerate(zip(edges["A"], edges["A"][1:]))}
     assert bins["B", 1] == (5.0, 5.0)
+
+
+def test_quantiles_reduce_rows_to_counts_of_values_first(spark):
+    plan = A.exact_quantiles(frame(spark, [1, 2, 2, 10]), "v", [0.5])._jdf.queryExecution().sparkPlan().toString()
+    first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first and "ObjectHashAggregate" not in first and "percentile" not in first
