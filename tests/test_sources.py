@@ -1,3 +1,4 @@
+import gzip
 import os
 import tempfile
 
@@ -99,3 +100,12 @@ def test_stage_files_are_ordered_and_nulls_come_last(spark):
     files = load_merged(spark, out, airport="AAA").select("v", F.input_file_name().alias("file")).collect()
     assert len({r["file"] for r in files}) == 1
     assert [r["v"] for r in files] == [1, 2, 3, None]
+
+
+def test_monthly_files_may_be_compressed(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    write(os.path.join(root, "m1", "a.csv"), HEADER + "2024,AAA,BBB,0530\n")
+    os.makedirs(os.path.join(root, "m2"))
+    with gzip.open(os.path.join(root, "m2", "b.csv.gz"), "wt", encoding="utf-8") as fh:
+        fh.write(HEADER + "2024,BBB,AAA,2400\n")
+    assert [r["Origin"] for r in scan_monthly_csv(spark, root).orderBy("source_seq").collect()] == ["AAA", "BBB"]
