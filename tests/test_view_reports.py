@@ -2,6 +2,7 @@
 collected analysis view (small tables built by Spark from the sf0.001 data)."""
 
 import math
+import re
 
 import numpy as np
 
@@ -70,3 +71,8 @@ def test_trimmed_minutes_and_histogram_agree_with_numpy(spark, sf0001):
             lo, hi = lo - 0.5, hi + 0.5
         counts, _ = np.histogram(kept, bins=60, range=(lo, hi))
         assert list(h["flights"]) == list(counts)
+
+
+def test_summary_medians_are_taken_over_counts_of_values(spark, sf0001):
+    plan = delays.airport_year_summary_of(Sources(spark, sf0001).analysis())._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"percentile\((\w+)#", plan)) == {"__value"}
