@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans.features import hour_number
-from contrail.plans.model import (BEST_METHOD, FACTORS, METHODS, OUTCOMES, TEST_YEAR, TRAIN_YEAR, Predictor, fit, keep_rows, model_datasets, roc_auc,
-                                  rows_of)
+from contrail.plans.model import (BEST_METHOD, FACTORS, METHODS, OUTCOMES, TEST_YEAR, TRAIN_YEAR, Predictor, fit, fit_each, inputs_of, keep_rows,
+                                  model_datasets, roc_auc, rows_of)
 from contrail.schemas import BY
 from contrail.session import reuse
 from contrail.sources.sinks import write_stage
@@ -31,10 +31,9 @@ def choose_method(train: DataFrame, model: str) -> str:
     cut = train.agg(F.percentile_approx(hour, 1 - HELD_OUT)).head()[0]
     late = F.coalesce(hour > F.lit(cut), F.lit(False))
     earlier, latest = train.where(~late), train.where(late)
-    losses = {}
-    for method in METHODS:
-        predictor = fit(earlier, model, method)
-        losses[method] = log_loss(predictor.score(predictor.encode(latest)))
+    predictors = fit_each(earlier, model, METHODS)
+    encoded = reuse(predictors[BEST_METHOD[model]].encode(latest).select("outcome", "x"))
+    losses = {method: log_loss(predictor.score(encoded)) for method, predictor in predictors.items()}
     return BEST_METHOD[model] if None in losses.values() else min(losses, key=losses.get)
 
 
@@ -60,7 +59,7 @@ def delay_risk_calibration(spark: SparkSession, root: str, out: str | None = Non
 
     The test probabilities are written as ``risk_probabilities`` if ``out`` is given.
     """
-    datasets = reuse(model_datasets(spark, root))
+    datasets = reuse(inputs_of(model_datasets(spark, root)))
     parts = []
     for model in OUTCOMES:
         train = rows_of(datasets, model, TRAIN_YEAR)
@@ -103,7 +102,7 @@ def delay_risk_reasons(spark: SparkSession, root: str, out: str | None = None) -
     The area under the ROC curve over the test rows is written as ``risk_reasons_area`` if
     ``out`` is given.
     """
-    datasets = reuse(model_datasets(spark, root).where("model = 'm1'"))
+    datasets = reuse(inputs_of(model_datasets(spark, root).where("model = 'm1'")))
     train = rows_of(datasets, "m1", TRAIN_YEAR)
     explained = explain(fit(train, "m1", "logistic regression"), train, rows_of(datasets, "m1", TEST_YEAR))
     if out:
