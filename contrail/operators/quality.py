@@ -64,24 +64,36 @@ def surplus_copies(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY
     return counts.groupBy(*by).agg(F.sum("__n").alias("rows")).join(whole, list(by), "left").fillna(0, ["surplus_rows"])
 
 
+def _rows_with_shared_hash(df: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The number of rows (``__n``) per group and hash of ``key``, and the rows whose hash repeats: all that can share a key."""
+    hashed = df.withColumn("__hash", F.xxhash64(*[F.col(f"`{c}`") for c in key]))
+    hashes = hashed.groupBy(*by, "__hash").agg(F.count("*").alias("__n"))
+    repeated = hashes.where("__n > 1").select(*by, "__hash")
+    return hashes, hashed.join(repeated, [*by, "__hash"], "left_semi").select(*[f"`{c}`" for c in df.columns])
+
+
 def duplicate_counts(df: DataFrame, columns: Sequence[str], key: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
     """Rows, surplus whole-row copies over ``columns`` and rows whose ``key`` is shared, NULLs equal.
 
-    Keys are counted with partial aggregation, so a heavily repeated one is combined map-side.
+    ``key`` is part of ``columns``, so copies share a key: only rows whose key may repeat are compared.
     """
-    keyed = (df.groupBy(*by, *[F.col(f"`{c}`") for c in key]).agg(F.count("*").alias("__n"))
-             .groupBy(*by).agg(F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(F.lit(0))).alias("key_shared_rows")))
-    return surplus_copies(df, columns, by).join(keyed, list(by), "inner").select(
-        *by, F.col("rows").cast("long"), F.col("surplus_rows").cast("long"), F.col("key_shared_rows").cast("long"))
+    hashes, shared = _rows_with_shared_hash(df, key, by)
+    # Copies are combined first, and the few groups left tell how many rows share a key.
+    wholes = shared.groupBy(*[F.col(f"`{c}`") for c in dict.fromkeys([*by, *columns])]).agg(F.count("*").alias("__n"))
+    keys = wholes.groupBy(*by, *[F.col(f"`{c}`") for c in key if c not in by]).agg(F.sum("__n").alias("__n"), F.sum(F.col("__n") - 1).alias("__more"))
+    repeats = keys.groupBy(*by).agg(F.sum("__more").alias("surplus_rows"), F.sum(F.when(F.col("__n") > 1, F.col("__n")).otherwise(0)).alias("key_shared_rows"))
+    return (hashes.groupBy(*by).agg(F.sum("__n").alias("rows")).dropna(subset=list(by)).join(repeats, list(by), "left").fillna(0, ["surplus_rows", "key_shared_rows"])
+            .select(*by, *[F.col(c).cast("long") for c in ("rows", "surplus_rows", "key_shared_rows")]))
 
 
 def repeated_key_rows(df: DataFrame, key: Sequence[str], by: Sequence[str] = BY, name: str = "key_rows") -> DataFrame:
     """Every row whose key occurs more than once, with the size of its key group.
 
-    Key groups are counted by a grouped aggregate and joined back, so no single window
-    partition ever holds more than one key's rows.
+    Only rows whose key may repeat by its hash are grouped. Key groups are counted by a grouped
+    aggregate and joined back, so no single window partition ever holds more than one key's rows.
     """
     cols = [*by, *key]
+    df = _rows_with_shared_hash(df, key, by)[1]
     counts = (df.groupBy(*cols).agg(F.count("*").alias(name)).where(F.col(name) > 1)
               .select(*[F.col(c).alias(f"__k_{i}") for i, c in enumerate(cols)], name))
     cond = [F.col(c).eqNullSafe(F.col(f"__k_{i}")) for i, c in enumerate(cols)]

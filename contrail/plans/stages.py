@@ -112,11 +112,12 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
     outputs: dict[str, DataFrame] = {}
     scope = study_airport_years(src.study_runs)
 
-    def sink(name: str, df: DataFrame, by=BY) -> DataFrame:
+    def sink(name: str, df: DataFrame, by=BY, in_place: bool = False) -> DataFrame:
         """Write one output; the airport-years of this run are read back from Parquet outputs,
-        so later stages neither recompute the lineage nor touch what earlier runs wrote."""
+        so later stages neither recompute the lineage nor touch what earlier runs wrote.
+        A stage that maps the rows of the one before leaves them in place."""
         path = f"{base}/{name}"
-        write_stage(df, path, format=format, by=by, covers=scope, sort_within=[c for c in ("DATE", "source_seq") if c in df.columns])
+        write_stage(df, path, format=format, by=by, covers=scope, in_place=in_place and format == "parquet", sort_within=[c for c in ("DATE", "source_seq") if c in df.columns])
         if format == "parquet":
             df = read_stage(spark, path)
             df = df.join(scope, list(BY), "left_semi") if by else df
@@ -127,9 +128,9 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
     sink("reports/extract_rows", extract_row_counts(extract))
     sink("reports/disruptions", disruption_counts(extract))
     sink("reports/null_only_columns", audits.null_only_columns(spark, src), by=())
-    processed = sink("flights_processed", process_flight_rows(extract))
+    processed = sink("flights_processed", process_flight_rows(extract), in_place=True)
     flights = clean_flight_rows(processed)
-    flight_rows = sink("flights_cleaned", flights.rows)
+    flight_rows = sink("flights_cleaned", flights.rows, in_place=True)
     sink("flights_quarantine", flights.quarantine)
     hours_processed = sink("airport_hours_processed", process_hour_rows(src.airport_hours, src.study_runs))
     hours = clean_hour_rows(hours_processed)
@@ -150,7 +151,7 @@ def _written_stages(spark: SparkSession, root: str, out: str, format: str = "par
     sink("reports/unfit_for_merge", unfit)
     fit_flights, fit_hours, fit_weather = (rows.join(unfit, list(BY), "left_anti") for rows in (flight_rows, hour_rows, weather))
     merged = sink("merged_departures", merge_departures(fit_flights, fit_hours, fit_weather))
-    sink("analysis_view", analysis_view(merged))
+    sink("analysis_view", analysis_view(merged), in_place=True)
     sink("reports/merge_audit", audits.merge_audit_report(fit_flights, merged))
     return outputs
 

@@ -109,3 +109,14 @@ def test_monthly_files_may_be_compressed(spark):
     with gzip.open(os.path.join(root, "m2", "b.csv.gz"), "wt", encoding="utf-8") as fh:
         fh.write(HEADER + "2024,BBB,AAA,2400\n")
     assert [r["Origin"] for r in scan_monthly_csv(spark, root).orderBy("source_seq").collect()] == ["AAA", "BBB"]
+
+
+def test_rows_of_another_stage_stay_in_their_tasks_and_are_ordered_there(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "stage")
+    rows = spark.range(0, 400, 1, 4).selectExpr("if(id % 2 = 0, 'AAA', 'BBB') airport", "2024 dataset_year", "(id div 100) * 100 + id * 37 % 100 v")
+    write_stage(rows, out, sort_within=["v"], in_place=True)
+    files = {}
+    for r in load_merged(spark, out).select("airport", "v", F.input_file_name().alias("file")).collect():
+        files.setdefault(r["file"], []).append((r["airport"], r["v"]))
+    assert sorted(x for f in files.values() for x in f) == sorted((r["airport"], r["v"]) for r in rows.collect())
+    assert len(files) == 8 and all(f == sorted(f) and len({v // 100 for _, v in f}) == 1 for f in files.values())
