@@ -44,6 +44,17 @@ def test_asof_ties_take_the_last_in_source_order_and_cross_midnight(spark):
     assert got == {0: (T0, "second"), 1: (late, "late"), 2: (None, None)}
 
 
+def test_asof_finds_the_report_in_force_by_the_join_alone(spark):
+    left = spark.createDataFrame([("A", i, T0 + dt.timedelta(seconds=i)) for i in range(3000)], "airport string, id long, DATE timestamp_ntz")
+    right = spark.createDataFrame([("A", i, T0 + dt.timedelta(seconds=i // 2 * 4)) for i in range(1000)], "airport string, seq long, W timestamp_ntz")
+    out = join_asof_backward(left, right, "DATE", "W", ["airport"], "seq", ["seq"], tolerance_minutes=10.5)
+    # A search through an array would show as a function called for each of its entries.
+    assert "lambdafunction" not in out._jdf.queryExecution().optimizedPlan().toString()
+    last = 499 * 4
+    expected = {i: min(i // 4, 499) * 2 + 1 if i <= last + 630 else None for i in range(3000)}
+    assert {r["id"]: r["seq"] for r in out.collect()} == expected
+
+
 def test_asof_matches_brute_force_on_random_series(spark):
     rng = random.Random(7)
     base = dt.datetime(2024, 3, 9, 20, 0)
